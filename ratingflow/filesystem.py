@@ -5,6 +5,10 @@ Only names and short texts pass through here. Data is always read and written by
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +26,6 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
-    def sibling(self, name: str) -> Location:
-        return Location(self._spark, f"{str(self).rpartition('/')[0]}/{name}")
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -51,6 +52,17 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def staging_folder(self) -> Iterator[Location]:
+        """A new hidden folder beside this path, which is removed again afterwards."""
+        parent = str(self).rpartition("/")[0]
+        staging = Location(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+        staging.make_folder()
+        try:
+            yield staging
+        finally:
+            self._fs.delete(staging._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that doesn't exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):

@@ -42,7 +42,7 @@ def totals_before(
     # At one instant probes sort before events. The hash orders the rest, so a cut can part them.
     order = [time, "_is_event", "_hash"]
     timeline = timeline.withColumn("_hash", F.xxhash64(*keys, time, row_id, "_is_event"))
-    sliced = _with_slices(timeline, keys, order)
+    sliced = with_slices(timeline, keys, order)
 
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +75,7 @@ def totals_before(
     )
 
 
-def _with_slices(timeline: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_slices(timeline: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts at or before the row, and ``_is_cut``."""
     slices = min(SLICES_PER_TASK * task_count(timeline.sparkSession), MAX_SLICES)
     most_cuts = 2 * slices - 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +56,11 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
 
 
 def _write_one_file(rows: DataFrame, target: Location) -> None:
-    staging = target.sibling(f"_staging-{uuid.uuid4().hex}")
-    staging.make_temporary_folder()
-    parts = staging / "parts"
-    rows.repartition(1).write.options(maxRecordsPerFile=0, **_VERBATIM).csv(str(parts))
-    (name,) = (name for name in parts.names() if name.startswith("part-"))
-    (parts / name).replace_file(target)
+    with target.staging_folder() as staging:
+        parts = staging / "parts"
+        rows.repartition(1).write.options(maxRecordsPerFile=0, **_VERBATIM).csv(str(parts))
+        (name,) = (name for name in parts.names() if name.startswith("part-"))
+        (parts / name).replace_file(target)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
