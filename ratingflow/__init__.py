@@ -6,6 +6,7 @@ The packages build on each other in this order:
 * ``operators``: transformations from DataFrames to DataFrames.
 * ``sources``: readers, writers and stored tables.
 * ``models``: learners, their tuning and experiments.
+* ``incremental``: stored tables that new batches are merged into.
 * ``streaming``: Structured Streaming jobs.
 * ``plans``: complete jobs, from a folder of input to a result.
 """

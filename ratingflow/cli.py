@@ -165,7 +165,7 @@ _COMMANDS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratingflow", description="Predict star ratings on Spark.")
+    parser = argparse.ArgumentParser(prog="ratingflow", description="Predict star ratings.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that 'run' accepts.")
     for name, (action, arguments) in _COMMANDS.items():

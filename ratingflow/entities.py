@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,16 @@ class Entity:
     key: str
     prefix: str
 
+    @property
+    def code(self) -> str:
+        """The column that holds an integer in place of the id."""
+        return f"{self.kind}_code"
+
+    @property
+    def offset(self) -> str:
+        """The column that says how far the id's ratings tend to lie above the mean."""
+        return f"{self.prefix}_offset"
+
     @property
     def cold_flag(self) -> str:
         """The column that is true where the id has no profile."""
@@ -33,20 +43,30 @@ PAIRS = "pairs"
 ROW_KEY = ("row_set", "row_id")
 
 
-def by_entity(
-    rows: DataFrame, *columns: Column | str, entities: Sequence[Entity] = ENTITIES
-) -> DataFrame:
+def by_entity(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """List each row once per side as (entity_kind, entity_id, *columns), skipping null ids.
 
     One scan and one shuffle can then serve users and businesses together.
     """
     sides = [
         F.struct(F.lit(entity.kind).alias("entity_kind"), F.col(entity.key).alias("entity_id"))
-        for entity in entities
+        for entity in ENTITIES
     ]
     return rows.select(F.inline(F.array(*sides)), *columns).where(F.col("entity_id").isNotNull())
 
 
+def side_by_side(
+    stacked: DataFrame, row_key: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Undo ``by_entity``: one row per ``row_key``, with each value as u_NAME and as b_NAME."""
+    columns = [
+        F.max(F.when(F.col("entity_kind") == entity.kind, value)).alias(f"{entity.prefix}_{name}")
+        for entity in ENTITIES
+        for name, value in values.items()
+    ]
+    return stacked.groupBy(*row_key).agg(*columns)
+
+
 def stack_row_sets(ratings: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put ratings and pairs into one table of (row_set, row_id, *columns)."""
 

@@ -6,8 +6,6 @@ Only names and short texts pass through here. Data is always read and written by
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -26,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -45,24 +47,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that lasts until the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
-    @contextmanager
-    def staging_folder(self) -> Iterator[Location]:
-        """A new hidden folder beside this path, which is removed again afterwards."""
-        parent = str(self).rpartition("/")[0]
-        staging = Location(self._spark, f"{parent}/_staging-{uuid.uuid4().hex}")
-        staging.make_folder()
-        try:
-            yield staging
-        finally:
-            self._fs.delete(staging._path, True)
-
     def move_to(self, target: Location) -> None:
         """Rename to a path that doesn't exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
@@ -89,3 +73,19 @@ class Location:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
+
+
+class TemporaryFolder(Location):
+    """A new folder under a random name. It is the only kind of path that this library removes.
+
+    It goes when it is closed, or else when the application ends.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

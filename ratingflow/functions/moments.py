@@ -23,6 +23,11 @@ def summed_moments() -> list[Column]:
     return [F.sum(name).alias(name) for name in MOMENTS]
 
 
+def sum_of_present(one: Column, other: Column) -> Column:
+    """Two partial sums together, where null stands for a sum over no rows."""
+    return F.coalesce(one + other, one, other)
+
+
 def moment_statistics() -> dict[str, Column]:
     """Count, mean and population standard deviation; 0, null and null without ratings."""
     count, total, squares = (F.col(name) for name in MOMENTS)

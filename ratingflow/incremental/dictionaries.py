@@ -21,7 +21,7 @@ class IdDictionaries:
         """Give the next free codes to the ids in ``rows`` that have none. Safe to repeat."""
         stored = self.read()
         unseen = by_entity(rows).distinct().join(stored, list(ENTITY_KEY), "left_anti")
-        extension = f"extension-{len(self._table.batches())}"
+        extension = f"extension-{self._table.batch_count()}"
         self._table.append(extension, with_dense_codes(unseen, taken=stored))
 
     def read(self) -> DataFrame:

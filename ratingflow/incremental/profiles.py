@@ -25,7 +25,7 @@ class BusinessProfiles:
 
     def start(self, businesses: DataFrame) -> bool:
         """Store the first profiles. Returns false, and does nothing, if there are some already."""
-        if self._table.batches():
+        if self._table.batch_count():
             return False
         origin = dict.fromkeys(("added_by", "changed_by"), F.lit(STARTING_TABLE))
         return self._table.upsert(STARTING_TABLE, businesses.withColumns(origin))
@@ -37,7 +37,7 @@ class BusinessProfiles:
         nulls, and leaves the others, such as the location. Bad lines and lines without an id go to
         the quarantine. No business is ever deleted.
         """
-        if delivery in self._table.batches():
+        if self._table.has_batch(delivery):
             return False
         no_id = F.when(F.col("record.business_id").isNull(), "missing_id")
         parsed = materialize(
@@ -59,7 +59,7 @@ class BusinessProfiles:
         return self._table.upsert(delivery, merged)
 
     def read(self) -> DataFrame:
-        """The profiles, with the ``outcome`` of all deliveries: 'inserted', 'replaced' or 'kept'."""
+        """The profiles, with their ``outcome`` so far: 'inserted', 'replaced' or 'kept'."""
         outcome = (
             F.when(F.col("added_by") != STARTING_TABLE, "inserted")
             .when(F.col("changed_by") != STARTING_TABLE, "replaced")

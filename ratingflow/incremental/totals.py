@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.entities import ENTITY_KEY, by_entity
 from ratingflow.functions.moments import moment_statistics, moments_of, summed_moments
-from ratingflow.operators.activity import business_activity, summed_activity
+from ratingflow.operators.activity import activity_entries, summed_activity
 from ratingflow.sources.batch_tables import KeyedTable
 
 
@@ -25,8 +25,8 @@ class ActivityTotals:
 
     def merge(self, batch: str, photos: DataFrame, tips: DataFrame, checkins: DataFrame) -> bool:
         """Add a batch of the three logs. Returns false if it was merged before."""
-        totals = business_activity(photos, tips, checkins)
-        return self._table.accumulate(batch, totals, summed_activity())
+        entries = activity_entries(photos, tips, checkins)
+        return self._table.accumulate(batch, entries, summed_activity())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -46,11 +46,8 @@ class RatingTotals:
     def merge(self, batch: str, ratings: DataFrame) -> bool:
         """Add a batch of ratings. Returns false if it was merged before."""
         aggregates = [*summed_moments(), F.max("last_rating_id").alias("last_rating_id")]
-        totals = (
-            by_entity(ratings, *moments_of(F.col("stars")), F.col("rating_id").alias("last_rating_id"))
-            .groupBy(*ENTITY_KEY)
-            .agg(*aggregates)
-        )
+        last = F.col("rating_id").alias("last_rating_id")
+        totals = by_entity(ratings, *moments_of(F.col("stars")), last)
         return self._table.accumulate(batch, totals, aggregates)
 
     def moments_for(self, ratings: DataFrame) -> DataFrame:

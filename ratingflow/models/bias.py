@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.entities import BUSINESS, USER, Entity
+from ratingflow.models.rating_matrix import RatingMatrix
 from ratingflow.operators.joins import balanced_join
 from ratingflow.workspace import materialize
 
@@ -24,9 +25,10 @@ class BiasModel:
 
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the predicted stars. An id without ratings has an offset of 0."""
-        joined = balanced_join(balanced_join(pairs, self.users, USER.key), self.businesses, BUSINESS.key)
-        prediction = F.lit(self.mean) + F.col("u_offset") + F.col("b_offset")
-        filled = joined.fillna(0.0, ["u_offset", "b_offset"])
+        joined = balanced_join(pairs, self.users, USER.key)
+        joined = balanced_join(joined, self.businesses, BUSINESS.key)
+        filled = joined.fillna(0.0, [USER.offset, BUSINESS.offset])
+        prediction = F.lit(self.mean) + F.col(USER.offset) + F.col(BUSINESS.offset)
         return filled.select(*pairs.columns, prediction.alias(column))
 
 
@@ -38,23 +40,23 @@ def fit_bias_model(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    mean = ratings.agg(F.avg("stars")).first()[0]
-    centred = ratings.select(USER.key, BUSINESS.key, (F.col("stars") - F.lit(mean)).alias("excess"))
+    matrix = RatingMatrix.of(ratings)
 
     def offsets(entity: Entity, other: Entity, known: DataFrame | None) -> DataFrame:
-        rows, residual = centred, F.col("excess")
+        cells, residual = matrix.cells, F.col("excess")
         if known is not None:
-            rows = balanced_join(centred, known, other.key)
-            residual -= F.col(f"{other.prefix}_offset")
-        offset = F.sum(residual) / (F.count("*") + damping)
-        return rows.groupBy(entity.key).agg(offset.alias(f"{entity.prefix}_offset"))
+            cells = balanced_join(cells, known, other.code)
+            residual -= F.col("n") * F.col(other.offset)
+        offset = F.sum(residual) / (F.sum("n") + damping)
+        return cells.groupBy(entity.code).agg(offset.alias(entity.offset))
 
-    # Several sweeps form one plan, in which Spark shuffles the ratings once per side and reuses
-    # that for each sweep. Storing the offsets now and then keeps the plan and the lineage short.
+    # Several sweeps form one plan, in which Spark shuffles the cells once per side and reuses that
+    # for each sweep. Storing the offsets now and then keeps the plan and the lineage short.
     users = None
     for sweep in range(1, sweeps + 1):
         businesses = offsets(BUSINESS, USER, users)
         if sweep == sweeps or sweep % SWEEPS_PER_STORE == 0:
             businesses = materialize(businesses)
         users = offsets(USER, BUSINESS, businesses)
-    return BiasModel(mean, materialize(users), businesses)
+    users = matrix.with_ids(materialize(users), USER)
+    return BiasModel(matrix.mean, users, matrix.with_ids(businesses, BUSINESS))

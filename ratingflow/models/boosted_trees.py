@@ -17,13 +17,14 @@ from ratingflow.filesystem import Location
 from ratingflow.functions.scores import is_finite
 from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators.features import FEATURES
+from ratingflow.sources.outputs import check_replaceable
 from ratingflow.workspace import materialize
 
 MIN_ROWS_PER_TASK = 25_000
 
 _VECTOR = "_features"
 _MANIFEST = "manifest.json"
-_TREES = "trees"
+_SAVED_NAMES = (_MANIFEST, "data", "metadata", "treesMetadata")
 
 log = logging.getLogger(__name__)
 
@@ -113,9 +114,18 @@ class RatingModel:
         errors = self.trees.evaluateEachIteration(self.inputs.assemble(labelled), "squared")
         return [math.sqrt(error) for error in errors]
 
+    @staticmethod
+    def check_destination(spark: SparkSession, path: str) -> None:
+        """Fail if ``path`` holds anything but an earlier model. Jobs ask before they fit one."""
+        check_replaceable(spark, path, _SAVED_NAMES)
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees and a readable manifest, replacing a model saved there before."""
-        self.trees.write().overwrite().save(f"{path}/{_TREES}")
+        """Write the trees and a readable manifest, replacing a model saved there before.
+
+        The manifest comes last, so a model that was only partly saved cannot be loaded.
+        """
+        self.check_destination(spark, path)
+        self.trees.write().overwrite().save(path)
         manifest = {"inputs": asdict(self.inputs), "settings": asdict(self.settings)}
         Location(spark, f"{path}/{_MANIFEST}").write_text(json.dumps(manifest, indent=2))
 
@@ -123,7 +133,7 @@ class RatingModel:
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         manifest = json.loads(Location(spark, f"{path}/{_MANIFEST}").read_text())
         inputs = {**manifest["inputs"], "features": tuple(manifest["inputs"]["features"])}
-        trees = GBTRegressionModel.load(f"{path}/{_TREES}")
+        trees = GBTRegressionModel.load(path)
         return cls(trees, ModelInputs(**inputs), BoostingSettings(**manifest["settings"]))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,53 +17,52 @@ from ratingflow.operators.joins import union_all
 from ratingflow.operators.scaling import FeatureRanges
 from ratingflow.workspace import concurrently, materialize
 
-_COORDINATES = tuple(f"_scaled_{name}" for name in FEATURES)
-
 
 @dataclass(frozen=True)
 class FeatureClusters:
     """Centres in the space of the min-max scaled features, in which a missing value is 0."""
 
     ranges: FeatureRanges
-    centres: Sequence[Sequence[float]]
+    means: KMeansModel
 
     @classmethod
     def learn(
         cls, training: TrainingSet, count: int, seed: int = 42, attempts: int = 3
     ) -> FeatureClusters:
-        """Find up to ``count`` centres. K-means can get stuck, so the best of several runs wins."""
+        """Find up to ``count`` centres, each of which is the nearest to some training row.
+
+        K-means can get stuck far from the best solution, so the best of several runs is taken.
+        """
         ranges = FeatureRanges.learn(training.rows, FEATURES)
-        assembler = VectorAssembler(inputCols=_COORDINATES, outputCol="features")
-        points = assembler.transform(_with_coordinates(training.rows, ranges)).select("features")
-        models = concurrently(
-            points.sparkSession,
-            lambda attempt: KMeans(k=count, seed=seed + attempt, tol=1e-3).fit(points),
-            range(attempts),
-        )
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return cls(ranges, [centre.tolist() for centre in best.clusterCenters()])
+        points = _with_points(training.rows, ranges).select("_point")
+
+        def attempt(number: int) -> KMeansModel:
+            learner = KMeans(featuresCol="_point", predictionCol="cluster_id", k=count, tol=1e-3)
+            return learner.setSeed(seed + number).fit(points)
+
+        fitted = concurrently(points.sparkSession, attempt, range(attempts))
+        best = cls(ranges, min(fitted, key=lambda model: model.summary.trainingCost))
+        return best if all(best.sizes) else cls.learn(training, count - 1, seed, attempts)
+
+    @property
+    def sizes(self) -> list[int]:
+        """How many training rows each cluster has."""
+        return self.means.summary.clusterSizes[: len(self.means.clusterCenters())]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the nearest centre as ``cluster_id``, and the ``squared_distance`` to it."""
-        distances = [
-            F.expr(" + ".join(f"pow({x} - {at!r}D, 2)" for x, at in zip(_COORDINATES, centre)))
-            for centre in self.centres
-        ]
-        least = F.array_min("_distances")
+        centres = F.lit([centre.tolist() for centre in self.means.clusterCenters()])
+        gaps = (f"pow(_scaled[{i}] - _centre[{i}], 2)" for i in range(len(FEATURES)))
         return (
-            _with_coordinates(rows, self.ranges)
-            .withColumn("_distances", F.array(*distances))
-            .select(
-                *rows.columns,
-                (F.array_position("_distances", least) - 1).cast("int").alias("cluster_id"),
-                least.alias("squared_distance"),
-            )
+            self.means.transform(_with_points(rows, self.ranges))
+            .withColumn("_centre", centres[F.col("cluster_id")])
+            .select(*rows.columns, "cluster_id", F.expr(" + ".join(gaps)).alias("squared_distance"))
         )
 
 
-def _with_coordinates(rows: DataFrame, ranges: FeatureRanges) -> DataFrame:
-    scaled = (F.coalesce(ranges.scaled(name), F.lit(0.0)) for name in FEATURES)
-    return rows.withColumns(dict(zip(_COORDINATES, scaled)))
+def _with_points(rows: DataFrame, ranges: FeatureRanges) -> DataFrame:
+    scaled = F.array(*(F.coalesce(ranges.scaled(name), F.lit(0.0)) for name in FEATURES))
+    return rows.withColumn("_scaled", scaled).withColumn("_point", array_to_vector("_scaled"))
 
 
 @dataclass(frozen=True)
@@ -72,28 +71,27 @@ class ClusterEnsemble:
 
     clusters: FeatureClusters
     models: Sequence[RatingModel]
-    sizes: Sequence[int]
 
     @classmethod
-    def fit(cls, training: TrainingSet, count: int, settings: BoostingSettings = TUNED):
-        """Cluster the rows and fit each cluster's model. Centres without rows are dropped."""
-        found = FeatureClusters.learn(training, count, settings.seed)
-        labelled = TrainingSet.store(found.assign(training.rows))
-        sizes = dict(sorted(labelled.rows.groupBy("cluster_id").count().collect()))
-        models = concurrently(
-            training.rows.sparkSession,
-            lambda index: fit_rating_model(labelled.where(F.col("cluster_id") == index), settings),
-            sizes,
-        )
-        occupied = FeatureClusters(found.ranges, [found.centres[index] for index in sizes])
-        return cls(occupied, models, list(sizes.values()))
+    def fit(
+        cls, training: TrainingSet, count: int, settings: BoostingSettings = TUNED
+    ) -> ClusterEnsemble:
+        """Form up to ``count`` clusters, and fit each one's model to all of its rows."""
+        clusters = FeatureClusters.learn(training, count, settings.seed)
+        labelled = TrainingSet.store(clusters.assign(training.rows))
+
+        def fit_one(index: int) -> RatingModel:
+            return fit_rating_model(labelled.where(F.col("cluster_id") == index), settings)
+
+        spark = training.rows.sparkSession
+        return cls(clusters, concurrently(spark, fit_one, range(len(clusters.sizes))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``cluster_id``, its number of training rows as ``cluster_rows``, and ``prediction``."""
+        """Add ``cluster_id``, the cluster's size as ``cluster_rows``, and ``prediction``."""
         assigned = materialize(self.clusters.assign(rows))
         scored = [
             model.predict(assigned.where(F.col("cluster_id") == index))
             for index, model in enumerate(self.models)
         ]
-        sizes = F.lit(list(self.sizes)).cast("array<bigint>")
+        sizes = F.lit(self.clusters.sizes).cast("array<bigint>")
         return union_all(scored).withColumn("cluster_rows", sizes[F.col("cluster_id")])

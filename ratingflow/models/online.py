@@ -1,70 +1,82 @@
-"""A bias model that learns from one batch of ratings at a time and never looks back.
-
-Its state has a row for each user and business, with the number and the sum of the residuals that
-it is held to account for, and one 'overall' row with the number and the sum of all stars.
-"""
+"""A bias model that learns from one batch of ratings at a time and never looks back."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.entities import BUSINESS, ENTITY_KEY, USER, Entity, by_entity
 from ratingflow.operators.joins import balanced_join, report_lines, union_all
+from ratingflow.workspace import materialize
 
 STATE_SCHEMA = "entity_kind string, entity_id string, rating_count bigint, total double"
 OVERALL = "overall"
-DAMPING = 3.0
 
 
 def state_keys(ratings: DataFrame) -> DataFrame:
     """The keys of the state rows that are needed to score these ratings and to learn from them."""
-    overall = report_lines(ratings.sparkSession, entity_kind=[OVERALL], entity_id=[""])
-    return by_entity(ratings).unionByName(overall)
-
-
-def predict_online(state: DataFrame, pairs: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """Add ``prediction``. An unseen id has no offset; only an empty state predicts null."""
-    offsets = _with_offset(_with_offset(pairs, state, USER, damping), state, BUSINESS, damping)
-    prediction = _overall_mean(state) + F.col("u_offset") + F.col("b_offset")
-    return offsets.select(*pairs.columns, prediction.alias("prediction"))
-
-
-def learn_online(state: DataFrame, ratings: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """The state rows that a batch of ratings changes: the mean first, then businesses, then users."""
-    stars = F.col("stars")
-    overall = _advanced(state, OVERALL, ratings.select(F.lit(""), stars))
-    excess = stars - _overall_mean(overall)
-
-    rows = _with_offset(ratings, state, USER, damping)
-    businesses = _advanced(state, BUSINESS.kind, rows.select(BUSINESS.key, excess - F.col("u_offset")))
-    rows = _with_offset(ratings, businesses, BUSINESS, damping)
-    users = _advanced(state, USER.kind, rows.select(USER.key, excess - F.col("b_offset")))
-    return union_all([overall, businesses, users])
-
-
-def _advanced(state: DataFrame, kind: str, residuals: DataFrame) -> DataFrame:
-    """The state rows of one kind after adding (id, residual) rows."""
-    additions = residuals.toDF("entity_id", "total").withColumns(
-        {"entity_kind": F.lit(kind), "rating_count": F.lit(1)}
-    )
-    return (
-        state.where(F.col("entity_kind") == kind)
-        .unionByName(additions)
-        .groupBy(*ENTITY_KEY)
-        .agg(F.sum("rating_count").alias("rating_count"), F.sum("total").alias("total"))
-    )
-
-
-def _overall_mean(state: DataFrame) -> Column:
-    overall = state.where(F.col("entity_kind") == OVERALL)
-    return overall.select(F.col("total") / F.col("rating_count")).scalar()
-
-
-def _with_offset(rows: DataFrame, state: DataFrame, entity: Entity, damping: float) -> DataFrame:
-    name = f"{entity.prefix}_offset"
-    offsets = state.where(F.col("entity_kind") == entity.kind).select(
-        F.col("entity_id").alias(entity.key),
-        (F.col("total") / (F.col("rating_count") + damping)).alias(name),
-    )
-    return balanced_join(rows, offsets, entity.key).fillna(0.0, [name])
+    return by_entity(ratings).unionByName(_overall_key(ratings))
+
+
+def _overall_key(like: DataFrame) -> DataFrame:
+    return report_lines(like.sparkSession, entity_kind=[OVERALL], entity_id=[""])
+
+
+class OnlineBiasModel:
+    """The mean rating plus an offset per user and per business.
+
+    ``state`` has a row for each user and business, with the number and the sum of its residuals,
+    and one 'overall' row with the number and the sum of all stars. Only the rows that
+    ``state_keys`` names for a batch have to be present.
+    """
+
+    def __init__(self, state: DataFrame, damping: float = 3.0):
+        self._state = state
+        self._damping = damping
+        overall = self._rows_of(OVERALL).select("rating_count", "total").first()
+        self._count, self._total = overall or (0, 0.0)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add ``prediction``. An unseen id has no offset; only an empty model predicts null."""
+        mean = F.lit(self._total / self._count if self._count else None)
+        offsets = self._with_offset(pairs, self._rows_of(USER.kind), USER)
+        offsets = self._with_offset(offsets, self._rows_of(BUSINESS.kind), BUSINESS)
+        prediction = mean + F.col(USER.offset) + F.col(BUSINESS.offset)
+        return offsets.select(*pairs.columns, prediction.alias("prediction"))
+
+    def learn(self, ratings: DataFrame) -> DataFrame:
+        """The state after one or more ratings: the mean moves, then businesses, then users."""
+        new_count, new_total = ratings.agg(F.count("*"), F.sum("stars")).first()
+        count, total = self._count + new_count, self._total + new_total
+        overall = _overall_key(ratings).withColumns(
+            {"rating_count": F.lit(count), "total": F.lit(total)}
+        )
+        centred = ratings.withColumn("excess", F.col("stars") - total / count)
+        businesses = materialize(self._advance(centred, BUSINESS, self._rows_of(USER.kind), USER))
+        return union_all([overall, businesses, self._advance(centred, USER, businesses, BUSINESS)])
+
+    def _advance(
+        self, centred: DataFrame, entity: Entity, other_state: DataFrame, other: Entity
+    ) -> DataFrame:
+        """One side's state with the part of the ratings that the other side doesn't explain."""
+        residuals = self._with_offset(centred, other_state, other).select(
+            F.lit(entity.kind).alias("entity_kind"),
+            F.col(entity.key).alias("entity_id"),
+            F.lit(1).alias("rating_count"),
+            (F.col("excess") - F.col(other.offset)).alias("total"),
+        )
+        return (
+            residuals.unionByName(self._rows_of(entity.kind))
+            .groupBy(*ENTITY_KEY)
+            .agg(F.sum("rating_count").alias("rating_count"), F.sum("total").alias("total"))
+        )
+
+    def _rows_of(self, kind: str) -> DataFrame:
+        return self._state.where(F.col("entity_kind") == kind)
+
+    def _with_offset(self, rows: DataFrame, side: DataFrame, entity: Entity) -> DataFrame:
+        offsets = side.select(
+            F.col("entity_id").alias(entity.key),
+            (F.col("total") / (F.col("rating_count") + self._damping)).alias(entity.offset),
+        )
+        return balanced_join(rows, offsets, entity.key).fillna(0.0, [entity.offset])

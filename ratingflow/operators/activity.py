@@ -16,16 +16,20 @@ def summed_activity() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ACTIVITY_COUNTS]
 
 
+def activity_entries(photos: DataFrame, tips: DataFrame, checkins: DataFrame) -> DataFrame:
+    """The three logs as one: a business id, and what the row adds to one of the three counts."""
+    visits = map_value_sum(F.col("time_slots"))
+    logs = [
+        photos.select("business_id", F.lit(1).alias("photo_count")),
+        tips.select("business_id", F.lit(1).alias("tip_count")),
+        checkins.select("business_id", visits.alias("checkin_count")),
+    ]
+    return union_all(logs).dropna(subset="business_id")
+
+
 def business_activity(photos: DataFrame, tips: DataFrame, checkins: DataFrame) -> DataFrame:
     """The photo, tip and check-in totals of each business in any log, from a single shuffle."""
-    entries = union_all(
-        [
-            photos.select("business_id", F.lit(1).alias("photo_count")),
-            tips.select("business_id", F.lit(1).alias("tip_count")),
-            checkins.select("business_id", map_value_sum(F.col("time_slots")).alias("checkin_count")),
-        ]
-    )
-    return entries.dropna(subset="business_id").groupBy("business_id").agg(*summed_activity())
+    return activity_entries(photos, tips, checkins).groupBy("business_id").agg(*summed_activity())
 
 
 def tip_totals(tips: DataFrame, *keys: str) -> DataFrame:

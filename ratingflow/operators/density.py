@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.components import connected_components
 from ratingflow.operators.joins import balanced_join, union_all
-from ratingflow.workspace import materialize
+from ratingflow.workspace import materialize, task_count
 
 EARTH_RADIUS_METRES = 6_371_000
 LEAF_SITES = 64
@@ -67,42 +67,44 @@ def density_clusters(
 
 def _weight_in_reach(sites: DataFrame, leaf_sites: int) -> DataFrame:
     """(site, cell, weight): how many businesses of each cell are within the site's reach."""
-    corner = [F.floor(F.col("point")[axis] - _REACH) for axis in _AXES]
-    overlapped = [
-        F.struct(*((low + step).alias(axis) for low, step, axis in zip(corner, steps, _AXES)))
-        for steps in product((0, 1), repeat=len(_AXES))
-    ]
-    searches = sites.select("site", "point", F.explode(F.array(*overlapped)).alias("parent"))
+    searches = sites.select("site", "point", F.explode(_top_cubes_in_reach()).alias("parent"))
     members, found = sites, []
+    touches, is_covered = _box_in_reach()
     for level in range(1, _DEEPEST_LEVEL + 1):
         members = members.withColumn("cube", _cube(level))
-        is_crowded = (F.count("*") > leaf_sites) & F.lit(level < _DEEPEST_LEVEL)
-        cubes = members.groupBy("cube", _cube(level - 1).alias("parent"), _cube(1).alias("cell")).agg(
-            F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
-            F.sum("weight").alias("weight"),
-            is_crowded.alias("is_crowded"),
-        )
-        touches, is_covered = _box_in_reach()
+        cubes = _cube_summaries(members, level, leaf_sites)
         touched = materialize(
             balanced_join(searches, cubes, "parent", "inner")
             .where(touches)
-            .select("site", "point", "cell", "cube", "weight", "is_crowded", is_covered.alias("all"))
+            .withColumn("is_covered", is_covered)
+            .drop("parent", "low", "high")
         )
-        on_edge = touched.where(~F.col("all")).drop("weight")
+        on_edge = touched.where(~F.col("is_covered")).drop("weight")
         others = members.select("cube", F.col("point").alias("other"), "weight")
         compared = balanced_join(on_edge.where(~F.col("is_crowded")), others, "cube", "inner")
-        found += [touched.where(F.col("all")), compared.where(_other_in_reach())]
+        found += [touched.where("is_covered"), compared.where(_other_in_reach())]
 
-        searches = on_edge.where("is_crowded").select("site", "point", F.col("cube").alias("parent"))
+        searches = on_edge.where("is_crowded").selectExpr("site", "point", "cube AS parent")
         if searches.isEmpty():
             break
+        # Each search fans out at the next level, so they are spread over all tasks first.
+        searches = searches.repartition(task_count(sites.sparkSession), "site")
         crowded = cubes.where("is_crowded").select("cube")
         members = materialize(balanced_join(members, crowded, "cube", "left_semi"))
     weights = union_all([part.select("site", "cell", "weight") for part in found])
     return weights.groupBy("site", "cell").agg(F.sum("weight").alias("weight"))
 
 
+def _cube_summaries(members: DataFrame, level: int, leaf_sites: int) -> DataFrame:
+    """Per occupied cube: the box around its sites, their weight, and whether to look inside."""
+    return members.groupBy("cube", _cube(level - 1).alias("parent"), _cube(1).alias("cell")).agg(
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+        F.sum("weight").alias("weight"),
+        ((F.count("*") > leaf_sites) & F.lit(level < _DEEPEST_LEVEL)).alias("is_crowded"),
+    )
+
+
 def _cluster_ids(counted: DataFrame, reached: DataFrame) -> DataFrame:
     """(site, cluster_id) for the sites that have a core within reach.
 
@@ -135,7 +137,7 @@ def _cluster_ids(counted: DataFrame, reached: DataFrame) -> DataFrame:
 
 
 def _point(radius_metres: float) -> Column:
-    """A place as (x, y, z), scaled so that the chord of the radius is the reach; null if invalid."""
+    """A valid place as (x, y, z), scaled so that the chord of the radius is the reach."""
     if not 1 <= radius_metres <= math.pi * EARTH_RADIUS_METRES:
         raise ValueError(f"the radius must lie between a metre and half the globe: {radius_metres}")
     scale = _REACH / (2 * math.sin(radius_metres / (2 * EARTH_RADIUS_METRES)))
@@ -152,6 +154,16 @@ def _cube(level: int) -> Column:
     return F.struct(*(F.floor(F.col("point")[axis] * 4**level).alias(axis) for axis in _AXES))
 
 
+def _top_cubes_in_reach() -> Column:
+    """The eight level-0 cubes that the point's reach can overlap: two along each axis."""
+    corner = [F.floor(F.col("point")[axis] - _REACH) for axis in _AXES]
+    cubes = (
+        F.struct(*((low + step).alias(axis) for low, step, axis in zip(corner, steps, _AXES)))
+        for steps in product((0, 1), repeat=len(_AXES))
+    )
+    return F.array(*cubes)
+
+
 def _is_in_reach(gaps: list[Column]) -> Column:
     return sum(gap * gap for gap in gaps) <= _REACH**2
 

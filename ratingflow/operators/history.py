@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.entities import ENTITIES, ENTITY_KEY, Entity, by_entity
+from ratingflow.entities import ENTITIES, ENTITY_KEY, Entity, by_entity, side_by_side
 from ratingflow.functions.moments import MOMENTS, moment_statistics, moments_of, summed_moments
 from ratingflow.functions.scores import rmse
 from ratingflow.operators.timeline import totals_before
@@ -27,28 +27,16 @@ def prior_stats(ratings: DataFrame, entity: Entity) -> DataFrame:
     return totals.select("rating_id", entity.key, *stats)
 
 
-def rating_events(ratings: DataFrame, time: str) -> DataFrame:
+def _rating_events(ratings: DataFrame) -> DataFrame:
     """Each rating as an event of its user and of its business: row_id, ``at`` and its moments."""
     return by_entity(
         ratings,
         F.col("rating_id").alias("row_id"),
-        F.col(time).alias("at"),
+        F.col("rated_at").alias("at"),
         *moments_of(F.col("stars")),
     )
 
 
-def side_by_side(
-    stacked: DataFrame, row_key: Sequence[str], values: dict[str, Column]
-) -> DataFrame:
-    """Undo ``by_entity``: one row per ``row_key``, with each value as u_NAME and as b_NAME."""
-    columns = [
-        F.max(F.when(F.col("entity_kind") == entity.kind, value)).alias(f"{entity.prefix}_{name}")
-        for entity in ENTITIES
-        for name, value in values.items()
-    ]
-    return stacked.groupBy(*row_key).agg(*columns)
-
-
 def stats_as_of(
     requests: DataFrame, ratings: DataFrame, row_key: Sequence[str], time: str
 ) -> DataFrame:
@@ -60,7 +48,7 @@ def stats_as_of(
         F.xxhash64(*row_key).alias("row_id"),
         F.col(time).alias("at"),
     )
-    events = rating_events(ratings, "rated_at")
+    events = _rating_events(ratings)
     totals = totals_before(probes, events, ENTITY_KEY, "at", "row_id", MOMENTS)
     stats = {f"prior_{name}": value for name, value in moment_statistics().items()}
     return side_by_side(totals.select("request.*", "entity_kind", *MOMENTS), row_key, stats)
@@ -101,7 +89,7 @@ def frozen_against_updated(ratings: DataFrame, cutoff: datetime) -> DataFrame:
     """
     start = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     overall = ratings.where(F.col("rated_at") < start).agg(F.avg("stars")).scalar()
-    events = rating_events(ratings, "rated_at").withColumns(
+    events = _rating_events(ratings).withColumns(
         {
             "frozen_count": F.when(F.col("at") < start, F.col("rating_count")),
             "frozen_sum": F.when(F.col("at") < start, F.col("stars_sum")),

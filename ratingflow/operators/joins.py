@@ -47,7 +47,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def report_lines(spark: SparkSession, **labels: Sequence[str]) -> DataFrame:
+def report_lines(spark: SparkSession, **labels: Sequence[str | int]) -> DataFrame:
     """One row per combination of labels.
 
     Added to the input of a grouped report, these make groups without any data show up in it.

@@ -13,30 +13,36 @@ from ratingflow.operators.joins import report_lines, union_all
 QUANTILE_ACCURACY = 2_000
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """The long form of a feature table: (*kept, feature, value)."""
-    numbers = rows.select(*kept, *(F.col(name).cast("double") for name in features))
-    return numbers.unpivot(list(kept), list(features), "feature", "value")
+def _feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
+    """The long form of a feature table: (*kept, feature, value).
+
+    ``feature`` is a position, because grouping so many rows by name would be much slower.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    return rows.select(*kept, F.posexplode(values).alias("feature", "value"))
+
+
+def _with_feature_names(report: DataFrame, features: Sequence[str]) -> DataFrame:
+    return report.withColumn("feature", F.lit(list(features))[F.col("feature")])
 
 
 def screen_features(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: gaps, range, spread and correlation with stars, and how the pairs compare."""
+    is_missing = F.isnull("value")
     values = union_all(
         [
-            feature_values(training, features, "stars").withColumn("is_missing", F.isnull("value")),
-            feature_values(scoring, features).select(
-                "feature",
-                F.col("value").alias("pair_value"),
-                F.isnull("value").alias("pair_is_missing"),
+            _feature_values(training, features, "stars").withColumn("is_missing", is_missing),
+            _feature_values(scoring, features).select(
+                "feature", F.col("value").alias("pair_value"), is_missing.alias("pair_is_missing")
             ),
-            report_lines(training.sparkSession, feature=features),
+            report_lines(training.sparkSession, feature=range(len(features))),
         ]
     )
     value = F.col("value")
     label = F.when(value.isNotNull(), F.col("stars"))
     both_vary = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
     correlation = F.try_divide(F.covar_pop(value, label), F.stddev_pop(value) * F.stddev_pop(label))
-    return values.groupBy("feature").agg(
+    report = values.groupBy("feature").agg(
         F.count_if("is_missing").alias("missing_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
@@ -46,6 +52,7 @@ def screen_features(training: DataFrame, scoring: DataFrame, features: Sequence[
         F.count_if("pair_is_missing").alias("pair_missing_count"),
         F.avg("pair_value").alias("pair_mean_value"),
     )
+    return _with_feature_names(report, features)
 
 
 def approximate_quantiles(
@@ -70,6 +77,7 @@ def feature_quantiles(
     rows: DataFrame, features: Sequence[str], percent_points: Sequence[int]
 ) -> DataFrame:
     """Approximate quantiles of every feature; null for one without any value."""
-    every_line = report_lines(rows.sparkSession, feature=features)
-    values = union_all([feature_values(rows, features), every_line])
-    return approximate_quantiles(values, "feature", F.col("value"), percent_points)
+    every_line = report_lines(rows.sparkSession, feature=range(len(features)))
+    values = union_all([_feature_values(rows, features), every_line])
+    report = approximate_quantiles(values, "feature", F.col("value"), percent_points)
+    return _with_feature_names(report, features)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.operators.id_codes import with_surrogate_key
 from ratingflow.operators.joins import balanced_join, top_per_group
 from ratingflow.operators.ranking import latest_per_pair
 from ratingflow.workspace import materialize, task_count
@@ -50,21 +51,30 @@ def positive_similarities(
     active = ratings.where(F.col("activity").isNotNull())
     # Every business ranks users in the same order. Of min_common shared users, the last one is
     # therefore set aside by neither business.
-    set_aside = materialize(
-        top_per_group(active, "business_id", [F.desc("activity"), "user_id"], min_common - 1, "rank")
+    by_activity = [F.desc("activity"), "user_id"]
+    set_aside = (
+        top_per_group(active, "business_id", by_activity, min_common - 1, "rank")
         .groupBy("business_id")
         .agg(F.collect_list("user_id").alias("aside"))
     )
-    linking = balanced_join(ratings, set_aside, "business_id").where(
+    comparable = current.groupBy("business_id").count().where(F.col("count") >= min_common)
+    businesses = with_surrogate_key(
+        comparable.select("business_id").join(set_aside, "business_id", "left"), "code"
+    )
+    linking = balanced_join(ratings, businesses, "business_id", "inner").where(
         F.col("aside").isNull() | ~F.array_contains("aside", F.col("user_id"))
     )
-    candidates = materialize(
+    met = (
         _co_ratings(linking, block_size)
-        .groupBy(*_PAIR)
+        .groupBy("code", "neighbour_code")
         .agg(*_summed(), F.max("most_aside").alias("most_aside"))
         .where(F.col("common_users") + F.col("most_aside") >= min_common)
     )
-    remainder = _co_ratings_set_aside(candidates.where(F.col("most_aside") > 0), set_aside, active)
+    neighbours = businesses.toDF("neighbour_id", "neighbour_aside", "neighbour_code")
+    candidates = materialize(
+        balanced_join(balanced_join(met, businesses, "code"), neighbours, "neighbour_code")
+    )
+    remainder = _co_ratings_set_aside(candidates.where(F.col("most_aside") > 0), active)
     both_directions = F.array(
         F.struct(*_PAIR),
         F.struct(
@@ -72,7 +82,7 @@ def positive_similarities(
         ),
     )
     return (
-        candidates.drop("most_aside")
+        candidates.select(*_PAIR, *_SUMS)
         .unionByName(remainder)
         .groupBy(*_PAIR)
         .agg(*_summed())
@@ -95,7 +105,7 @@ def _co_ratings(linking: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.coalesce("activity", F.lit(1)) / block_size)
     blocked = linking.select(
         "user_id",
-        "business_id",
+        "code",
         "stars",
         F.coalesce(F.array_size("aside"), F.lit(0)).alias("aside_count"),
         F.pmod(F.xxhash64("business_id"), blocks).alias("block"),
@@ -103,7 +113,7 @@ def _co_ratings(linking: DataFrame, block_size: int) -> DataFrame:
     )
     partners = blocked.select(
         "user_id",
-        F.col("business_id").alias("neighbour_id"),
+        F.col("code").alias("neighbour_code"),
         F.col("stars").alias("neighbour_stars"),
         F.col("aside_count").alias("neighbour_aside_count"),
         F.col("partner_block").alias("block"),
@@ -114,19 +124,17 @@ def _co_ratings(linking: DataFrame, block_size: int) -> DataFrame:
     return (
         blocked.repartition(tasks, *tile)
         .join(partners.repartition(tasks, *tile).hint("merge"), tile)
-        .where(F.col("business_id") < F.col("neighbour_id"))
-        .select(
-            *_PAIR, *_terms(), F.least("aside_count", "neighbour_aside_count").alias("most_aside")
-        )
+        .where(F.col("code") < F.col("neighbour_code"))
+        .withColumn("most_aside", F.least("aside_count", "neighbour_aside_count"))
+        .select("code", "neighbour_code", "most_aside", *_terms())
     )
 
 
-def _co_ratings_set_aside(pairs: DataFrame, set_aside: DataFrame, active: DataFrame) -> DataFrame:
+def _co_ratings_set_aside(pairs: DataFrame, active: DataFrame) -> DataFrame:
     """What the users whom either business set aside add to the sums of the given pairs."""
     stars = active.select("user_id", "business_id", "stars")
-    users = balanced_join(pairs.select(*_PAIR), set_aside, "business_id", "inner")
-    users = balanced_join(users, set_aside.toDF("neighbour_id", "other"), "neighbour_id", "inner")
-    users = users.select(*_PAIR, F.explode(F.array_union("aside", "other")).alias("user_id"))
+    either = F.array_union("aside", "neighbour_aside")
+    users = pairs.select(*_PAIR, F.explode(either).alias("user_id"))
     rated_one = balanced_join(users, stars, ["user_id", "business_id"], "inner")
     neighbour_stars = stars.toDF("user_id", "neighbour_id", "neighbour_stars")
     rated_both = balanced_join(rated_one, neighbour_stars, ["user_id", "neighbour_id"], "inner")

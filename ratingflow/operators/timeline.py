@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.functions.moments import sum_of_present
 from ratingflow.operators.joins import union_all
 from ratingflow.workspace import task_count
 
@@ -26,10 +27,6 @@ def totals_before(
 
     Both inputs have the columns ``keys``, ``time`` and ``row_id``; the last only has to tell rows
     of one key and instant apart. A sum over no event is null, and a null time matches nothing.
-
-    Probes and events form one timeline per key. Long timelines are cut into slices of similar
-    size, however their rows bunch in time. A probe's total is the running total within its slice
-    plus the totals of the slices before it. Where the cuts fall has no effect on the result.
     """
     timeline = union_all(
         [
@@ -39,11 +36,21 @@ def totals_before(
             ),
         ]
     )
-    # At one instant probes sort before events. The hash orders the rest, so a cut can part them.
-    order = [time, "_is_event", "_hash"]
-    timeline = timeline.withColumn("_hash", F.xxhash64(*keys, time, row_id, "_is_event"))
-    sliced = with_slices(timeline, keys, order)
+    # At one instant probes sort before events, so they don't see them.
+    totals = running_totals(timeline, keys, [time, "_is_event", row_id], measures)
+    return totals.where(~F.col("_is_event")).select(*probes.columns, *measures)
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Replace each measure by its sum over the key's earlier rows; null if there are none.
 
+    ``order`` must tell all rows of a key apart. A key with many rows is cut into slices of similar
+    size. A row's total is the running total within its slice plus the totals of the slices before
+    it, so where the cuts fall has no effect on the result.
+    """
+    sliced = with_slices(rows, keys, order)
     earlier_slices = (
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -57,45 +64,48 @@ def totals_before(
             *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in measures),
         )
     )
+    # Leading with a hash lets the sort decide most comparisons without looking at the keys.
     own_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(time, "_is_event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    totals = []
-    for name in measures:
-        within, before = F.col(name), F.col(f"_carried_{name}")
-        totals.append(F.coalesce(within + before, within, before).alias(name))
+    totals = {name: sum_of_present(F.col(name), F.col(f"_carried_{name}")) for name in measures}
     # There are at most two carried rows per cut, and the cuts are bounded.
     return (
         sliced.withColumns({name: F.sum(name).over(own_slice) for name in measures})
-        .where(~F.col("_is_event"))
         .join(F.broadcast(carried), [*keys, "_slice"], "left")
-        .select(*probes.columns, *totals)
+        .withColumns(totals)
+        .select(*rows.columns)
     )
 
 
-def with_slices(timeline: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_slice``, the number of the key's cuts at or before the row, and ``_is_cut``."""
-    slices = min(SLICES_PER_TASK * task_count(timeline.sparkSession), MAX_SLICES)
+    slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     most_cuts = 2 * slices - 1
-    position = F.struct(*order)
 
-    # Rows become cuts by their hash, so a key gets cuts in proportion to its rows, and a task that
-    # is run again finds the same ones.
-    slice_rows = timeline.agg(F.ceil((F.count("*") + 1) / slices)).scalar()
+    # Rows become cuts by their hash, so a key gets cuts in proportion to its rows, however they
+    # bunch, and a task that is run again finds the same ones.
+    row_hash = F.xxhash64(*keys, *order)
+    slice_rows = rows.agg(F.ceil((F.count("*") + 1) / slices)).scalar()
     cuts = (
-        timeline.where(F.pmod("_hash", slice_rows) == 0)
+        rows.where(F.pmod(row_hash, slice_rows) == 0)
         .select(*keys, *order)
-        .orderBy("_hash", *keys, *order)
+        .orderBy(row_hash, *keys, *order)
         .limit(most_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    )
+    # A binary search in the key's cuts, in which each column is one step.
+    position, steps = f"struct({', '.join(order)})", most_cuts.bit_length()
+    search = [f"0 AS _passed{steps}"]
+    for step in reversed(range(steps)):
+        passed, further = f"_passed{step + 1}", f"_passed{step + 1} + {2**step}"
+        is_behind = f"get(_cuts, {further} - 1) <= {position}"
+        search.append(f"if({is_behind}, {further}, {passed}) AS _passed{step}")
+    return (
+        rows.join(F.broadcast(cuts), list(keys), "left")
+        .selectExpr("*", *search)
+        .selectExpr(*rows.columns, "_passed0 AS _slice", "_cuts IS NOT NULL AS _is_cut")
     )
-    sliced = timeline.join(F.broadcast(cuts), list(keys), "left").withColumn("_slice", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        # One step of a binary search in the key's cuts.
-        candidate = F.col("_slice") + (1 << bit)
-        is_passed = F.get("_cuts", candidate - 1) <= position
-        sliced = sliced.withColumn("_slice", F.when(is_passed, candidate).otherwise(F.col("_slice")))
-    return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")

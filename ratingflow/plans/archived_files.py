@@ -25,7 +25,8 @@ def _ingest(
     spark: SparkSession, tables: str, wanted: Sequence[feeds.Feed], output: str | None, strict: bool
 ) -> list[DataFrame]:
     paths = feed_paths(restore_data_folder(spark, tables, wanted), wanted)
-    return list(ingest_feeds(spark, paths, output or scratch_path(spark, "tables"), strict).values())
+    written = ingest_feeds(spark, paths, output or scratch_path(spark, "tables"), strict)
+    return list(written.values())
 
 
 def _restore(spark: SparkSession, tables: str) -> tuple[str, str]:

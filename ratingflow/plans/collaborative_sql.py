@@ -1,7 +1,8 @@
 """What the exact jobs in ``collaborative`` return, stated in DuckDB's SQL."""
 
 _CURRENT_AND_SIMILAR = """
-latest AS (SELECT user_id, business_id, arg_max(stars, rating_id) AS stars FROM ratings GROUP BY ALL),
+latest AS (
+    SELECT user_id, business_id, arg_max(stars, rating_id) AS stars FROM ratings GROUP BY ALL),
 alike AS (
     SELECT a.business_id, b.business_id AS neighbour_id, count(*) AS common_users,
            round(corr(a.stars, b.stars), 9) AS similarity

@@ -64,7 +64,8 @@ def model_input_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating's features as the learner receives them: in order, numeric and without gaps."""
     vectors = STANDARD_INPUTS.assemble(load_training_rows(spark, folder), "vector")
     slots = (F.col("slots")[index].alias(name) for index, name in enumerate(FEATURES))
-    return vectors.withColumn("slots", vector_to_array("vector")).select("rating_id", "stars", *slots)
+    unpacked = vectors.withColumn("slots", vector_to_array("vector"))
+    return unpacked.select("rating_id", "stars", *slots)
 
 
 def open_business_features(spark: SparkSession, folder: str) -> DataFrame:

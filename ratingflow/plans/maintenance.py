@@ -1,7 +1,8 @@
 """Jobs that keep stored tables current by merging batches into them.
 
-They can be stopped at any point and run again with the same ``output``: what was applied before is
-skipped. To merge further deliveries, use the classes of ``ratingflow.incremental`` on that path.
+A delivery is known by the path of its ``folder``. Run a job on another folder with the same
+``output`` to merge a further delivery. Run it again with the same arguments to resume it after a
+stop: what was applied before is skipped.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.entities import ENTITY_KEY, by_entity
+from ratingflow.filesystem import Location
 from ratingflow.functions.profile import attribute_count
 from ratingflow.incremental.dictionaries import IdDictionaries
 from ratingflow.incremental.profiles import BusinessProfiles
@@ -31,7 +33,7 @@ def merge_activity_totals(
     totals = ActivityTotals(spark, output or scratch_path(spark, "activity"))
     for number in range(batches):
         totals.merge(
-            f"backfill-{number}",
+            f"{Location(spark, folder)} part {number}",
             logs.photos.where(hash_batches(["photo_id"], batches) == number),
             logs.tips.where(hash_batches(["user_id", "tipped_at"], batches) == number),
             logs.checkins.where(hash_batches([F.map_entries("time_slots")], batches) == number),
@@ -47,7 +49,7 @@ def merge_rating_stats(
     totals = RatingTotals(spark, output or scratch_path(spark, "statistics"))
     batch = range_batches(ratings, "rating_id", batches)
     for number in range(batches):
-        totals.merge(f"backfill-{number}", ratings.where(batch == number))
+        totals.merge(f"{Location(spark, folder)} part {number}", ratings.where(batch == number))
     return totals.read()
 
 
@@ -72,12 +74,12 @@ def extend_id_dictionaries(
 
 
 def upsert_business_profiles(
-    spark: SparkSession, folder: str, output: str | None = None, delivery: str = "delivery"
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Merge the archived delivery of business profiles into the stored ones; return them all."""
     profiles = BusinessProfiles(spark, output or scratch_path(spark, "businesses"))
     profiles.start(read_table(spark, folder, "businesses"))
-    profiles.merge(delivery, archived_lines(spark, folder, BUSINESS_FEED))
+    profiles.merge(str(Location(spark, folder)), archived_lines(spark, folder, BUSINESS_FEED))
     return profiles.read().select(
         "business_id",
         "stars",

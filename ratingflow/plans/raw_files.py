@@ -87,6 +87,7 @@ def train_model(
     strict: bool = False,
 ) -> RatingModel:
     """Fit a model to the ratings of a data folder and save it."""
+    RatingModel.check_destination(spark, model_path)
     paths = feed_paths(data_folder, (feeds.TRAIN_FEED, *feeds.PROFILE_FEEDS))
     (training,) = _feature_rows(spark, paths, _beside(model_path), strict)
     model = fit_rating_model(training, settings)

@@ -1,18 +1,21 @@
 """Parquet tables that take named batches exactly once.
 
-Each batch is written to a folder of its own and counts only once an empty marker file names it::
+Each batch is written to a new folder and counts only once a marker file names it::
 
-    <path>/data/version=3/part-*.parquet
-    <path>/commits/0000000003-<batch name>
+    <path>/data/version=3/attempt=<random>/part-*.parquet
+    <path>/commits/0000000003-<random>-<hash of the batch's name>
 
-A run that stops before the marker leaves the table as it was, and the retry writes the same folder
-again. A batch that already has a marker is ignored. A table has one writer at a time.
+A run that stops before the marker leaves the table as it was, and a batch that already has a marker
+is ignored. Nothing is ever changed or removed, so readers are never disturbed. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,16 @@ from ratingflow.filesystem import Location
 SNAPSHOT_INTERVAL = 16
 
 
+class _Commit(NamedTuple):
+    version: int
+    attempt: str
+    batch_hash: str
+
+
+def _hash(batch: str) -> str:
+    return hashlib.sha256(batch.encode()).hexdigest()
+
+
 class _BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -32,26 +45,34 @@ class _BatchTable:
         self._schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [unquote(marker.partition("-")[2]) for marker in self._commits().names()]
+    def has_batch(self, batch: str) -> bool:
+        return _hash(batch) in {commit.batch_hash for commit in self._commits()}
+
+    def batch_count(self) -> int:
+        return len(self._commits())
 
-    def _commits(self) -> Location:
-        return Location(self.spark, f"{self.path}/commits")
+    def _commits(self) -> list[_Commit]:
+        markers = (name.split("-") for name in Location(self.spark, f"{self.path}/commits").names())
+        return [_Commit(int(version), *rest) for version, *rest in markers]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/data/version={version}"
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/data/version={commit.version}/attempt={commit.attempt}"
 
-    def _commit(self, version: int, batch: str, rows: DataFrame) -> None:
-        typed = rows.select(*self.columns).to(StructType.fromDDL(self._schema))
-        typed.write.mode("overwrite").parquet(self._folder(version))
-        (self._commits() / f"{version:010d}-{quote(batch, safe='')}").write_text("")
+    def _write(self, batch: str, rows: DataFrame) -> None:
+        commit = _Commit(self.batch_count(), uuid.uuid4().hex, _hash(batch))
+        rows.to(StructType.fromDDL(self._schema)).write.parquet(self._folder(commit))
+        marker = f"{commit.version:010d}-{commit.attempt}-{commit.batch_hash}"
+        Location(self.spark, f"{self.path}/commits/{marker}").write_text(batch)
 
-    def _read_versions(self, versions: range) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, version bigint")
-        if not versions:
-            return reader.parquet()
-        return reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, versions))
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of these commits, each with its ``version``."""
+        schema = f"{self._schema}, version bigint"
+        if not commits:
+            # The limit shows the planner that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(f"{schema}, attempt string")
+        reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, commits)).drop("attempt")
 
 
 class AppendTable(_BatchTable):
@@ -59,15 +80,14 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add the rows of a batch. Returns false, and does nothing, if it was applied before."""
-        applied = self.batches()
-        if batch in applied:
+        if self.has_batch(batch):
             return False
-        self._commit(len(applied), batch, rows)
+        self._write(batch, rows)
         return True
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later batches don't change the returned DataFrame."""
-        return self._read_versions(range(len(self.batches()))).drop("version")
+        return self._read(self._commits()).drop("version")
 
 
 class KeyedTable(_BatchTable):
@@ -79,33 +99,35 @@ class KeyedTable(_BatchTable):
 
     def upsert(self, batch: str, changed: DataFrame) -> bool:
         """Insert or replace rows, one per key. Returns false if the batch was applied before."""
-        applied = self.batches()
-        if batch in applied:
+        if self.has_batch(batch):
             return False
-        version = len(applied)
+        version = self.batch_count()
         if version and version % SNAPSHOT_INTERVAL == 0:
             newest = changed.select(*self.columns, F.lit(version).alias("version"))
-            changed = self._newest_per_key(self._live_rows(version).unionByName(newest))
-        self._commit(version, batch, changed)
+            changed = self._newest_per_key(newest.unionByName(self._live_rows()))
+        self._write(batch, changed)
         return True
 
-    def accumulate(self, batch: str, additions: DataFrame, aggregates: Sequence[Column]) -> bool:
-        """Combine a batch's partial results with the stored rows of the same keys."""
-        combined = self.read(matching=additions).unionByName(additions)
+    def accumulate(self, batch: str, rows: DataFrame, aggregates: Sequence[Column]) -> bool:
+        """Fold a batch's rows, any number per key, into the stored rows of the same keys."""
+        if self.has_batch(batch):
+            return False
+        combined = rows.unionByName(self.read(matching=rows))
         return self.upsert(batch, combined.groupBy(*self.key).agg(*aggregates))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stand now, or only those whose key occurs in ``matching``."""
-        rows = self._live_rows(len(self.batches()))
+        rows = self._live_rows()
         if matching is not None:
             rows = rows.join(matching.select(*self.key).distinct(), self.key, "left_semi")
         return self._newest_per_key(rows)
 
-    def _live_rows(self, version_count: int) -> DataFrame:
-        last_snapshot = max(version_count - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        return self._read_versions(range(last_snapshot, version_count))
+    def _live_rows(self) -> DataFrame:
+        commits = self._commits()
+        last_snapshot = max(len(commits) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+        return self._read(commits[last_snapshot:])
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in self.columns if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-        return newest.select(*self.key, "newest.*").select(*self.columns)
+        values = (name for name in self.columns if name not in self.key)
+        newest = (F.max_by(name, "version").alias(name) for name in values)
+        return rows.groupBy(*self.key).agg(*newest).select(*self.columns)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.filesystem import Location
 
+_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", "__magic", ".spark-staging")
+
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but the output of an earlier Spark job.
+def check_replaceable(spark: SparkSession, path: str, own_names: Collection[str] = ()) -> None:
+    """Refuse a path that holds anything but the part files, or ``own_names``, of earlier output.
 
     Spark's overwrite mode clears the whole folder, so a mistyped argument could cost the input.
     """
     location = Location(spark, path)
     if location.exists() and not location.is_folder():
         raise FileExistsError(f"{path} is a file, but the output is a folder")
-    foreign = [name for name in location.names() if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output")
+    for name in location.names():
+        if name not in own_names and not name.startswith(_WRITTEN_BY_SPARK):
+            raise FileExistsError(f"{path} holds {name}, which is not earlier output")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import Location, TemporaryFolder
 from ratingflow.functions.csv_fields import csv_fields
 from ratingflow.functions.scores import is_finite
 from ratingflow.sources.outputs import check_replaceable
@@ -56,7 +58,7 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
 
 
 def _write_one_file(rows: DataFrame, target: Location) -> None:
-    with target.staging_folder() as staging:
+    with closing(TemporaryFolder(target.parent, "_staging-")) as staging:
         parts = staging / "parts"
         rows.repartition(1).write.options(maxRecordsPerFile=0, **_VERBATIM).csv(str(parts))
         (name,) = (name for name in parts.names() if name.startswith("part-"))

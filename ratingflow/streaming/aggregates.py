@@ -7,8 +7,10 @@ a handful of numbers, and each batch writes only the keys that it changed. With
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,16 +123,28 @@ class DailyError(StoredAggregate):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         score, stars = F.col("tree_score"), F.col("stars")
-        return (
-            stream.where(is_scorable("tree_score") & F.col("served_at").isNotNull())
-            .dropDuplicates(["request_id"])
-            .groupBy(
-                F.col("served_at").cast("date").alias("served_day"),
-                F.coalesce("arm", F.lit("unassigned")).alias("arm"),
-            )
-            .agg(
-                F.count("*").alias("n"),
-                rmse(score, stars).alias("rmse"),
-                *bucket_counts(score, stars),
-            )
+        usable = stream.where(is_scorable("tree_score") & F.col("served_at").isNotNull())
+        requests = usable.select(
+            "request_id",
+            F.col("served_at").cast("date").alias("served_day"),
+            F.coalesce("arm", F.lit("unassigned")).alias("arm"),
+            score,
+            stars,
         )
+        errors = [rmse(score, stars).alias("rmse"), *bucket_counts(score, stars)]
+        counted = _first_copies(requests, "request_id")
+        return counted.groupBy(*self.key).agg(F.count("*").alias("n"), *errors)
+
+
+def _first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key over the stream's whole life.
+
+    On a stream, Spark sends every copy of a key to one task. Each task therefore first drops the
+    copies that it sees itself, so that a request which was logged without end does no harm.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingflow.workspace import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream whose results and checkpoint lie together below ``path``.
@@ -25,7 +27,8 @@ class StreamJob(ABC):
         """Process what has arrived and stop; with ``every``, such as '1 minute', keep running."""
 
         def store(rows: DataFrame, batch_id: int) -> None:
-            self.store(f"batch-{batch_id}", rows)
+            with scratch_scope():
+                self.store(f"batch-{batch_id}", rows)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.entities import ENTITY_KEY
-from ratingflow.functions.moments import MOMENTS, moment_statistics
+from ratingflow.entities import ENTITY_KEY, by_entity, side_by_side
+from ratingflow.functions.moments import moment_statistics, moments_of, sum_of_present
 from ratingflow.incremental.totals import RatingTotals
 from ratingflow.models.boosted_trees import RatingModel
-from ratingflow.models.online import STATE_SCHEMA, learn_online, predict_online, state_keys
+from ratingflow.models.online import STATE_SCHEMA, OnlineBiasModel, state_keys
 from ratingflow.operators.features import FeatureStore
-from ratingflow.operators.history import rating_events, side_by_side
-from ratingflow.operators.timeline import totals_before
+from ratingflow.operators.joins import balanced_join
+from ratingflow.operators.timeline import running_totals
 from ratingflow.sources.batch_tables import AppendTable, KeyedTable
 from ratingflow.streaming.job import StreamJob
+from ratingflow.workspace import materialize
 
 
 class OnlineRatingFeatures(StreamJob):
@@ -39,15 +40,18 @@ class OnlineRatingFeatures(StreamJob):
         self._output = AppendTable(spark, f"{path}/features", self.SCHEMA)
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        arrivals = rating_events(rows, "rating_id")
-        # All earlier batches act as one event, at the place of their last rating.
-        last = F.col("last_rating_id")
-        earlier = self.totals.moments_for(rows).withColumns({"row_id": last, "at": last})
-        events = arrivals.unionByName(earlier.select(*arrivals.columns))
-        seen = totals_before(arrivals.drop(*MOMENTS), events, ENTITY_KEY, "at", "row_id", MOMENTS)
+        measures = ["rating_count", "stars_sum"]
+        arrivals = by_entity(rows, "rating_id", *moments_of(F.col("stars")))
+        in_batch = running_totals(arrivals, ENTITY_KEY, ["rating_id"], measures)
+        before_batch = self.totals.moments_for(rows).select(
+            *ENTITY_KEY, *(F.col(name).alias(f"stored_{name}") for name in measures)
+        )
+        seen = balanced_join(in_batch, before_batch, ENTITY_KEY).withColumns(
+            {name: sum_of_present(F.col(name), F.col(f"stored_{name}")) for name in measures}
+        )
         stats = moment_statistics()
         values = {"seen_count": stats["count"], "seen_mean": stats["mean"]}
-        features = side_by_side(seen, ["row_id"], values).withColumnRenamed("row_id", "rating_id")
+        features = side_by_side(seen, ["rating_id"], values)
         self._output.append(batch, features)
         self.totals.merge(batch, rows)
 
@@ -66,16 +70,12 @@ class OnlineLearning(StreamJob):
         self._output = AppendTable(spark, f"{path}/predictions", self.SCHEMA)
 
     def store(self, batch: str, rows: DataFrame) -> None:
-        learned = self.model.batches()
-        if batch in learned or rows.isEmpty():
+        if self.model.has_batch(batch) or rows.isEmpty():
             return
-        state = self.model.read(matching=state_keys(rows)).persist()
-        try:
-            scored = predict_online(state, rows).withColumn("batch_no", F.lit(len(learned)))
-            self._output.append(batch, scored)
-            self.model.upsert(batch, learn_online(state, rows))
-        finally:
-            state.unpersist()
+        model = OnlineBiasModel(materialize(self.model.read(matching=state_keys(rows))))
+        scored = model.predict(rows).withColumn("batch_no", F.lit(self.model.batch_count()))
+        self._output.append(batch, scored)
+        self.model.upsert(batch, model.learn(rows))
 
     def read(self) -> DataFrame:
         return self._output.read()

@@ -24,8 +24,8 @@ def replay_table(job: StreamJob, rows: DataFrame, batch: Column) -> DataFrame:
     """Stream all ``rows`` through ``job`` in the order of ``batch``; return the job's result."""
     staging, landing = _folders(job)
     rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(str(staging))
-    stream = job.spark.readStream.schema(rows.schema).parquet(str(landing), recursiveFileLookup=True)
-    return _deliver(job, stream, staging, landing)
+    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    return _deliver(job, reader.parquet(str(landing)), staging, landing)
 
 
 def replay_files(job: StreamJob, lines: DataFrame, batches: int) -> DataFrame:
@@ -45,8 +45,8 @@ def _folders(job: StreamJob) -> tuple[Location, Location]:
 
 def _deliver(job: StreamJob, stream: DataFrame, staging: Location, landing: Location) -> DataFrame:
     prefix = f"{_BATCH}="
-    numbers = [int(name.removeprefix(prefix)) for name in staging.names() if name.startswith(prefix)]
-    for number in sorted(numbers):
+    numbers = [name.removeprefix(prefix) for name in staging.names() if name.startswith(prefix)]
+    for number in sorted(numbers, key=int):
         (staging / f"{prefix}{number}").move_to(landing / f"delivery-{number}")
         job.start(stream).awaitTermination()
     return job.read()

@@ -6,15 +6,16 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -22,6 +23,8 @@ CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Also makes sure that Spark can checkpoint.
@@ -40,12 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/ratingflow-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """An unused path in the shared folder.
+
+    What is written there lasts as long as the enclosing ``scratch_scope``, or else the application.
+    """
+    folder = TemporaryFolder(Location(spark, shared_folder(spark)), "ratingflow-")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.close)
     return f"{folder}/{label}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch paths taken within the block at its end; for long-running applications.
+
+    DataFrames that were built within the block must not be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
@@ -70,9 +88,12 @@ def concurrently(
     items: Iterable[Item],
     limit: int = CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Submit the Spark jobs of independent actions side by side; results keep the items' order."""
+    """Submit the Spark jobs of independent actions side by side; the results keep their order."""
     with ThreadPoolExecutor(max_workers=limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in running]
         finally:

@@ -34,7 +34,7 @@ _COUNTERS = [
 _SLOTS = [None, {}, {"Mon-9": None}, {"Mon-9": 2, "Fri-20": 3_000_000_000, "Sat-1": None}]
 _SCORES = [None, math.nan, math.inf, -math.inf, -1.0, 0.0, 1.0, 3.0, 5.0, 9.5, 1e-7]
 _LABELS = ["4", " 4.0 ", "3.5", "0", "-1", "+2", "", "N/A", "NaN", '"4.0"', "4.", ".5", "1e1", "４"]
-_BROKEN_JSON = ["", " ", "null", "[]", "[{}]", '"{}"', "{", '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}"]
+_BROKEN_JSON = ["", " ", "null", "[]", "[{}]", '"{}"', "{", '{"a":1} x', '{"a":1}{}', "{'a':1}"]
 _WRONG_VALUES = ["7", 1.0, 1.5, True, [], {}, {"k": 1.0}, {"k": "1"}, 2**31, 2**63, 7]
 
 

@@ -39,7 +39,7 @@ def load(folder, table):
 
 
 def run_sql(statement, folder):
-    """The rows of a DuckDB statement over the tables in ``folder``, and their (name, type) pairs."""
+    """The rows of a DuckDB statement over the tables in ``folder``, and its typed columns."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")

@@ -18,9 +18,9 @@ def ones(spark, start, stop):
 def test_a_batch_counts_once_under_any_name(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     before = table.read()
-    names = ["2024/05/01 é", "_x-1", "2024/05/01 é"]
+    names = ["2024/05/01 é", "_x-1" * 500, "2024/05/01 é"]
     assert [table.append(name, ones(spark, 0, 1)) for name in names] == [True, True, False]
-    assert table.batches() == names[:2]
+    assert table.batch_count() == 2 and table.has_batch(names[1]) and not table.has_batch("_x-1")
     assert before.isEmpty()
     assert_same_rows(table.read(), [(0, 1), (0, 1)])
 
@@ -42,7 +42,7 @@ def test_a_snapshot_keeps_every_key_and_retires_the_versions_before_it(spark, tm
     for number in range(last):
         table.accumulate(str(number), ones(spark, number, number + 2), [F.sum("n").alias("n")])
     assert_same_rows(table.read(), [(key, 1 if key in (0, last) else 2) for key in range(last + 1)])
-    versions = {path.split("/")[-2] for path in table.read().inputFiles()}
+    versions = {path.split("/")[-3] for path in table.read().inputFiles()}
     assert versions == {f"version={SNAPSHOT_INTERVAL}", f"version={SNAPSHOT_INTERVAL + 1}"}
 
 

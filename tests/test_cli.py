@@ -17,7 +17,7 @@ FEEDS = {
             "stars": 4.5,
             "review_count": 10,
             "is_open": 1,
-            "attributes": {"wifi": "free", "parking": {"lot": True, "street": False}, "noise": None},
+            "attributes": {"wifi": "free", "parking": {"lot": True, "kerb": False}, "noise": None},
             "categories": "Pizza, Bars,",
         },
         {"business_id": "b2", "stars": 2.5, "review_count": 4, "is_open": 0, "categories": None},
@@ -76,7 +76,8 @@ def test_features(spark, data, tmp_path):
 def test_ingest(spark, data, tmp_path):
     assert main(["ingest", *data, f"{tmp_path}/out"]) == 0
     sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("out/*")}
-    assert sizes == dict(train=4, pairs=3, business=2, user=2, photo=3, tip=4, checkin=3, quarantine=0)
+    assert sizes.pop("quarantine") == 0
+    assert sizes == dict(train=4, pairs=3, business=2, user=2, photo=3, tip=4, checkin=3)
 
 
 def test_predict(data, tmp_path, capsys):

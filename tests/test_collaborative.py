@@ -62,7 +62,8 @@ def test_each_user_solves_their_penalized_least_squares_problem(spark, odd_table
     for user in model.users.collect():
         own = ratings[ratings.user_id == user.user_id]
         inputs = np.c_[np.ones(len(own)), np.stack(own.b_factors)]
-        penalties = settings.penalty + np.array([0, 1, 1, 1]) * settings.penalty_per_rating * len(own)
+        on_factors = settings.penalty + settings.penalty_per_rating * len(own)
+        penalties = [settings.penalty] + [on_factors] * settings.rank
         targets = own.stars - model.mean - own.b_offset
         solution = np.linalg.solve(inputs.T @ inputs + np.diag(penalties), inputs.T @ targets)
         assert [user.u_offset, *user.u_factors] == pytest.approx(solution, abs=1e-9)
@@ -91,7 +92,8 @@ def test_recommendations_equal_those_from_scoring_every_pair(spark, short_list_s
         return spark.createDataFrame(rows, schema)
 
     model = FactorModel(3.0, 3, side("u", "user_id", users), side("b", "business_id", businesses))
-    ratings = spark.createDataFrame([(f"u{u}", f"b{b}", 1.0) for u, b in np.argwhere(rated)], RATINGS)
+    rated_pairs = [(f"u{u}", f"b{b}", 1.0) for u, b in np.argwhere(rated)]
+    ratings = spark.createDataFrame(rated_pairs, RATINGS)
     scores = 3 + users[:, :1] + businesses[:, 0] + users[:, 1:] @ businesses[:, 1:].T
     expected = [
         (f"u{u}", place, f"b{b}", scores[u, b])
@@ -110,7 +112,8 @@ def test_every_user_gets_an_ordered_list_of_new_businesses(spark, request, table
     assert not lists.duplicated(["user_id", "business_id"]).any()
 
     unrated = ratings.business_id.nunique() - ratings.groupby("user_id").business_id.nunique()
-    assert lists.groupby("user_id").size().to_dict() == unrated[unrated > 0].clip(upper=10).to_dict()
+    lengths = unrated[unrated > 0].clip(upper=10)
+    assert lists.groupby("user_id").size().to_dict() == lengths.to_dict()
     by_score = lists.sort_values(["score", "business_id"], ascending=[False, True])
     assert (by_score.groupby("user_id").cumcount() + 1 == by_score.list_position).all()
     if tables == "sample_tables":

@@ -57,14 +57,15 @@ def test_crowds_poles_and_the_date_line(spark, radius, min_neighbours, leaf_site
 
 
 def test_businesses_without_a_valid_place_are_noise(spark):
-    places = [(None, 1.0), (1.0, None), (90.1, 0.0), (0.0, -180.1), (math.nan, 0.0), (0.0, math.inf)]
+    places = [(None, 1.0), (1.0, None), (90.1, 0.0), (0.0, -180.1)]
+    places += [(math.nan, 0.0), (0.0, math.inf)]
     rows = [(f"b{number}", *place) for number, place in enumerate(places * 5)]
     assert_same_rows(density_clusters(frame(spark, rows)), [(r[0], 0, "noise", None) for r in rows])
 
 
 def test_long_chains_and_stars_are_single_components(spark):
     nodes = random.Random(2).sample(range(10**6), 6_000)
-    groups = [nodes[:3_000], nodes[3_000:5_000], *(nodes[n : n + 2] for n in range(5_000, 6_000, 2))]
+    groups = [nodes[:3_000], nodes[3_000:5_000], *zip(nodes[5_000::2], nodes[5_001::2])]
     edges = [(groups[1][0], node) for node in groups[1]] + [(-1, -1)]
     for chain in (groups[0], *groups[2:]):
         edges += zip(chain, chain[1:])

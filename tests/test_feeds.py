@@ -108,7 +108,8 @@ def test_headers_and_line_numbers_survive_files_that_are_read_in_many_splits(spa
     numbers = [n for n in range(1, 400) if n % 50 and n != 333] + [8]
     assert_same_rows(ratings, [(f"u{n}", "b", float(n)) for n in numbers])
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
-    assert sorted((q.file_name.split("/")[-1], q.line_id, q.reason, q.line_text) for q in quarantine) == [
+    bad = [(q.file_name.split("/")[-1], q.line_id, q.reason, q.line_text) for q in quarantine]
+    assert sorted(bad) == [
         ("a_train.csv", 334, "too_few_fields", "cut"),
         ("train_b.csv", 4, "too_few_fields", ""),
         ("train_b.csv", 5, "bad_label", "h1,h2,h3"),

@@ -65,7 +65,8 @@ def test_an_error_on_a_border_belongs_to_the_higher_bucket(spark):
 
 def test_a_blend_needs_the_tree_score_but_not_the_other(spark):
     values = [2.0, None, math.nan, math.inf]
-    assert evaluate(spark, scores.blend(F.lit(4.0), value(), 0.75), values, "double") == [3.5, 4, 4, 4]
+    without_other = evaluate(spark, scores.blend(F.lit(4.0), value(), 0.75), values, "double")
+    assert without_other == [3.5, 4, 4, 4]
     without_tree = evaluate(spark, scores.blend(value(), F.lit(4.0), 0.75), values, "double")
     assert without_tree == [2.5, None, None, None]
     with pytest.raises(ValueError, match="between 0 and 1"):

@@ -46,7 +46,9 @@ STATEMENTS = {
     rating_statistics.business_rating_stats: rating_statistics_sql.BUSINESS_RATING_STATS,
     rating_statistics.out_of_fold_rating_stats: rating_statistics_sql.OUT_OF_FOLD_RATING_STATS,
     rating_statistics.prior_user_rating_stats: rating_statistics_sql.PRIOR_USER_RATING_STATS,
-    rating_statistics.prior_business_rating_stats: rating_statistics_sql.PRIOR_BUSINESS_RATING_STATS,
+    rating_statistics.prior_business_rating_stats: (
+        rating_statistics_sql.PRIOR_BUSINESS_RATING_STATS
+    ),
     rating_statistics.pair_stats_as_of: rating_statistics_sql.PAIR_STATS_AS_OF,
     rating_statistics.monthly_business_stats: rating_statistics_sql.MONTHLY_BUSINESS_STATS,
     rating_statistics.sequential_stats_backtest: rating_statistics_sql.SEQUENTIAL_STATS_BACKTEST,

@@ -36,7 +36,8 @@ def test_every_file_has_the_header_and_ids_are_written_as_they_are(spark, tmp_pa
 def test_scores_come_back_to_the_last_bit(spark, tmp_path):
     scores = [1 / 3, 5e-324, 1.7976931348623157e308, -7.25, 1e-7]
     write_predictions(spark.createDataFrame([("u", "b", s) for s in scores], SCHEMA), str(tmp_path))
-    assert sorted(r.prediction for r in read_predictions(spark, str(tmp_path)).collect()) == sorted(scores)
+    read_back = read_predictions(spark, str(tmp_path)).collect()
+    assert sorted(row.prediction for row in read_back) == sorted(scores)
 
 
 def test_a_single_file_replaces_the_earlier_one_and_leaves_nothing_else(spark, tmp_path):

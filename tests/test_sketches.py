@@ -1,7 +1,6 @@
 """Approximate results stay within their error bounds."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratingflow.operators.features import FEATURES
 from ratingflow.operators.rating_stats import rater_estimates
@@ -54,8 +53,8 @@ def test_distinct_raters(spark, request, tables):
 
 
 def test_distinct_raters_of_large_businesses(spark):
-    ratings = spark.range(2_000_000).select(
-        (F.col("id") % 10).alias("business_id"), (F.col("id") % 500_000).cast("string").alias("user_id")
+    ratings = spark.range(2_000_000).selectExpr(
+        "id % 10 AS business_id", "string(id % 500000) AS user_id"
     )
     for row in rater_estimates(ratings).collect():
         assert row.rater_estimate == pytest.approx(50_000, rel=0.05)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.batching import hash_batches
 from ratingflow.plans import streams, streams_sql
+from ratingflow.sources import batch_tables
 from ratingflow.sources.tables import SCHEMAS, read_table
 from ratingflow.streaming import aggregates
 from ratingflow.streaming.replay import replay_table
@@ -18,10 +19,18 @@ def test_median_and_mode_dont_depend_on_the_order_of_arrival(spark, odd_tables,
     job = aggregates.BusinessRatingStats(spark, str(tmp_path))
     ratings = read_table(spark, odd_tables, "ratings")
     result = replay_table(job, ratings, hash_batches(["rating_id"], 4))
-    assert len(job.table.batches()) == 4
+    assert job.table.batch_count() == 4
     assert_matches_sql(result, streams_sql.LIFETIME_BUSINESS_STATS, odd_tables)
 
 
+def test_state_is_kept_across_a_snapshot_of_the_table(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 2)
+    job = aggregates.UserRatingStats(spark, str(tmp_path))
+    ratings = read_table(spark, odd_tables, "ratings")
+    result = replay_table(job, ratings, hash_batches(["rating_id"], 4))
+    assert_matches_sql(result, streams_sql.LIFETIME_USER_STATS, odd_tables)
+
+
 def test_a_request_that_is_logged_again_in_a_later_batch_counts_once(spark, odd_tables, tmp_path):
     log = read_table(spark, odd_tables, "served_scores")
     twice = log.withColumn("copy", F.explode(F.lit([0, 1])))

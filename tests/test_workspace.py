@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ratingflow.workspace import concurrently, materialize, shared_folder
+from ratingflow.filesystem import Location
+from ratingflow.workspace import concurrently, materialize, scratch_scope, shared_folder
 
 
 def session_like(master, configured=None):
@@ -34,6 +35,17 @@ def test_materialized_rows_are_files_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_what_was_stored_within_it_and_nothing_else(spark):
+    def stored_file(size):
+        return Location(spark, materialize(spark.range(size)).inputFiles()[0])
+
+    outside = stored_file(1)
+    with scratch_scope():
+        inside = [stored_file(2), *concurrently(spark, stored_file, [3, 4])]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [5, 1, 3]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
