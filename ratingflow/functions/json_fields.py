@@ -33,23 +33,24 @@ def json_object(line: Column) -> Column:
 
 def has_type(value: Column, declared: DataType) -> Column:
     """Whether a variant is absent, null or of the declared type, without any conversion."""
-    json_type = F.schema_of_variant(value)
-    return value.isNull() | F.is_variant_null(value) | _matches(value, json_type, declared)
-
+    if isinstance(declared, MapType):
+        members = value.try_cast(_OBJECT)
+        is_object = members.isNotNull()
+        # A map of text takes any values; nested ones are kept as JSON.
+        if not isinstance(declared.valueType, StringType):
+            is_object &= all_have_type(members, declared.valueType)
+        return value.isNull() | F.is_variant_null(value) | is_object
 
-def _matches(value: Column, json_type: Column, declared: DataType) -> Column:
+    json_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     if isinstance(declared, StringType):
-        return json_type == "STRING"
-    if isinstance(declared, (IntegerType, LongType)):
-        return (json_type == "BIGINT") & value.try_cast(declared).isNotNull()
+        return json_type.isin("VOID", "STRING")
+    if isinstance(declared, LongType):
+        return json_type.isin("VOID", "BIGINT")
+    if isinstance(declared, IntegerType):
+        fits = value.try_cast(declared).isNotNull()
+        return (json_type == "VOID") | ((json_type == "BIGINT") & fits)
     if isinstance(declared, DoubleType):
-        return json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    if isinstance(declared, MapType):
-        members = value.try_cast(_OBJECT)
-        if isinstance(declared.valueType, StringType):
-            # A map of text takes any values; nested ones are kept as JSON.
-            return members.isNotNull()
-        return F.coalesce(all_have_type(members, declared.valueType), F.lit(False))
+        return json_type.rlike("^(VOID|BIGINT|DECIMAL|DOUBLE)")
     raise TypeError(f"JSON fields cannot be declared as {declared.simpleString()}")
 
 

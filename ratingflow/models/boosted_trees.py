@@ -73,12 +73,12 @@ class TrainingSet:
     rows: DataFrame
 
     @classmethod
-    def store(cls, rows: DataFrame) -> TrainingSet:
-        """Store ``rows``. A table too compact to occupy the cores is spread over more files."""
+    def store(cls, rows: DataFrame, concurrent_fits: int = 1) -> TrainingSet:
+        """Store ``rows``. Too few files to occupy a fit's share of the cores are spread out."""
         stored = materialize(rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
         tasks = min(cores, stored.count() // MIN_ROWS_PER_TASK)
-        if tasks >= 2 * len(stored.inputFiles()):
+        if tasks >= 2 * max(len(stored.inputFiles()), 1):
             stored = materialize(stored.repartition(tasks))
         return cls(stored)
 

@@ -17,6 +17,9 @@ from ratingflow.operators.joins import union_all
 from ratingflow.operators.scaling import FeatureRanges
 from ratingflow.workspace import concurrently, materialize
 
+# K-means ends once no centre moves by a thousandth of a feature's range.
+_CONVERGENCE = {"tol": 1e-3, "maxIter": 50}
+
 
 @dataclass(frozen=True)
 class FeatureClusters:
@@ -26,23 +29,14 @@ class FeatureClusters:
     means: KMeansModel
 
     @classmethod
-    def learn(
-        cls, training: TrainingSet, count: int, seed: int = 42, attempts: int = 3
-    ) -> FeatureClusters:
-        """Find up to ``count`` centres, each of which is the nearest to some training row.
-
-        K-means can get stuck far from the best solution, so the best of several runs is taken.
-        """
+    def learn(cls, training: TrainingSet, count: int, seed: int = 42) -> FeatureClusters:
+        """Find up to ``count`` centres, each of which is the nearest to some training row."""
         ranges = FeatureRanges.learn(training.rows, FEATURES)
-        points = _with_points(training.rows, ranges).select("_point")
-
-        def attempt(number: int) -> KMeansModel:
-            learner = KMeans(featuresCol="_point", predictionCol="cluster_id", k=count, tol=1e-3)
-            return learner.setSeed(seed + number).fit(points)
-
-        fitted = concurrently(points.sparkSession, attempt, range(attempts))
-        best = cls(ranges, min(fitted, key=lambda model: model.summary.trainingCost))
-        return best if all(best.sizes) else cls.learn(training, count - 1, seed, attempts)
+        learner = KMeans(
+            featuresCol="_point", predictionCol="cluster_id", k=count, seed=seed, **_CONVERGENCE
+        )
+        found = cls(ranges, learner.fit(_with_points(training.rows, ranges).select("_point")))
+        return found if all(found.sizes) else cls.learn(training, count - 1, seed)
 
     @property
     def sizes(self) -> list[int]:
@@ -78,7 +72,7 @@ class ClusterEnsemble:
     ) -> ClusterEnsemble:
         """Form up to ``count`` clusters, and fit each one's model to all of its rows."""
         clusters = FeatureClusters.learn(training, count, settings.seed)
-        labelled = TrainingSet.store(clusters.assign(training.rows))
+        labelled = TrainingSet.store(clusters.assign(training.rows), concurrent_fits=count)
 
         def fit_one(index: int) -> RatingModel:
             return fit_rating_model(labelled.where(F.col("cluster_id") == index), settings)

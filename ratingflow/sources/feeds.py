@@ -58,25 +58,38 @@ class JsonFeed:
     prefixes: Mapping[str, str] = field(default_factory=dict)
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        members = F.col("members")
-        values, checks = zip(*(self._read(members, f) for f in StructType.fromDDL(self.schema)))
-        reason = F.when(members.isNull(), "not_an_object").when(~reduce(and_, checks), "wrong_type")
-        # As a generator the parse runs once per line; a projection is copied into each filter.
+        columns = StructType.fromDDL(self.schema).fields
+        named = [
+            StructField(self._key(column), column.dataType)
+            for column in columns
+            if column.name not in self.prefixes
+        ]
+        # A line is parsed twice: to variants for its JSON types, and by the schema for its values,
+        # which is far cheaper than casting variants. As a generator the first parse runs once per
+        # line, whereas a projection would be copied into every filter on the reason.
         parsed = lines.select(
             "*",
             F.lit(False).alias("is_header"),
             F.explode(F.array(json_object(F.col("line_text")))).alias("members"),
+            F.from_json("line_text", StructType(named)).alias("named"),
         )
+        values, checks = zip(*map(self._read, columns))
+        is_typed = reduce(and_, checks)
+        reason = F.when(F.isnull("members"), "not_an_object").when(~is_typed, "wrong_type")
         return _parsed_lines(self, parsed, reason, F.struct(*values))
 
-    def _read(self, members: Column, column: StructField) -> tuple[Column, Column]:
+    def _key(self, column: StructField) -> str:
+        return self.keys.get(column.name, column.name)
+
+    def _read(self, column: StructField) -> tuple[Column, Column]:
         """The column's value, and whether the line holds it with the declared type."""
-        if column.name in self.prefixes:
-            prefix = self.prefixes[column.name]
-            found = F.map_filter(members, lambda key, _: key.startswith(prefix))
-            return found.try_cast(column.dataType), all_have_type(found, column.dataType.valueType)
-        found = members[self.keys.get(column.name, column.name)]
-        return found.try_cast(column.dataType), has_type(found, column.dataType)
+        if column.name not in self.prefixes:
+            key = self._key(column)
+            return F.col("named")[key], has_type(F.col("members")[key], column.dataType)
+        prefix = self.prefixes[column.name]
+        found = F.map_filter("members", lambda key, _: key.startswith(prefix))
+        value = F.from_json(F.to_json(found), column.dataType)
+        return value, all_have_type(found, column.dataType.valueType)
 
 
 Feed = CsvFeed | JsonFeed

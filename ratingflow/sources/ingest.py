@@ -64,10 +64,12 @@ def load_feeds(
     Bad lines replace the table at ``quarantine``. If there are any, a strict run then stops with
     ``BadInputError``, before the caller can write anything that is derived from the input.
     """
+    for feed, path in paths.items():
+        if not Location(spark, path).matches_anything():
+            raise BadInputError(f"feed {feed.name} is missing: nothing matches {path}")
     parsed = _parse_files(spark, paths)
-    bad_lines = replace_table(numbered_bad_lines(_verdicts(parsed)), quarantine)
-    if strict and not bad_lines.isEmpty():
-        raise BadInputError(f"{bad_lines.count()} bad lines; see {quarantine}")
+    if count := replace_table(numbered_bad_lines(_verdicts(parsed)), quarantine).count():
+        _complain(f"{count} bad lines; see {quarantine}", strict)
     return {feed: accepted_records(lines) for feed, lines in zip(paths, parsed)}
 
 
@@ -129,8 +131,11 @@ def _report(
         unusable_feeds=tuple(sorted(row.feed for row in counts.values() if not row.accepted_lines)),
     )
     if report.problems():
-        message = f"{'; '.join(report.problems())}; see {quarantine}"
-        if strict:
-            raise BadInputError(message)
-        log.warning(message)
+        _complain(f"{'; '.join(report.problems())}; see {quarantine}", strict)
     return report
+
+
+def _complain(message: str, strict: bool) -> None:
+    if strict:
+        raise BadInputError(message)
+    log.warning(message)

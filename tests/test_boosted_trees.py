@@ -58,6 +58,13 @@ def test_a_saved_model_predicts_the_same_whatever_the_column_order(spark, model,
     assert again.collect() == model.predict(rows).select("count", "prediction").collect()
 
 
+def test_a_model_is_not_saved_over_other_files(spark, model, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_one_split_separates_any_set_of_unordered_values(spark):
     rows = spark.range(400).selectExpr("id % 4 AS label", "double(1 + id % 2 * 4) AS stars")
     stump = replace(FEW_TREES, tree_count=1, max_depth=1)

@@ -116,6 +116,11 @@ def test_a_bad_line_fails_only_a_strict_run(data, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_feed_fails_any_run(data, tmp_path, capsys):
+    assert main(["predict", data[0], f"{tmp_path}/absent.csv", f"{tmp_path}/out"]) == 1
+    assert "feed pairs is missing" in capsys.readouterr().err
+
+
 def test_run_and_jobs(spark, small_tables, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "error_distribution: How many" in capsys.readouterr().out

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.joins import balanced_join, top_per_group
 from ratingflow.operators.timeline import totals_before, with_slices
+from ratingflow.streaming.job import StreamJob
+from ratingflow.streaming.replay import replay_table
 from tests.support import executed_plan, session_settings
 
 ROWS = 60_000
@@ -35,6 +37,22 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, skewed):
         assert "skew=true" not in plan(type(skewed).join)
 
 
+def test_a_hot_key_is_also_split_within_a_batch_of_a_stream(spark, skewed, tmp_path):
+    plans = []
+
+    class Lookup(StreamJob):
+        def store(self, batch, rows):
+            plans.append(executed_plan(balanced_join(rows, rows.groupBy("key").count(), "key")))
+
+        def read(self):
+            return plans
+
+    noisy = skewed.withColumn("noise", F.sha2(F.col("id").cast("string"), 256))
+    with session_settings(spark, LARGE_DATA):
+        (plan,) = replay_table(Lookup(spark, str(tmp_path)), noisy, F.lit(0))
+    assert "skew=true" in plan
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_balanced_join_matches_the_same_rows_as_a_plain_one(spark, how):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, x string")

@@ -135,6 +135,14 @@ def test_cluster_labels_describe_a_converged_and_tight_clustering(spark, sample_
     assert training.squared_distance.sum() < 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_without_any_profile_there_is_a_single_cluster(spark, tmp_path):
+    tables = odd_rows()
+    folder = write_tables(tmp_path, ratings=tables["ratings"], score_pairs=tables["score_pairs"])
+    scored = tree_models.per_cluster_models(spark, folder, FEW_TREES).toPandas()
+    assert len(scored) == len(tables["score_pairs"]) and np.isfinite(scored.prediction).all()
+    assert set(zip(scored.cluster_id, scored.cluster_rows)) == {(0, len(tables["ratings"]))}
+
+
 def test_every_kind_of_model_beats_the_mean(spark, sample_tables):
     report = collaborative.model_comparison(spark, sample_tables).toPandas().set_index("model")
     labels = load(sample_tables, "score_pairs").stars.dropna()
