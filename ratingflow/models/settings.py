@@ -48,8 +48,8 @@ class BoostingSettings:
 
 TUNED = BoostingSettings()
 
-# For experiments and smoke runs: a few shallow trees with large steps come close to the tuned
-# model, in a small fraction of its passes over the data.
+# For experiments and smoke runs: a few shallow trees with large steps find most of the signal, in
+# 40 passes over the data where the tuned settings take up to 8,000.
 QUICK = replace(TUNED, tree_count=8, max_depth=5, learning_rate=0.45, feature_fraction=1.0)
 
 PRESETS = {"tuned": TUNED, "quick": QUICK}
