@@ -10,7 +10,9 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +24,25 @@ CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Arguments = ParamSpec("Arguments")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Also makes sure that Spark can checkpoint.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder, which
+    goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ratingflow-")
+        local = Location(spark, f"file:{tempfile.gettempdir()}")
+        folder = str(TemporaryFolder(local, "ratingflow-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,10 +53,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts as long as the enclosing ``scratch_scope``, or else the application.
     """
+    return f"{_scratch_folder(spark, _scope.get())}/{label}"
+
+
+def _scratch_folder(spark: SparkSession, scope: ExitStack | None) -> TemporaryFolder:
     folder = TemporaryFolder(Location(spark, shared_folder(spark)), "ratingflow-")
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.callback(folder.close)
-    return f"{folder}/{label}"
+    return folder
 
 
 @contextmanager
@@ -70,10 +80,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint this cuts the lineage. Unlike one it lets later steps prune columns, and it
     tells the planner the true size, so that Spark broadcasts the table only if it is small.
     """
+    return _store(rows, _scope.get())
+
+
+def _store(rows: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _scratch_folder(spark, scope)
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if (folder := _folders.pop(table, None)) is not None:
+            folder.close()
+
+
+def keeps_only_result(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make ``step`` materialize its result and free every other table that it stored on the way."""
+
+    @wraps(step)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            return _store(step(*args, **kwargs), outer)
+
+    return run
 
 
 def task_count(spark: SparkSession) -> int:
