@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import read_corpus_table
+from ratingflow.llm.corpus import fold, read_corpus_table
 from ratingflow.llm.decontamination import find_leaks
+from ratingflow.llm.language_model import score_with_language_model
+from ratingflow.llm.licences import scan_licences, train_licence_classifier
 from ratingflow.llm.mixing import mix_sources, repeating_weights
 from ratingflow.llm.near_duplicates import near_duplicate_classes
+from ratingflow.llm.quality_classifier import fit_quality_classifier, score_quality
+from ratingflow.llm.quality_rules import judge_quality
+from ratingflow.llm.sentence_spans import remove_repeated_spans
 from ratingflow.llm.sharding import ShardSettings, assign_shards
+from ratingflow.llm.toxicity import fit_toxicity_model, score_toxicity
+
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +60,58 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.usage().select(
         "doc_key.doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by fixed rules and by how anomalous its rule statistics are."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "anomaly_score",
+        "threshold",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a hidden Markov model that learns from nine tenths of them."""
+    return score_with_language_model(read_corpus_table(spark, folder, "documents"), fold(10) == 0)
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licence of every document, with the paragraphs that show it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return scan_licences(docs, train_licence_classifier(docs))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality by its labelled neighbours, with a fifth of them held out."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = fold(5) == 0
+    scores = score_quality(docs, fit_quality_classifier(docs, labels.where(~held_out)))
+    return _with_prediction(scores, held_out, GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity by a learned lexicon, with a third of the labels held out."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = fold(3) == 1
+    scores = score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out)))
+    return _with_prediction(scores, held_out, TOXIC_FROM)
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Return every document without the runs of sentences that occur earlier in the corpus."""
+    return remove_repeated_spans(read_corpus_table(spark, folder, "documents"))
+
+
+def _with_prediction(scores: DataFrame, held_out: Column, least_score: float) -> DataFrame:
+    predicted = (F.col("score") >= least_score).cast("int").alias("predicted")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *details)
