@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import WORD, doc_key, keyed, lookup
 from ratingflow.llm.ordering import with_totals_before
-from ratingflow.operators.joins import balanced_join
 from ratingflow.workspace import keeps_only_result, materialize
 
 GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
@@ -85,8 +84,8 @@ class Mix:
 
 def repeating_weights(sources: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataFrame:
     """(source, weight): the sources in code point order, null last, take the weights in turn."""
-    order = [F.col("source").asc_nulls_last()]
-    ranked = with_totals_before(sources.select("source"), order, rank=F.lit(1))
+    order = sources.select(F.isnull("source").alias("is_null"), "source")
+    ranked = with_totals_before(order, order.columns, rank=F.lit(1))
     weights = F.lit([float(weight) for weight in cycle])
     return ranked.select("source", weights[F.col("rank") % len(cycle)].alias("weight"))
 
@@ -173,8 +172,8 @@ def _words_per_weight(sources: DataFrame, most: Column, budget: float) -> float:
     if not weight:
         return 0.0
     filling = with_totals_before(
-        sources.where(F.col("weight") > 0),
-        [most / F.col("weight"), "source"],
+        sources.where(F.col("weight") > 0).withColumn("full_at", most / F.col("weight")),
+        ["full_at", "source"],
         full_words=most,
         full_weight=F.col("weight"),
     )
@@ -214,7 +213,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     last_block = F.col("first_block") + F.col("blocks") - 1
     buckets = F.sequence(_div(F.col("first_block"), width), _div(last_block, width))
     intervals = sources.select("first_block", "blocks", F.explode(buckets).alias("bucket"))
-    chosen = points.join(intervals, "bucket").where(
+    chosen = lookup(points, intervals, "bucket").where(
         F.col("point").between(F.col("first_block"), last_block)
     )
     # Ranking by source and slot numbers a source's slots from its first block on.
@@ -253,7 +252,7 @@ def _with_source(rows: DataFrame, table: DataFrame, how: str = "left") -> DataFr
     """Join on ``source``; wrapped in a struct, null matches null."""
     key = F.struct("source")
     table = table.withColumn("source_key", key).drop("source")
-    joined = balanced_join(rows.withColumn("source_key", key), table, "source_key", how)
+    joined = lookup(rows.withColumn("source_key", key), table, "source_key", how)
     return joined.drop("source_key")
 
 

@@ -1,43 +1,87 @@
-"""Running totals over a whole table, without passing it through one task."""
+"""Running totals over a whole table, without passing a large one through one task."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from ratingflow.workspace import materialize
+from ratingflow.workspace import task_count
 
+# Tables of up to so many short rows are quicker to sort and group in one task than to shuffle.
+SMALL_TABLE_ROWS = 20_000
+RANGES_PER_TASK = 16
+MAX_RANGES = 65_536
 
-def with_totals_before(
-    rows: DataFrame, order: Sequence[str | Column], **amounts: Column
-) -> DataFrame:
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column) -> DataFrame:
     """Add, under each given name, the sum of that amount over all rows that come earlier.
 
-    An amount of 1 numbers the rows from 0. The rows are cut into ranges of ``order`` and summed
-    within each, and a range starts where the ones before it end. A value that fills a third of the
-    table is spread over many ranges as long as later columns of ``order`` tell its rows apart.
+    An amount of 1 numbers the rows from 0. ``rows`` is read several times, so it should come from a
+    stored table without a shuffle.
+
+    Rows that a hash picks cut the order into ranges of similar size. Rows are summed within their
+    range, and a range starts where the ones before it end. A value that fills a third of the table
+    is spread over many ranges as long as later columns of ``order`` tell its rows apart.
     """
-    earlier_rows = _earlier(Window.partitionBy("_range").orderBy(*order))
-    # Range borders are sampled. Storing the rows fixes them for both readers below.
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumns({name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()})
-    )
-    earlier_ranges = _earlier(Window.orderBy("_range"))
-    starts = (
-        ranged.groupBy("_range")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("_range", *(F.sum(name).over(earlier_ranges).alias(f"_{name}") for name in amounts))
-    )
-    # There is one start per shuffle partition.
-    return ranged.join(F.broadcast(starts), "_range").select(
-        *rows.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"_{name}")).alias(name) for name in amounts),
+    range_count = min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_RANGES)
+    if rows.count() <= max(SMALL_TABLE_ROWS, range_count):
+        ranged = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+        starts = dict.fromkeys(amounts, F.lit(0))
+    else:
+        picked = rows.select(*order).orderBy(F.xxhash64(*order), *order).limit(range_count)
+        numbered = picked.withColumn("_range", F.spark_partition_id()).select(
+            *order, F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+        )
+        ranged = rows.withColumn("_range", bin_search(numbered, range_count))
+        starts = _range_starts(ranged, range_count, amounts)
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: starts[name] + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+        for name, amount in amounts.items()
+    }
+    return ranged.withColumns(totals).drop("_range")
+
+
+def bin_search(examples: DataFrame, bins: int) -> Column:
+    """A binary search for the bin of a row: the last bin that starts at or before it, or else 0.
+
+    The last column of ``examples`` is a bin below ``bins`` that rises with the other columns, which
+    the searched rows have too. Only the least example of each bin is collected.
+    """
+    *fields, _ = examples.schema.fields
+    value = F.struct(*(field.name for field in fields))
+    binned = examples.toDF(*(field.name for field in fields), "_bin")
+    least = dict(binned.groupBy("_bin").agg(F.to_json(F.min(value), _EXACT_JSON)).collect())
+    depth = max((bins - 1).bit_length(), 1)
+    borders = ["null"]
+    for number in reversed(range(1 << depth)):
+        borders.append(least.get(number, borders[-1]))
+    table = F.lit(f"[{','.join(reversed(borders))}]")
+    table = F.from_json(table, ArrayType(StructType(fields)), _EXACT_JSON)
+    return F.aggregate(
+        F.lit([1 << level for level in reversed(range(depth))]),
+        F.lit(0),
+        lambda at, step: F.when(value >= table[at + step], at + step).otherwise(at),
     )
 
 
-def _earlier(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _range_starts(ranged: DataFrame, count: int, amounts: dict[str, Column]) -> dict[str, Column]:
+    """Per amount, the sum over the ranges before a row's own. One row per range is collected."""
+    totals = ranged.groupBy("_range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
+    by_range = {row["_range"]: row for row in totals.collect()}
+    starts = {}
+    for name in amounts:
+        sizes = (by_range[number][name] if number in by_range else 0 for number in range(count))
+        table = F.lit(json.dumps([0, *accumulate(sizes)]))
+        starts[name] = F.from_json(table, ArrayType(totals.schema[name].dataType))[F.col("_range")]
+    return starts

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.hilbert import hilbert_index
-from ratingflow.llm.ordering import with_totals_before
+from ratingflow.llm.ordering import bin_search, with_totals_before
 from ratingflow.workspace import concurrently, keeps_only_result, materialize, scratch_scope
 
 _ORDER = ("curve_index", "text_crc32", "doc_id")
@@ -64,8 +64,7 @@ def write_shards(
         measured = materialize(_measure(docs, settings))
         cells = _cells(measured, settings)
         layout = _cut_runs(_on_curve(measured, cells, settings), settings)
-        position = F.struct(*_ORDER)
-        shard = _bin_of(position, layout.select(position.alias("value"), "shard"), settings.shards)
+        shard = bin_search(layout.select(*_ORDER, "shard"), settings.shards)
     placed = _on_curve(_measure(docs, settings, F.struct("*").alias("document")), cells, settings)
     ordered = (
         placed.withColumn("shard", shard)
@@ -99,10 +98,10 @@ def _cells(measured: DataFrame, settings: ShardSettings) -> dict[str, Column]:
     cell_count, row_count = 1 << settings.bits, measured.count()
 
     def quantise(axis: str) -> Column:
-        counts = measured.groupBy(F.col(axis).alias("value")).count()
-        ranked = with_totals_before(counts, ["value"], before=F.col("count"))
+        counts = materialize(measured.groupBy(axis).count())
+        ranked = with_totals_before(counts, [axis], before=F.col("count"))
         cell = _part_of_middle(F.col("before"), F.col("count"), row_count, cell_count)
-        return _bin_of(F.col(axis), ranked.select("value", cell), cell_count)
+        return bin_search(ranked.select(axis, cell), cell_count)
 
     axes = [f"axis_{axis}" for axis in range(len(settings.dimensions))]
     return dict(zip(axes, concurrently(measured.sparkSession, quantise, axes)))
@@ -117,13 +116,12 @@ def _on_curve(measured: DataFrame, cells: dict[str, Column], settings: ShardSett
 
 
 def _cut_runs(placed: DataFrame, settings: ShardSettings) -> DataFrame:
-    placed = materialize(placed)
+    placed = materialize(placed.withColumn("row_key", F.monotonically_increasing_id()))
     load = F.col("size") if settings.balance == "bytes" else F.lit(1)
     total = placed.agg(F.sum(load)).first()[0] or 0
-    ranked = with_totals_before(placed, [*_ORDER, "size"], rank=F.lit(1), before=load)
-    ranked = ranked.withColumn(
-        "shard", _part_of_middle(F.col("before"), load, total, settings.shards)
-    )
+    ranked = with_totals_before(placed, [*_ORDER, "size", "row_key"], rank=F.lit(1), before=load)
+    shard = _part_of_middle(F.col("before"), load, total, settings.shards)
+    ranked = materialize(ranked.withColumn("shard", shard))
     # There is one first rank per shard.
     firsts = F.broadcast(ranked.groupBy("shard").agg(F.min("rank").alias("first_rank")))
     slot = (F.col("rank") - F.col("first_rank")).alias("slot")
@@ -136,25 +134,3 @@ def _part_of_middle(before: Column, amount: Column, total: int, parts: int) -> C
     """Which of ``parts`` equal stretches of [0, total) holds the middle of an amount; exact."""
     scaled = (2 * before + amount).cast("decimal(20,0)") * parts
     return F.call_function("div", scaled, F.lit(2 * max(total, 1))).cast("int")
-
-
-def _bin_of(value: Column, binned: DataFrame, bins: int) -> Column:
-    """A binary search for the bin of ``value``, given (value, bin) rows whose bins rise with it.
-
-    Only the least value of each bin is collected.
-    """
-    kind = binned.schema["value"].dataType
-    least = dict(binned.toDF("value", "bin").groupBy("bin").agg(F.min("value")).collect())
-    depth = max((bins - 1).bit_length(), 1)
-    borders, border = [], F.lit(None).cast(kind)
-    for number in reversed(range(1 << depth)):
-        if (found := least.get(number)) is not None:
-            literal = F.struct(*map(F.lit, found)) if isinstance(found, tuple) else F.lit(found)
-            border = literal.cast(kind)
-        borders.append(border)
-    table = F.array(*reversed(borders))
-    return F.aggregate(
-        F.lit([1 << level for level in reversed(range(depth))]),
-        F.lit(0),
-        lambda at, step: F.when(value >= table[at + step], at + step).otherwise(at),
-    )
