@@ -12,7 +12,8 @@ from ratingflow.llm.batches import positions_within
 # What a symbol's posterior over the states is smoothed with, in occurrences.
 STATE_PRIOR = 1.0
 TRANSITION_PRIOR = 0.1
-INITIAL_STAYING = 0.5
+# The share of every start and move that goes to any state alike, so that no text is near impossible.
+FREE_MOVES = 1e-3
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,14 @@ class HiddenMarkovModel:
     emission: np.ndarray
 
     @classmethod
-    def at_random(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
-        """States that tend to persist, and that emit noisy versions of the symbols' frequencies."""
-        noise = np.random.default_rng(seed).exponential(size=(len(frequencies), states))
-        transition = INITIAL_STAYING * np.eye(states) + (1 - INITIAL_STAYING) / states
+    def at_random(
+        cls, frequencies: np.ndarray, states: int, seed: int, staying: float = 0.0
+    ) -> HiddenMarkovModel:
+        """States that emit noisy versions of the frequencies, and stay or else move at random."""
+        random = np.random.default_rng(seed)
+        noise = random.exponential(size=(len(frequencies), states))
+        moves = random.dirichlet(np.ones(states), size=states)
+        transition = staying * np.eye(states) + (1 - staying) * moves
         emission = _normalised(frequencies[:, None] * noise, axis=0)
         return cls(np.full(states, 1 / states), transition, emission)
 
@@ -77,14 +82,11 @@ class HiddenMarkovModel:
         leans on the states' overall shares while the symbol is rare. No probability is 0.
         """
         states = counts.shape[1]
-        initial, transition, emitted = counts[0], counts[1 : states + 1], counts[states + 1 :]
+        moves, emitted = np.split(counts, [states + 1])
+        moves = (1 - FREE_MOVES) * _normalised(moves + TRANSITION_PRIOR, axis=1) + FREE_MOVES / states
         shares = _normalised(emitted.sum(axis=0) + TRANSITION_PRIOR, axis=0)
         posterior = _normalised(emitted + STATE_PRIOR * shares, axis=1)
-        return cls(
-            _normalised(initial + TRANSITION_PRIOR, axis=0),
-            _normalised(transition + TRANSITION_PRIOR, axis=1),
-            _normalised(posterior * frequencies[:, None], axis=0),
-        )
+        return cls(moves[0], moves[1:], _normalised(posterior * frequencies[:, None], axis=0))
 
     def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The exact log10 probability of each sequence: the sum of its forward scales' logs."""
@@ -117,9 +119,12 @@ class HiddenMarkovModel:
             backward[:running] = onward @ backwards
         beliefs[steps[0]] *= backward
 
-        emitted = [np.bincount(sequences.symbols, column, len(emission)) for column in beliefs.T]
-        starts = beliefs[steps[0]].sum(axis=0)
-        return np.vstack([starts, passages * self.transition, np.transpose(emitted)])
+        order = np.argsort(sequences.symbols.astype(np.min_scalar_type(len(emission))), kind="stable")
+        occurrences = np.bincount(sequences.symbols, minlength=len(emission))
+        firsts = (np.cumsum(occurrences) - occurrences)[occurrences > 0]
+        emitted = np.zeros(emission.shape)
+        emitted[occurrences > 0] = np.add.reduceat(beliefs.take(order, axis=0), firsts)
+        return np.vstack([beliefs[steps[0]].sum(axis=0), passages * self.transition, emitted])
 
     def _forward(self, sequences: Sequences, precision) -> Iterator[tuple]:
         """Per step: its slice, the forward probabilities scaled to sum to 1, and the scales."""

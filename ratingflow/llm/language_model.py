@@ -28,7 +28,9 @@ from ratingflow.workspace import keeps_only_result, materialize
 END = ""
 ADDED_COUNT = 0.1
 SYMBOL_TYPE = np.dtype("<u2")
-TRAINING_SLICE = 1 << 19
+TRAINING_SLICE = 1 << 18
+# States that start out persistent tend to learn languages and topics, the others word order.
+STAYING_TRIED = (0.5, 0.0)
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class LanguageModelSettings:
     broadcast_tokens: int = 200_000
     passes: int = 3
     stretch_tokens: int = 256
-    warm_up_stretches: int = 1024
+    warm_up_stretches: int = 512
     warm_up_steps: int = 25
     seed: int = 42
 
@@ -195,20 +197,33 @@ def _fit_coder(vocabulary: DataFrame, settings: LanguageModelSettings) -> _Coder
 def _baum_welch(
     training: DataFrame, frequencies: np.ndarray, settings: LanguageModelSettings
 ) -> HiddenMarkovModel:
-    model = HiddenMarkovModel.at_random(frequencies, settings.states, settings.seed)
     stretch = F.substring("symbols", 1, settings.stretch_tokens * SYMBOL_TYPE.itemsize)
     drawn = training.select(F.xxhash64("symbols").alias("draw"), stretch.alias("stretch"))
     drawn = drawn.orderBy("draw").limit(settings.warm_up_stretches).toArrow()
-    if len(drawn):
-        sequences = Sequences.of(*_unpack(drawn["stretch"].combine_chunks()))
-        for _ in range(settings.warm_up_steps):
-            model = HiddenMarkovModel.from_counts(model.expected_counts(sequences), frequencies)
+    model = _warmed_up(drawn["stretch"].combine_chunks(), frequencies, settings)
     for _ in range(settings.passes):
         counts = _corpus_counts(training, model, settings.stretch_tokens)
         model = HiddenMarkovModel.from_counts(counts, frequencies)
     return model
 
 
+def _warmed_up(
+    stretches: pa.Array, frequencies: np.ndarray, settings: LanguageModelSettings
+) -> HiddenMarkovModel:
+    """The starting point of the passes: the better of two random models after local steps."""
+    models = [
+        HiddenMarkovModel.at_random(frequencies, settings.states, settings.seed, staying)
+        for staying in STAYING_TRIED
+    ]
+    if not len(stretches):
+        return models[0]
+    sequences = Sequences.of(*_unpack(stretches))
+    for _ in range(settings.warm_up_steps):
+        counts = [model.expected_counts(sequences) for model in models]
+        models = [HiddenMarkovModel.from_counts(one, frequencies) for one in counts]
+    return max(models, key=lambda model: model.log10_likelihoods(sequences).sum())
+
+
 def _corpus_counts(training: DataFrame, model: HiddenMarkovModel, stretch: int) -> np.ndarray:
     """The expected counts of all training tokens: summed in each task, then row by row by Spark."""
     symbols, states = model.emission.shape
