@@ -18,11 +18,12 @@ from ratingflow.functions.scores import is_finite
 from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators.features import FEATURES
 from ratingflow.sources.outputs import check_replaceable
-from ratingflow.workspace import materialize
+from ratingflow.workspace import shared_folder
 
-MIN_ROWS_PER_TASK = 25_000
+ADVISED_ROWS_PER_PARTITION = 5_000_000
 
 _VECTOR = "_features"
+_HELD_BACK = "_held_back"
 _MANIFEST = "manifest.json"
 _SAVED_NAMES = (_MANIFEST, "data", "metadata", "treesMetadata")
 
@@ -65,22 +66,29 @@ class ModelInputs:
 class TrainingSet:
     """Labelled rows in shared storage, from which any number of models can be fitted.
 
-    Boosting lines up each partition's rows with their residuals by position. Rows that came
-    straight from a shuffle could return in another order once an executor is lost; stored ones
-    cannot.
+    The learners sample rows by their position in a partition. So a row's place is decided by its
+    values alone, and the same rows give the same model however many files and cores there are.
     """
 
     rows: DataFrame
 
     @classmethod
-    def store(cls, rows: DataFrame, concurrent_fits: int = 1) -> TrainingSet:
-        """Store ``rows``. Too few files to occupy a fit's share of the cores are spread out."""
-        stored = materialize(rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism // concurrent_fits
-        tasks = min(cores, stored.count() // MIN_ROWS_PER_TASK)
-        if tasks >= 2 * max(len(stored.inputFiles()), 1):
-            stored = materialize(stored.repartition(tasks))
-        return cls(stored)
+    def store(cls, rows: DataFrame, partitions: int) -> TrainingSet:
+        """Checkpoint ``rows`` in sorted hash partitions; equal rows are dealt out in turn."""
+        shared_folder(rows.sparkSession)
+        values = _comparable_values(rows)
+        copies, turn, count = F.col("_copies"), F.col("_turn"), F.lit(partitions)
+        share = F.ceil((copies - turn) / partitions).cast("int")
+        laid_out = (
+            rows.groupBy(*rows.columns)
+            .agg(F.count("*").alias("_copies"))
+            .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(copies, count) - 1)))
+            .withColumn("_hash", F.hash(*values))
+            .repartitionById(partitions, F.pmod(F.col("_hash") + turn, count).cast("int"))
+            .sortWithinPartitions("_hash", *values)
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), share)))
+        )
+        return cls(laid_out.select(*rows.columns).checkpoint())
 
     def where(self, condition: Column) -> TrainingSet:
         return TrainingSet(self.rows.where(condition))
@@ -90,6 +98,14 @@ class TrainingSet:
         return self.rows.agg(F.avg("stars")).scalar()
 
 
+def _comparable_values(rows: DataFrame) -> list[Column]:
+    """The columns by name, in single precision: a mean's last bits depend on how it was summed."""
+    return [
+        F.col(name).cast("float") if kind == "double" else F.col(name)
+        for name, kind in sorted(rows.dtypes)
+    ]
+
+
 @dataclass(frozen=True)
 class RatingModel:
     """Fitted trees, with all that is needed to apply them in the same way again."""
@@ -129,6 +145,10 @@ class RatingModel:
         manifest = {"inputs": asdict(self.inputs), "settings": asdict(self.settings)}
         Location(spark, f"{path}/{_MANIFEST}").write_text(json.dumps(manifest, indent=2))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Location(spark, f"{path}/{_MANIFEST}").exists()
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         manifest = json.loads(Location(spark, f"{path}/{_MANIFEST}").read_text())
@@ -147,15 +167,24 @@ def fit_rating_model(
 ) -> RatingModel:
     """Fit trees to ``stars`` with squared loss, on all the given rows."""
     if isinstance(training, DataFrame):
-        training = TrainingSet.store(training.select("stars", *inputs.features))
+        labelled = training.select("stars", *inputs.features)
+        training = TrainingSet.store(labelled, settings.partitions)
     row_count = training.rows.count()
     if not row_count:
         raise ValueError("there are no training rows to fit a model to")
     log.info("fitting %d features of %d rows with %s", len(inputs.features), row_count, settings)
+    if row_count > settings.partitions * ADVISED_ROWS_PER_PARTITION:
+        log.warning("%d partitions are few for %d rows", settings.partitions, row_count)
     learner = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol="stars",
         predictionCol="_prediction",
         **settings.learner_parameters(row_count),
     )
-    return RatingModel(learner.fit(inputs.assemble(training.rows)), inputs, settings)
+    rows = training.rows
+    if settings.stopping_fraction > 0:
+        draw = F.xxhash64(F.lit(settings.seed), *_comparable_values(rows)) / 2.0**64 + 0.5
+        rows = rows.withColumn(_HELD_BACK, draw < settings.stopping_fraction)
+        learner.setValidationIndicatorCol(_HELD_BACK)
+        learner.set(learner.validationTol, settings.stopping_tolerance)
+    return RatingModel(learner.fit(inputs.assemble(rows)), inputs, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from ratingflow.workspace import concurrently, materialize
 
 # K-means ends once no centre moves by a thousandth of a feature's range.
 _CONVERGENCE = {"tol": 1e-3, "maxIter": 50}
+_SEEDS_TRIED = 3
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,13 +34,21 @@ class FeatureClusters:
 
     @classmethod
     def learn(cls, training: TrainingSet, count: int, seed: int = 42) -> FeatureClusters:
-        """Find up to ``count`` centres, each of which is the nearest to some training row."""
+        """Find ``count`` centres, each of which is the nearest to some training row.
+
+        A run that leaves a cluster empty is repeated with another seed. Only if that keeps
+        happening, as it must when there are too few different rows, is the count lowered.
+        """
         ranges = FeatureRanges.learn(training.rows, FEATURES)
-        learner = KMeans(
-            featuresCol="_point", predictionCol="cluster_id", k=count, seed=seed, **_CONVERGENCE
-        )
-        found = cls(ranges, learner.fit(_with_points(training.rows, ranges).select("_point")))
-        return found if all(found.sizes) else cls.learn(training, count - 1, seed)
+        points = _with_points(training.rows, ranges).select("_point")
+        learner = KMeans(featuresCol="_point", predictionCol="cluster_id", k=count, **_CONVERGENCE)
+        for attempt in range(_SEEDS_TRIED):
+            found = cls(ranges, learner.setSeed(seed + attempt).fit(points))
+            filled = sum(size > 0 for size in found.sizes)
+            if filled == count:
+                return found
+        log.warning("the rows fill only %d of %d clusters", filled, count)
+        return found if all(found.sizes) else cls.learn(training, filled, seed)
 
     @property
     def sizes(self) -> list[int]:
@@ -72,7 +84,7 @@ class ClusterEnsemble:
     ) -> ClusterEnsemble:
         """Form up to ``count`` clusters, and fit each one's model to all of its rows."""
         clusters = FeatureClusters.learn(training, count, settings.seed)
-        labelled = TrainingSet.store(clusters.assign(training.rows), concurrent_fits=count)
+        labelled = TrainingSet.store(clusters.assign(training.rows), settings.partitions)
 
         def fit_one(index: int) -> RatingModel:
             return fit_rating_model(labelled.where(F.col("cluster_id") == index), settings)

@@ -29,7 +29,7 @@ class HoldOut:
     def __init__(self, training: DataFrame, scoring: DataFrame, settings: BoostingSettings):
         self.spark = training.sparkSession
         self.settings = settings
-        self.training = TrainingSet.store(training.select("stars", *FEATURES))
+        self.training = TrainingSet.store(training.select("stars", *FEATURES), settings.partitions)
         self.labelled = materialize(scoring.dropna(subset="stars").select("stars", *FEATURES))
         self.pair_count = self.labelled.count()
 

@@ -7,7 +7,13 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The usual knobs of gradient boosting. The defaults are the tuned values for star ratings."""
+    """The usual knobs of gradient boosting. The defaults are the tuned values for star ratings.
+
+    Rows are sampled within ``partitions``, so their number is part of the model just as the seed
+    is. Allow one for every few million rows. With a ``stopping_fraction`` above 0, that share of
+    the rows is held back, and boosting ends once a tree lowers their squared error by less than
+    ``stopping_tolerance`` of it.
+    """
 
     tree_count: int = 400
     max_depth: int = 20
@@ -20,6 +26,9 @@ class BoostingSettings:
     min_split_gain: float = 0.3
     seed: int = 42
     max_bins: int = 64
+    partitions: int = 8
+    stopping_fraction: float = 0.0
+    stopping_tolerance: float = 1e-5
 
     def learner_parameters(self, training_rows: int) -> dict[str, object]:
         """The nearest parameters of ``GBTRegressor``.
@@ -30,6 +39,8 @@ class BoostingSettings:
         * It measures a split's gain per row, on the doubled residual. The threshold is converted
           at the size of the root, so that no split with enough total gain is refused.
         * It draws features for each node rather than for each tree.
+        * It gives the first tree full weight instead of starting from the mean, so the learning
+          rate shrinks only the later trees.
         """
         shrinkage = (self.min_leaf_rows - self.l1_penalty) / (self.min_leaf_rows + self.l2_penalty)
         return {
@@ -46,10 +57,25 @@ class BoostingSettings:
         }
 
 
+# The nine tuned settings, each with the parameter of the learner through which it takes effect.
+LEARNER_EQUIVALENTS = {
+    "tree_count": "maxIter",
+    "max_depth": "maxDepth",
+    "learning_rate": "stepSize",
+    "min_leaf_rows": "minInstancesPerNode",
+    "row_fraction": "subsamplingRate",
+    "feature_fraction": "featureSubsetStrategy",
+    "l2_penalty": "stepSize",
+    "l1_penalty": "stepSize",
+    "min_split_gain": "minInfoGain",
+}
+
 TUNED = BoostingSettings()
 
 # For experiments and smoke runs: a few shallow trees with large steps find most of the signal, in
 # 40 passes over the data where the tuned settings take up to 8,000.
-QUICK = replace(TUNED, tree_count=8, max_depth=5, learning_rate=0.45, feature_fraction=1.0)
+QUICK = replace(
+    TUNED, tree_count=8, max_depth=5, learning_rate=0.45, feature_fraction=1.0, partitions=4
+)
 
 PRESETS = {"tuned": TUNED, "quick": QUICK}

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.joins import balanced_join
-from ratingflow.workspace import materialize
+from ratingflow.workspace import keeps_only_result, materialize, release
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for the undirected ``edges`` (node, other); a component is its least node.
 
@@ -28,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         merged = balanced_join(remaining, leaders, "node", "inner")
         merged = balanced_join(merged, leaders.toDF("other", "other_leader"), "other", "inner")
-        remaining = _simplified(merged.select("leader", "other_leader").toDF("node", "other"))
+        contracted = _simplified(merged.select("leader", "other_leader").toDF("node", "other"))
+        release(remaining)
+        remaining = contracted
 
     # Trace the merges back. An id can lead different groups in different steps, so a finished
     # group is named by its last step together with its leader.

@@ -84,11 +84,14 @@ def validation_report(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def compare_predictors(rows: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
-    """The figures of ``accuracy`` for each named predictor, from one pass over the rows."""
-    scores = rows.select("stars", *(score.alias(name) for name, score in predictors.items()))
-    by_model = scores.unpivot("stars", list(predictors), "model", "prediction")
-    return by_model.groupBy("model").agg(*_accuracy("prediction"))
+def compare_predictors(
+    rows: DataFrame, predictors: Mapping[str, Column], *groups: str
+) -> DataFrame:
+    """The figures of ``accuracy`` for each named predictor and group, from one pass."""
+    named = (score.alias(name) for name, score in predictors.items())
+    scores = rows.select(*groups, "stars", *named)
+    by_model = scores.unpivot([*groups, "stars"], list(predictors), "model", "prediction")
+    return by_model.groupBy("model", *groups).agg(*_accuracy("prediction"))
 
 
 def error_by_segment(

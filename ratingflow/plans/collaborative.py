@@ -15,7 +15,7 @@ from ratingflow.models.factorization import (
 )
 from ratingflow.models.neighbourhood import predict_from_neighbours
 from ratingflow.models.recommend import recommend
-from ratingflow.models.settings import QUICK, BoostingSettings
+from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators import similarity
 from ratingflow.operators.evaluation import compare_predictors
 from ratingflow.plans.inputs import PAIR_IDS, load_feature_store, load_pairs
@@ -89,7 +89,7 @@ def _hybrid_scores(
 def hybrid_model_predictions(
     spark: SparkSession,
     folder: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = TUNED,
     tree_weight: float = TREE_WEIGHT,
 ) -> DataFrame:
     """Predict every pair as a weighted average of the tree model and the factor model."""
@@ -99,10 +99,14 @@ def hybrid_model_predictions(
 def model_comparison(
     spark: SparkSession,
     folder: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = TUNED,
     tree_weight: float = TREE_WEIGHT,
 ) -> DataFrame:
-    """The error of each kind of model on the labelled pairs, to decide which one to deploy."""
+    """The error of each kind of model on the labelled pairs, to decide which one to deploy.
+
+    Every model is scored on the same pairs: on 'all' of them, and on the 'warm' ones, whose user
+    and business both have ratings. On the others the factorization falls back on the bias model.
+    """
     ratings = read_table(spark, folder, "ratings")
     labelled = read_table(spark, folder, "score_pairs").dropna(subset="stars")
     scored = predict_from_neighbours(ratings, labelled, column="neighbourhood")
@@ -112,8 +116,10 @@ def model_comparison(
         "mean": ratings.agg(F.avg("stars")).scalar(),
         "bias": F.col("bias"),
         "neighbourhood": F.col("neighbourhood"),
-        "factorization": F.col("cf_prediction"),
+        "factorization": F.coalesce("cf_prediction", "bias"),
         "trees": F.col("tree_prediction"),
         "hybrid": F.col("prediction"),
     }
-    return compare_predictors(scored, predictors)
+    pair_sets = F.when(F.col("is_warm"), F.lit(["all", "warm"])).otherwise(F.lit(["all"]))
+    scored = scored.withColumn("pair_set", F.explode(pair_sets))
+    return compare_predictors(scored, predictors, "pair_set")

@@ -5,6 +5,7 @@ Everything goes below the shared folder that the cluster names in ``spark.checkp
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -41,8 +42,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        local = Location(spark, f"file:{tempfile.gettempdir()}")
-        folder = str(TemporaryFolder(local, "ratingflow-"))
+        own = tempfile.TemporaryDirectory(prefix="ratingflow-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

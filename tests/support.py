@@ -96,7 +96,10 @@ def session_settings(spark, settings):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def executed_plan(frame):

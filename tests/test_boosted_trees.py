@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.models.boosted_trees import ModelInputs, RatingModel, fit_rating_model
+from ratingflow.models.boosted_trees import ModelInputs, RatingModel, TrainingSet, fit_rating_model
 from ratingflow.models.settings import QUICK, TUNED
+from tests.support import assert_same_rows, session_settings
 
 FEW_TREES = replace(QUICK, tree_count=2, min_leaf_rows=5)
 INPUTS = ModelInputs(("constant", "count"))
@@ -75,3 +76,31 @@ def test_one_split_separates_any_set_of_unordered_values(spark):
 def test_a_model_needs_rows(rows):
     with pytest.raises(ValueError, match="no training rows"):
         fit_rating_model(rows.where("false"), FEW_TREES, INPUTS)
+
+
+def noisy_rows(spark, partitions):
+    rows = spark.range(3_000, numPartitions=partitions)
+    stars = "id % 50 / 25 + hash(id) / 2e9 AS stars"
+    return rows.selectExpr("id % 7 AS constant", "id % 50 AS count", stars)
+
+
+def test_the_model_doesnt_depend_on_files_cores_or_the_order_of_rows(spark):
+    def predictions(rows, cores):
+        names = "spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"
+        layout = dict.fromkeys(names, cores)
+        with session_settings(spark, layout):
+            return fit_rating_model(rows, FEW_TREES, INPUTS).predict(noisy_rows(spark, 1)).collect()
+
+    shuffled = noisy_rows(spark, 7).sortWithinPartitions("stars")
+    assert_same_rows(predictions(noisy_rows(spark, 1), "2"), predictions(shuffled, "4"))
+
+
+def test_equal_rows_are_all_stored_and_spread_evenly(spark):
+    stored = TrainingSet.store(spark.range(1_002).select(F.lit(4.0).alias("stars")), 4).rows
+    sizes = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(size for _, size in sizes) == [250, 250, 251, 251]
+
+
+def test_boosting_can_stop_early(spark):
+    settings = replace(FEW_TREES, tree_count=50, stopping_fraction=0.3, stopping_tolerance=0.01)
+    assert fit_rating_model(noisy_rows(spark, 2), settings, INPUTS).trees.getNumTrees < 10

@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from ratingflow.filesystem import Location
-from ratingflow.workspace import concurrently, materialize, scratch_scope, shared_folder
+from ratingflow.workspace import (
+    concurrently,
+    keeps_only_result,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def session_like(master, configured=None):
@@ -46,6 +53,23 @@ def test_a_scope_frees_what_was_stored_within_it_and_nothing_else(spark):
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
+def test_a_step_keeps_only_its_result_until_that_is_released(spark):
+    files = []
+
+    @keeps_only_result
+    def step():
+        interim = materialize(spark.range(3))
+        files.append(Location(spark, interim.inputFiles()[0]))
+        return interim.where("id > 0")
+
+    result = step()
+    files.append(Location(spark, result.inputFiles()[0]))
+    release(result.select("id"))
+    assert result.count() == 2 and [file.exists() for file in files] == [False, True]
+    release(result)
+    assert not files[1].exists()
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, lambda n: spark.range(n).count(), [5, 1, 3]) == [5, 1, 3]
     with pytest.raises(ZeroDivisionError):
