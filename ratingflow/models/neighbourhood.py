@@ -24,7 +24,8 @@ def predict_from_neighbours(
     neighbours from their means, weighted by similarity. An unrated business has the overall mean.
     """
     current = current_ratings(ratings)
-    similar = materialize(positive_similarities(current, min_common).drop("common_users"))
+    similar = positive_similarities(current, min_common, wanted=pairs)
+    similar = materialize(similar.drop("common_users"))
     means = materialize(current.groupBy("business_id").agg(F.avg("stars").alias("mean_stars")))
     rated = current.withColumnRenamed("business_id", "neighbour_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratingflow.entities import ENTITIES, ENTITY_KEY, Entity, by_entity, side_by_side
 from ratingflow.functions.moments import MOMENTS, moment_statistics, moments_of, summed_moments
 from ratingflow.functions.scores import rmse
-from ratingflow.operators.timeline import totals_before
+from ratingflow.operators.timeline import running_totals, totals_before
 
 HISTORY_FEATURES = tuple(
     f"{entity.prefix}_prior_{name}" for entity in ENTITIES for name in ("count", "mean", "stddev")
@@ -20,9 +20,8 @@ HISTORY_FEATURES = tuple(
 
 def prior_stats(ratings: DataFrame, entity: Entity) -> DataFrame:
     """For each rating, the count, mean and deviation of that side's strictly earlier ratings."""
-    probes = ratings.select("rating_id", entity.key, "rated_at")
-    events = ratings.select(*probes.columns, *moments_of(F.col("stars")))
-    totals = totals_before(probes, events, [entity.key], "rated_at", "rating_id", MOMENTS)
+    events = ratings.select("rating_id", entity.key, "rated_at", *moments_of(F.col("stars")))
+    totals = running_totals(events, [entity.key], "rated_at", "rating_id", MOMENTS)
     stats = [value.alias(f"prior_{name}") for name, value in moment_statistics().items()]
     return totals.select("rating_id", entity.key, *stats)
 
@@ -91,18 +90,14 @@ def frozen_against_updated(ratings: DataFrame, cutoff: datetime) -> DataFrame:
     overall = ratings.where(F.col("rated_at") < start).agg(F.avg("stars")).scalar()
     events = _rating_events(ratings).withColumns(
         {
+            "stars": F.col("stars_sum"),
             "frozen_count": F.when(F.col("at") < start, F.col("rating_count")),
             "frozen_sum": F.when(F.col("at") < start, F.col("stars_sum")),
         }
     )
-    probes = by_entity(
-        ratings.where(F.col("rated_at") >= start),
-        F.col("rating_id").alias("row_id"),
-        F.col("rated_at").alias("at"),
-        "stars",
-    )
     measures = ["rating_count", "stars_sum", "frozen_count", "frozen_sum"]
-    totals = totals_before(probes, events, ENTITY_KEY, "at", "row_id", measures)
+    totals = running_totals(events, ENTITY_KEY, "at", "row_id", measures)
+    totals = totals.where(F.col("at") >= start)
     means = {
         "frozen": F.try_divide("frozen_sum", "frozen_count"),
         "updated": F.try_divide("stars_sum", "rating_count"),

@@ -14,6 +14,8 @@ and neither leaves out a rating:
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ MIN_COMMON_USERS = 5
 BLOCK_SIZE = 128
 
 _PAIR = ("business_id", "neighbour_id")
+_WANTED = ("is_wanted", "neighbour_wanted")
 _SUMS = ("common_users", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
 
@@ -35,12 +38,16 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def positive_similarities(
-    current: DataFrame, min_common: int = MIN_COMMON_USERS, block_size: int = BLOCK_SIZE
+    current: DataFrame,
+    min_common: int = MIN_COMMON_USERS,
+    block_size: int = BLOCK_SIZE,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """(business_id, neighbour_id, common_users, similarity), in both directions.
 
     ``current`` has one row per user and business. The similarity is rounded to nine decimals, so
-    that equal correlations tie, and only positive ones are returned.
+    that equal correlations tie, and only positive ones are returned. With ``wanted``, only the rows
+    of its ``business_id`` values are returned, and no pair of two other businesses is ever formed.
     """
     active_users = (
         current.groupBy("user_id")
@@ -58,37 +65,42 @@ def positive_similarities(
         .agg(F.collect_list("user_id").alias("aside"))
     )
     comparable = current.groupBy("business_id").count().where(F.col("count") >= min_common)
-    businesses = with_surrogate_key(
-        comparable.select("business_id").join(set_aside, "business_id", "left"), "code"
-    )
+    comparable = _with_wanted_flag(comparable.select("business_id"), wanted)
+    businesses = with_surrogate_key(comparable.join(set_aside, "business_id", "left"), "code")
     linking = balanced_join(ratings, businesses, "business_id", "inner").where(
         F.col("aside").isNull() | ~F.array_contains("aside", F.col("user_id"))
     )
     met = (
-        _co_ratings(linking, block_size)
+        _co_ratings(linking, block_size, all_wanted=wanted is None)
         .groupBy("code", "neighbour_code")
         .agg(*_summed(), F.max("most_aside").alias("most_aside"))
         .where(F.col("common_users") + F.col("most_aside") >= min_common)
     )
-    neighbours = businesses.toDF("neighbour_id", "neighbour_aside", "neighbour_code")
+    neighbours = businesses.toDF(
+        "neighbour_id", "neighbour_wanted", "neighbour_aside", "neighbour_code"
+    )
     candidates = materialize(
         balanced_join(balanced_join(met, businesses, "code"), neighbours, "neighbour_code")
     )
     remainder = _co_ratings_set_aside(candidates.where(F.col("most_aside") > 0), active)
     both_directions = F.array(
-        F.struct(*_PAIR),
+        F.struct(*_PAIR, "is_wanted"),
         F.struct(
-            F.col("neighbour_id").alias("business_id"), F.col("business_id").alias("neighbour_id")
+            F.col("neighbour_id").alias("business_id"),
+            F.col("business_id").alias("neighbour_id"),
+            F.col("neighbour_wanted").alias("is_wanted"),
         ),
     )
     return (
-        candidates.select(*_PAIR, *_SUMS)
-        .unionByName(remainder)
-        .groupBy(*_PAIR)
+        candidates.select(*remainder.columns)
+        .union(remainder)
+        .groupBy(*_PAIR, *_WANTED)
         .agg(*_summed())
         .withColumn("similarity", _correlation())
         .where((F.col("common_users") >= min_common) & (F.col("similarity") > 0))
         .select(F.inline(both_directions), "common_users", "similarity")
+        .where("is_wanted")
+        .drop("is_wanted")
     )
 
 
@@ -100,31 +112,52 @@ def nearest_neighbours(similarities: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _co_ratings(linking: DataFrame, block_size: int) -> DataFrame:
-    """What each user adds to the sums of two businesses, and how many more users they may share."""
-    blocks = F.ceil(F.coalesce("activity", F.lit(1)) / block_size)
-    blocked = linking.select(
-        "user_id",
-        "code",
-        "stars",
-        F.coalesce(F.array_size("aside"), F.lit(0)).alias("aside_count"),
-        F.pmod(F.xxhash64("business_id"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner_block"),
+def _with_wanted_flag(businesses: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return businesses.withColumn("is_wanted", F.lit(True))
+    flags = wanted.select("business_id", F.lit(True).alias("is_wanted")).distinct()
+    return businesses.join(flags, "business_id", "left").fillna(False, ["is_wanted"])
+
+
+def _co_ratings(linking: DataFrame, block_size: int, all_wanted: bool) -> DataFrame:
+    """What each user adds to the sums of two businesses, and how many more users they may share.
+
+    A tile pairs a block of wanted businesses with itself or a later block. The other businesses
+    have blocks of their own, which come last.
+    """
+    blocks, block = F.ceil(F.coalesce("activity", F.lit(1)) / block_size), F.col("block")
+    first_block = F.when(F.col("is_wanted"), 0).otherwise(blocks)
+    blocked = linking.withColumns(
+        {
+            "aside_count": F.coalesce(F.array_size("aside"), F.lit(0)),
+            "block": first_block + F.pmod(F.xxhash64("business_id"), blocks),
+        }
+    )
+    later = F.explode(F.sequence(block, blocks * (1 if all_wanted else 2) - 1))
+    earlier = F.explode(F.sequence(F.lit(0), F.least(block, blocks - 1)))
+    values = ("code", "stars", "aside_count")
+    firsts = blocked.where("is_wanted").select(
+        "user_id", block.alias("first_block"), later.alias("second_block"), *values
     )
-    partners = blocked.select(
+    seconds = blocked.select(
         "user_id",
-        F.col("code").alias("neighbour_code"),
-        F.col("stars").alias("neighbour_stars"),
-        F.col("aside_count").alias("neighbour_aside_count"),
-        F.col("partner_block").alias("block"),
-        F.col("block").alias("partner_block"),
+        earlier.alias("first_block"),
+        block.alias("second_block"),
+        *(F.col(name).alias(f"neighbour_{name}") for name in values),
     )
+    in_order = F.col("code") < F.col("neighbour_code")
+    lower_code_first = {
+        one: F.when(in_order, F.col(one)).otherwise(F.col(other))
+        for name in ("code", "stars")
+        for one, other in permutations((name, f"neighbour_{name}"))
+    }
     # The join gives out far more than it reads, so its tasks must not be merged by input size.
-    tile, tasks = ["user_id", "block", "partner_block"], task_count(linking.sparkSession)
+    tile, tasks = ["user_id", "first_block", "second_block"], task_count(linking.sparkSession)
     return (
-        blocked.repartition(tasks, *tile)
-        .join(partners.repartition(tasks, *tile).hint("merge"), tile)
-        .where(F.col("code") < F.col("neighbour_code"))
+        firsts.repartition(tasks, *tile)
+        .join(seconds.repartition(tasks, *tile).hint("merge"), tile)
+        .where(in_order | (F.col("first_block") < F.col("second_block")))
+        .withColumns(lower_code_first)
         .withColumn("most_aside", F.least("aside_count", "neighbour_aside_count"))
         .select("code", "neighbour_code", "most_aside", *_terms())
     )
@@ -134,11 +167,11 @@ def _co_ratings_set_aside(pairs: DataFrame, active: DataFrame) -> DataFrame:
     """What the users whom either business set aside add to the sums of the given pairs."""
     stars = active.select("user_id", "business_id", "stars")
     either = F.array_union("aside", "neighbour_aside")
-    users = pairs.select(*_PAIR, F.explode(either).alias("user_id"))
+    users = pairs.select(*_PAIR, *_WANTED, F.explode(either).alias("user_id"))
     rated_one = balanced_join(users, stars, ["user_id", "business_id"], "inner")
     neighbour_stars = stars.toDF("user_id", "neighbour_id", "neighbour_stars")
     rated_both = balanced_join(rated_one, neighbour_stars, ["user_id", "neighbour_id"], "inner")
-    return rated_both.select(*_PAIR, *_terms())
+    return rated_both.select(*_PAIR, *_WANTED, *_terms())
 
 
 def _terms() -> list[Column]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from ratingflow.functions.moments import sum_of_present
 from ratingflow.operators.joins import union_all
-from ratingflow.workspace import task_count
+from ratingflow.workspace import materialize, task_count
 
 SLICES_PER_TASK = 16
 MAX_SLICES = 65_536
@@ -25,35 +26,32 @@ def totals_before(
 ) -> DataFrame:
     """Give each probe the sums of ``measures`` over the strictly earlier events of its key.
 
-    Both inputs have the columns ``keys``, ``time`` and ``row_id``; the last only has to tell rows
-    of one key and instant apart. A sum over no event is null, and a null time matches nothing.
+    Both inputs have the columns ``keys``, ``time`` and ``row_id``. Where the probes are the events
+    themselves, ``running_totals`` does the same with half the rows.
     """
     timeline = union_all(
-        [
-            probes.withColumn("_is_event", F.lit(False)),
-            events.where(F.col(time).isNotNull()).select(
-                *keys, time, row_id, *measures, F.lit(True).alias("_is_event")
-            ),
-        ]
+        [probes.withColumn("_is_probe", F.lit(True)), events.select(*keys, time, row_id, *measures)]
     )
-    # At one instant probes sort before events, so they don't see them.
-    totals = running_totals(timeline, keys, [time, "_is_event", row_id], measures)
-    return totals.where(~F.col("_is_event")).select(*probes.columns, *measures)
+    totals = running_totals(timeline, keys, time, row_id, measures)
+    return totals.where("_is_probe").select(*probes.columns, *measures)
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Replace each measure by its sum over the key's earlier rows; null if there are none.
+    """Replace each measure by its sum over the key's strictly earlier rows; null if there are none.
 
-    ``order`` must tell all rows of a key apart. A key with many rows is cut into slices of similar
-    size. A row's total is the running total within its slice plus the totals of the slices before
-    it, so where the cuts fall has no effect on the result.
+    ``time`` is a timestamp or an integer, and a null time matches nothing. ``row_id`` only has to
+    tell rows of one key and instant apart. ``rows`` is computed once.
+
+    A key with many rows is cut into slices of similar size. A row's total is the running total
+    within its slice plus the totals of the slices before it, so where the cuts fall has no effect
+    on the result.
     """
-    sliced = with_slices(rows, keys, order)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    timed = {name: F.when(F.col(time).isNotNull(), F.col(name)) for name in measures}
+    timeline = materialize(rows.withColumns({**timed, "_tick": _ticks(rows, time)}))
+    sliced = with_slices(timeline, keys, "_tick", row_id)
+    earlier_slices = _strictly_before("_slice", *keys)
     carried = (
         sliced.where("_is_cut")
         .groupBy(*keys, "_slice")
@@ -65,13 +63,10 @@ def running_totals(
         )
     )
     # Leading with a hash lets the sort decide most comparisons without looking at the keys.
-    own_slice = (
-        Window.partitionBy(F.xxhash64(*keys, "_slice"), *keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    piece = [*keys, "_slice", "_part"]
+    own_slice = _strictly_before("_tick", F.xxhash64(*piece), *piece)
     totals = {name: sum_of_present(F.col(name), F.col(f"_carried_{name}")) for name in measures}
-    # There are at most two carried rows per cut, and the cuts are bounded.
+    # There are at most three carried rows per cut, and the cuts are bounded.
     return (
         sliced.withColumns({name: F.sum(name).over(own_slice) for name in measures})
         .join(F.broadcast(carried), [*keys, "_slice"], "left")
@@ -80,32 +75,62 @@ def running_totals(
     )
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, the number of the key's cuts at or before the row, and ``_is_cut``."""
+def with_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
+    """Add ``_slice``, which rises with the time, ``_part`` and whether the key ``_is_cut``.
+
+    An instant at which a key is cut is a slice of its own. It has as many parts as cuts, so that
+    even a single instant is shared among tasks.
+    """
     slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     most_cuts = 2 * slices - 1
 
     # Rows become cuts by their hash, so a key gets cuts in proportion to its rows, however they
-    # bunch, and a task that is run again finds the same ones.
-    row_hash = F.xxhash64(*keys, *order)
-    slice_rows = rows.agg(F.ceil((F.count("*") + 1) / slices)).scalar()
+    # bunch, and a task that is run again finds the same ones. In a struct, null is a time too.
+    row_hash = F.xxhash64(*keys, time, row_id)
     cuts = (
-        rows.where(F.pmod(row_hash, slice_rows) == 0)
-        .select(*keys, *order)
-        .orderBy(row_hash, *keys, *order)
+        rows.where(F.pmod(row_hash, F.lit(rows.count() // slices + 1)) == 0)
+        .select(*keys, time, row_hash.alias("_hash"))
+        .orderBy("_hash", *keys, time)
         .limit(most_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(time))).alias("_cuts"))
     )
-    # A binary search in the key's cuts, in which each column is one step.
-    position, steps = f"struct({', '.join(order)})", most_cuts.bit_length()
-    search = [f"0 AS _passed{steps}"]
-    for step in reversed(range(steps)):
-        passed, further = f"_passed{step + 1}", f"_passed{step + 1} + {2**step}"
-        is_behind = f"get(_cuts, {further} - 1) <= {position}"
-        search.append(f"if({is_behind}, {further}, {passed}) AS _passed{step}")
-    return (
-        rows.join(F.broadcast(cuts), list(keys), "left")
-        .selectExpr("*", *search)
-        .selectExpr(*rows.columns, "_passed0 AS _slice", "_cuts IS NOT NULL AS _is_cut")
+    searched = rows.join(F.broadcast(materialize(cuts)), list(keys), "left").selectExpr(
+        "*",
+        *_count_cuts("_before", f"< struct({time})", most_cuts),
+        *_count_cuts("_through", f"<= struct({time})", most_cuts),
+    )
+    before, through = F.col("_before0"), F.col("_through0")
+    return searched.select(
+        *rows.columns,
+        (before + through).alias("_slice"),
+        F.pmod(F.hash(row_id), F.greatest(through - before, F.lit(1))).alias("_part"),
+        F.isnotnull("_cuts").alias("_is_cut"),
     )
+
+
+def _count_cuts(name: str, condition: str, most_cuts: int) -> list[str]:
+    """A binary search in the key's cuts. Each column is one step, and the last is ``<name>0``."""
+    steps = most_cuts.bit_length()
+    search = [f"0 AS {name}{steps}"]
+    for step in reversed(range(steps)):
+        passed, further = f"{name}{step + 1}", f"{name}{step + 1} + {2**step}"
+        holds = f"get(_cuts, {further} - 1) {condition}"
+        search.append(f"if({holds}, {further}, {passed}) AS {name}{step}")
+    return search
+
+
+def _ticks(rows: DataFrame, time: str) -> Column:
+    """The time as a whole number, which a window can step back from by exactly one."""
+    kind = rows.schema[time].dataType
+    if isinstance(kind, IntegralType):
+        return F.col(time).cast("long")
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(time)
+    # Unlike timestamp_diff, a subtraction doesn't pass through the session's time zone.
+    seconds = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def _strictly_before(order: str, *group: str | Column) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)

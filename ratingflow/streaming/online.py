@@ -42,7 +42,7 @@ class OnlineRatingFeatures(StreamJob):
     def store(self, batch: str, rows: DataFrame) -> None:
         measures = ["rating_count", "stars_sum"]
         arrivals = by_entity(rows, "rating_id", *moments_of(F.col("stars")))
-        in_batch = running_totals(arrivals, ENTITY_KEY, ["rating_id"], measures)
+        in_batch = running_totals(arrivals, ENTITY_KEY, "rating_id", "rating_id", measures)
         before_batch = self.totals.moments_for(rows).select(
             *ENTITY_KEY, *(F.col(name).alias(f"stored_{name}") for name in measures)
         )

@@ -19,8 +19,11 @@ from tests.support import assert_same_rows, load
 RATINGS = "user_id string, business_id string, stars double"
 
 
-@pytest.mark.parametrize("min_common, block_size", [(5, 128), (5, 6), (3, 1), (1, 6)])
-def test_similarity_is_exact_however_many_users_count_as_active(spark, min_common, block_size):
+@pytest.mark.parametrize(
+    "min_common, block_size, asked",
+    [(5, 128, []), (5, 6, []), (3, 1, []), (1, 6, []), (5, 6, ["b3", "b4", "b17"])],
+)
+def test_similarity_is_exact_however_many_users_are_active(spark, min_common, block_size, asked):
     rng = np.random.default_rng(4)
     shares = [1, 1, 0.9, 0.9, 0.7, 0.5, 0.5] + [0.15] * 60
     rows = [
@@ -36,9 +39,11 @@ def test_similarity_is_exact_however_many_users_count_as_active(spark, min_commo
         for (one, other), value in matrix.corr(min_periods=min_common).round(9).stack().items()
         if one != other and value > 0
     ]
-    found = positive_similarities(spark.createDataFrame(rows, RATINGS), min_common, block_size)
+    current = spark.createDataFrame(rows, RATINGS)
+    wanted = current.where(current.business_id.isin(asked)) if asked else None
+    found = positive_similarities(current, min_common, block_size, wanted)
     assert len(expected) > 200
-    assert_same_rows(found, expected)
+    assert_same_rows(found, [pair for pair in expected if not asked or pair[0] in asked])
 
 
 def test_factors_recover_tastes_that_offsets_cannot(spark):
@@ -56,7 +61,7 @@ def test_factors_recover_tastes_that_offsets_cannot(spark):
 
 
 def test_each_user_solves_their_penalized_least_squares_problem(spark, odd_tables):
-    settings = FactorSettings(rank=3, sweeps=1)
+    settings = FactorSettings(rank=3, max_sweeps=1)
     model = fit_factor_model(read_table(spark, odd_tables, "ratings"), settings)
     ratings = load(odd_tables, "ratings").merge(model.businesses.toPandas(), on="business_id")
     for user in model.users.collect():
@@ -69,13 +74,20 @@ def test_each_user_solves_their_penalized_least_squares_problem(spark, odd_table
         assert [user.u_offset, *user.u_factors] == pytest.approx(solution, abs=1e-9)
 
 
+def test_factorization_ends_by_its_tolerance_or_says_that_it_didnt(spark, odd_tables, caplog):
+    ratings = read_table(spark, odd_tables, "ratings")
+    for tolerance, warnings in ((1.0, 0), (1e-9, 1)):
+        fit_factor_model(ratings, FactorSettings(rank=2, max_sweeps=2, tolerance=tolerance))
+        assert caplog.text.count("still improving") == warnings
+
+
 def test_factor_features_carry_no_trace_of_the_own_label(spark):
     # With random stars, only a feature that saw the label can correlate with it.
     rng = np.random.default_rng(6)
     draws = zip(rng.integers(0, 800, 4_000), rng.integers(0, 400, 4_000), rng.integers(1, 6, 4_000))
     rows = [(key, f"u{u}", f"b{b}", float(stars)) for key, (u, b, stars) in enumerate(draws)]
     ratings = spark.createDataFrame(rows, f"rating_id bigint, {RATINGS}")
-    cross_fitted, in_sample = with_factor_features(ratings, ratings, FactorSettings(sweeps=1))
+    cross_fitted, in_sample = with_factor_features(ratings, ratings, FactorSettings(max_sweeps=1))
     assert abs(cross_fitted.dropna().corr("factor_score", "stars")) < 0.08
     assert in_sample.corr("factor_score", "stars") > 0.4
 

@@ -69,7 +69,7 @@ def test_the_top_of_a_group_is_taken_before_the_shuffle(skewed):
 @pytest.mark.parametrize("time", ["id", "0", "if(id < 59000, 5, id)", "cast(null as int)"])
 def test_slices_stay_small_however_rows_bunch_in_time(spark, skewed, time):
     timeline = skewed.select("key", F.expr(time).alias("time"), "id")
-    sizes = with_slices(timeline, ["key"], ["time", "id"]).groupBy("key", "_slice").count()
+    sizes = with_slices(timeline, ["key"], "time", "id").groupBy("key", "_slice", "_part").count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 16
 
 

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ratingflow.entities import BUSINESS
+from ratingflow.operators.history import prior_stats
 from ratingflow.plans import features, rating_statistics, serving_log
 from ratingflow.plans.inputs import load_training_rows
+from ratingflow.sources.tables import read_table
 from tests.support import executed_plan, session_settings
 
 JOBS = [
@@ -45,3 +49,13 @@ def test_filters_reach_the_scan(spark, small_tables):
     plan = executed_plan(serving_log.error_distribution(spark, small_tables))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(stars\)", plan)
     assert "ReadSchema: struct<tree_score:double,stars:double>" in plan
+
+
+def test_prior_statistics_read_and_sort_each_rating_once(spark, small_tables):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: reads.add(1) or key, "string").asNondeterministic()
+    ratings = read_table(spark, small_tables, "ratings")
+    stats = prior_stats(ratings.withColumn("business_id", counted("business_id")), BUSINESS)
+    plan = executed_plan(stats).partition("== Initial Plan ==")[0]
+    assert reads.value == ratings.count()
+    assert "Union" not in plan and plan.count("FileScan") <= 4
