@@ -5,11 +5,19 @@ Only names and short texts pass through here. Data is always read and written by
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -34,9 +42,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
-    def matches_anything(self) -> bool:
-        """Whether the path, read as a glob pattern, names at least one file or folder."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> list[str]:
+        """The full paths of all that the path, read as a glob pattern, names."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path) or ()]
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
@@ -54,12 +62,27 @@ class Location:
 
     def replace_file(self, target: Location) -> None:
         """Rename this file to ``target``, taking the place of an earlier file of that name."""
+        self._rename_file(target, "OVERWRITE")
+
+    def _rename_file(self, target: Location, mode: str) -> None:
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
+        options[0] = hadoop.Options.Rename.valueOf(mode)
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path, self._fs.makeQualified(target._path), options)
 
+    def create_text(self, text: str) -> None:
+        """Write a file that appears whole or not at all; ``FileExistsError`` if there is one."""
+        with closing(TemporaryFolder(self.parent, "_draft-")) as folder:
+            draft = folder / "text"
+            draft.write_text(text)
+            try:
+                draft._rename_file(self, "NONE")
+            except Py4JJavaError as error:
+                if self.exists():
+                    raise FileExistsError(f"{self} exists already") from error
+                raise
+
     def write_text(self, text: str) -> None:
         stream = self._fs.create(self._path, True)
         try:
@@ -88,4 +111,8 @@ class TemporaryFolder(Location):
 
     def close(self) -> None:
         self._fs.delete(self._path, True)
+        self.keep()
+
+    def keep(self) -> None:
+        """Let the folder outlast the application, unless it is closed before."""
         self._fs.cancelDeleteOnExit(self._path)

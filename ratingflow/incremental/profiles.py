@@ -14,6 +14,20 @@ from ratingflow.workspace import materialize
 STARTING_TABLE = "start"
 
 
+def requiring_id(parsed: DataFrame, key: str) -> DataFrame:
+    """Parsed profile lines, of which those without an id count as bad."""
+    no_id = F.when(F.col("record")[key].isNull(), "missing_id")
+    return parsed.withColumn("reason", F.coalesce("reason", no_id))
+
+
+def last_records(parsed: DataFrame, key: str) -> DataFrame:
+    """Each id, followed by the other fields of its last accepted line."""
+    records = accepted_records(parsed, "position")
+    fields = F.struct(*records.drop(key, "position").columns)
+    last = F.max_by(fields, "position").alias("last")
+    return records.groupBy(key).agg(last).select(key, "last.*")
+
+
 class BusinessProfiles:
     """One profile per business, with the deliveries that it was ``added_by`` and ``changed_by``."""
 
@@ -37,26 +51,16 @@ class BusinessProfiles:
         nulls, and leaves the others, such as the location. Bad lines and lines without an id go to
         the quarantine. No business is ever deleted.
         """
-        if self._table.has_batch(delivery):
-            return False
-        no_id = F.when(F.col("record.business_id").isNull(), "missing_id")
-        parsed = materialize(
-            BUSINESS_FEED.parse(lines).withColumn("reason", F.coalesce("reason", no_id))
-        )
-        self.quarantine.append(delivery, identified_bad_lines(parsed))
+        return self._table.apply(delivery, lambda: self._changes(delivery, lines))
 
-        records = accepted_records(parsed, "position")
-        delivered = [name for name in records.columns if name not in ("business_id", "position")]
-        changes = (
-            records.groupBy("business_id")
-            .agg(F.max_by(F.struct(*delivered), "position").alias("last"))
-            .select("business_id", "last.*")
-        )
-        untouched_fields = self._table.read(matching=changes).drop(*delivered)
-        merged = changes.join(untouched_fields, "business_id", "left").withColumns(
+    def _changes(self, delivery: str, lines: DataFrame) -> DataFrame:
+        parsed = materialize(requiring_id(BUSINESS_FEED.parse(lines), "business_id"))
+        self.quarantine.append(delivery, identified_bad_lines(parsed))
+        changes = last_records(parsed, "business_id")
+        untouched_fields = self._table.read(matching=changes).drop(*changes.columns[1:])
+        return changes.join(untouched_fields, "business_id", "left").withColumns(
             {"added_by": F.coalesce("added_by", F.lit(delivery)), "changed_by": F.lit(delivery)}
         )
-        return self._table.upsert(delivery, merged)
 
     def read(self) -> DataFrame:
         """The profiles, with their ``outcome`` so far: 'inserted', 'replaced' or 'kept'."""

@@ -53,11 +53,9 @@ class ProfileSources:
     checkins: DataFrame
 
 
-def business_feature_table(
-    businesses: DataFrame, photos: DataFrame, tips: DataFrame, checkins: DataFrame
-) -> DataFrame:
-    """The eight features of each business profile. Without activity, its totals are 0."""
-    profiles = businesses.select(
+def business_profile_features(businesses: DataFrame) -> DataFrame:
+    """The five features that a business's profile gives by itself."""
+    return businesses.select(
         "business_id",
         F.col("stars").alias("b_stars"),
         F.col("review_count").alias("b_review_count"),
@@ -65,20 +63,24 @@ def business_feature_table(
         profile.attribute_count(F.col("attributes")).alias("b_attribute_count"),
         profile.category_count(F.col("categories")).alias("b_category_count"),
     )
+
+
+def business_feature_table(
+    businesses: DataFrame, photos: DataFrame, tips: DataFrame, checkins: DataFrame
+) -> DataFrame:
+    """The eight features of each business profile. Without activity, its totals are 0."""
     renamed = {name: f"b_{name}" for name in ACTIVITY_COUNTS}
     totals = business_activity(photos, tips, checkins).withColumnsRenamed(renamed)
     return (
-        balanced_join(profiles, totals, "business_id")
+        balanced_join(business_profile_features(businesses), totals, "business_id")
         .fillna(0, list(renamed.values()))
         .select("business_id", *BUSINESS_FEATURES)
     )
 
 
-def user_feature_table(
-    users: DataFrame, tips: DataFrame, friend_placeholders: Sequence[str] = ()
-) -> DataFrame:
-    """The seven features of each user profile. Without tips, the tip count is 0."""
-    profiles = users.select(
+def user_profile_features(users: DataFrame, friend_placeholders: Sequence[str] = ()) -> DataFrame:
+    """The six features that a user's profile gives by itself."""
+    return users.select(
         "user_id",
         F.col("review_count").alias("u_review_count"),
         F.col("average_stars").alias("u_average_stars"),
@@ -87,6 +89,13 @@ def user_feature_table(
         profile.compliment_count(F.col("counters")).alias("u_compliment_count"),
         profile.friend_count(F.col("friends"), friend_placeholders).alias("u_friend_count"),
     )
+
+
+def user_feature_table(
+    users: DataFrame, tips: DataFrame, friend_placeholders: Sequence[str] = ()
+) -> DataFrame:
+    """The seven features of each user profile. Without tips, the tip count is 0."""
+    profiles = user_profile_features(users, friend_placeholders)
     totals = tips.groupBy("user_id").agg(F.count("*").alias("u_tip_count"))
     return balanced_join(profiles, totals, "user_id").fillna(0, ["u_tip_count"])
 

@@ -1,55 +1,75 @@
 """Jobs that keep stored tables current by merging batches into them.
 
-A delivery is known by the path of its ``folder``. Run a job on another folder with the same
-``output`` to merge a further delivery. Run it again with the same arguments to resume it after a
-stop: what was applied before is skipped.
+A delivery is known by its content. Run a job on another folder with the same ``output`` to merge a
+further delivery. Run it again to resume it after a stop: what was applied before is skipped, with a
+warning. Logs add up, so new content in a folder that was merged before is refused unless it is
+given a ``delivery`` name of its own.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.entities import ENTITY_KEY, by_entity
-from ratingflow.filesystem import Location
+from ratingflow.entities import ENTITY_KEY, ROW_KEY, by_entity
 from ratingflow.functions.profile import attribute_count
+from ratingflow.incremental.deliveries import delivery_name, fingerprint, register_delivery
 from ratingflow.incremental.dictionaries import IdDictionaries
+from ratingflow.incremental.feature_tables import FeatureTables
 from ratingflow.incremental.profiles import BusinessProfiles
 from ratingflow.incremental.totals import ActivityTotals, RatingTotals
 from ratingflow.operators.batching import hash_batches, range_batches
+from ratingflow.operators.features import FEATURES
 from ratingflow.sources.archive import archived_lines
-from ratingflow.sources.feeds import BUSINESS_FEED
+from ratingflow.sources.feeds import BUSINESS_FEED, PROFILE_FEEDS
 from ratingflow.sources.tables import read_profile_sources, read_table
 from ratingflow.workspace import scratch_path
 
 BATCHES = 3
 
+log = logging.getLogger(__name__)
+
 
 def merge_activity_totals(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Build the stored photo, tip and check-in totals of each business, one batch at a time."""
     logs = read_profile_sources(spark, folder)
-    totals = ActivityTotals(spark, output or scratch_path(spark, "activity"))
-    for number in range(batches):
+    output = output or scratch_path(spark, "activity")
+    totals = ActivityTotals(spark, output)
+    tables = [logs.photos.drop("caption"), logs.tips.drop("tip_text"), logs.checkins]
+    cut = register_delivery(output, delivery_name(spark, folder, delivery), tables, batches)
+    for number in range(cut.batches):
         totals.merge(
-            f"{Location(spark, folder)} part {number}",
-            logs.photos.where(hash_batches(["photo_id"], batches) == number),
-            logs.tips.where(hash_batches(["user_id", "tipped_at"], batches) == number),
-            logs.checkins.where(hash_batches([F.map_entries("time_slots")], batches) == number),
+            cut.batch_name(number),
+            logs.photos.where(hash_batches(["photo_id"], cut.batches) == number),
+            logs.tips.where(hash_batches(["user_id", "tipped_at"], cut.batches) == number),
+            logs.checkins.where(hash_batches([F.map_entries("time_slots")], cut.batches) == number),
         )
     return totals.read()
 
 
 def merge_rating_stats(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Build the stored rating statistics of each user and business, one batch at a time."""
     ratings = read_table(spark, folder, "ratings")
-    totals = RatingTotals(spark, output or scratch_path(spark, "statistics"))
-    batch = range_batches(ratings, "rating_id", batches)
-    for number in range(batches):
-        totals.merge(f"{Location(spark, folder)} part {number}", ratings.where(batch == number))
+    output = output or scratch_path(spark, "statistics")
+    totals = RatingTotals(spark, output)
+    cut = register_delivery(output, delivery_name(spark, folder, delivery), [ratings], batches)
+    batch = range_batches(ratings, "rating_id", cut.batches)
+    for number in range(cut.batches):
+        totals.merge(cut.batch_name(number), ratings.where(batch == number))
     return totals.read()
 
 
@@ -74,12 +94,17 @@ def extend_id_dictionaries(
 
 
 def upsert_business_profiles(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, delivery: str = ""
 ) -> DataFrame:
-    """Merge the archived delivery of business profiles into the stored ones; return them all."""
+    """Merge the archived delivery of business profiles into the stored ones; return them all.
+
+    To go back to content that was applied earlier, give it a new ``delivery`` name.
+    """
     profiles = BusinessProfiles(spark, output or scratch_path(spark, "businesses"))
     profiles.start(read_table(spark, folder, "businesses"))
-    profiles.merge(str(Location(spark, folder)), archived_lines(spark, folder, BUSINESS_FEED))
+    lines = archived_lines(spark, folder, BUSINESS_FEED)
+    if not profiles.merge(delivery + fingerprint([lines]), lines):
+        log.warning("the profiles in %s were applied before and are skipped", folder)
     return profiles.read().select(
         "business_id",
         "stars",
@@ -89,3 +114,20 @@ def upsert_business_profiles(
         attribute_count(F.col("attributes")).alias("attribute_count"),
         "outcome",
     )
+
+
+def refresh_feature_tables(
+    spark: SparkSession, folder: str, output: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Update the stored features of all ratings and pairs with the archived profiles and logs.
+
+    ``is_changed`` marks the rows in which a feature no longer has its starting value.
+    """
+    output = output or scratch_path(spark, "features")
+    tables = FeatureTables(spark, output)
+    ratings, pairs = (read_table(spark, folder, name) for name in ("ratings", "score_pairs"))
+    tables.start(read_profile_sources(spark, folder), ratings, pairs)
+    lines = {feed: archived_lines(spark, folder, feed) for feed in PROFILE_FEEDS}
+    name = delivery_name(spark, folder, delivery)
+    tables.merge(register_delivery(output, name, list(lines.values()), 1).fingerprint, lines)
+    return tables.read().select(*ROW_KEY, *FEATURES, "is_changed")

@@ -1,5 +1,9 @@
 """Backfills of the streaming jobs: each replays a whole table as a stream of several batches.
 
+All that a backfill stores lies below ``output``. Run it again to resume it after a stop, or on
+another folder to stream a further delivery. New content in a folder that was streamed before is
+refused unless it is given a ``delivery`` name of its own.
+
 For live data, create the job class on a lasting path and ``start`` it on any streaming DataFrame.
 """
 
@@ -7,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingflow.models.settings import QUICK, BoostingSettings
+from ratingflow.incremental.deliveries import delivery_name, register_delivery
+from ratingflow.models.boosted_trees import RatingModel
+from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators.batching import range_batches
+from ratingflow.operators.features import FeatureStore
 from ratingflow.plans.inputs import load_feature_store, load_pairs
 from ratingflow.plans.tree_models import train_and_save
 from ratingflow.sources.archive import archived_lines, with_archived_names
 from ratingflow.sources.feeds import TRAIN_FEED
+from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.tables import read_table
 from ratingflow.streaming import aggregates, online
 from ratingflow.streaming.job import StreamJob
@@ -23,68 +31,124 @@ from ratingflow.workspace import scratch_path
 BATCHES = 3
 
 
-def _replay(job: StreamJob, rows: DataFrame, order: str, batches: int) -> DataFrame:
-    return replay_table(job, rows, range_batches(rows, order, batches))
+def _replay(job: StreamJob, rows: DataFrame, order: str, batches: int, name: str) -> DataFrame:
+    cut = register_delivery(job.path, name, [rows], batches)
+    return replay_table(job, rows, range_batches(rows, order, cut.batches), cut.fingerprint)
 
 
-def _replay_ratings(
-    job_class: type[StreamJob], spark: SparkSession, tables: str, batches: int
+def stream_user_rating_stats(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
-    job = job_class(spark, scratch_path(spark, "stream"))
-    return _replay(job, read_table(spark, tables, "ratings"), "rating_id", batches)
-
-
-def stream_user_rating_stats(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Keep each user's lifetime count, mean and deviation current as ratings arrive."""
-    return _replay_ratings(aggregates.UserRatingStats, spark, folder, batches)
+    job = aggregates.UserRatingStats(spark, output or scratch_path(spark, "stream"))
+    ratings = read_table(spark, folder, "ratings")
+    return _replay(job, ratings, "rating_id", batches, delivery_name(spark, folder, delivery))
 
 
 def stream_business_rating_stats(
-    spark: SparkSession, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Keep each business's lifetime statistics, with median and mode, current as ratings arrive."""
-    return _replay_ratings(aggregates.BusinessRatingStats, spark, folder, batches)
+    job = aggregates.BusinessRatingStats(spark, output or scratch_path(spark, "stream"))
+    ratings = read_table(spark, folder, "ratings")
+    return _replay(job, ratings, "rating_id", batches, delivery_name(spark, folder, delivery))
 
 
 def stream_online_rating_features(
-    spark: SparkSession, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Emit each arriving rating with what was known about its user and business just before."""
-    return _replay_ratings(online.OnlineRatingFeatures, spark, folder, batches)
+    job = online.OnlineRatingFeatures(spark, output or scratch_path(spark, "stream"))
+    ratings = read_table(spark, folder, "ratings")
+    return _replay(job, ratings, "rating_id", batches, delivery_name(spark, folder, delivery))
 
 
-def online_model_updates(spark: SparkSession, folder: str, batches: int = 5) -> DataFrame:
+def online_model_updates(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = 5,
+    delivery: str | None = None,
+) -> DataFrame:
     """Score each arriving batch of ratings with a personalized model, then learn from it."""
-    return _replay_ratings(online.OnlineLearning, spark, folder, batches)
+    job = online.OnlineLearning(spark, output or scratch_path(spark, "stream"))
+    ratings = read_table(spark, folder, "ratings")
+    return _replay(job, ratings, "rating_id", batches, delivery_name(spark, folder, delivery))
 
 
-def stream_tip_counts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+def stream_tip_counts(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
+) -> DataFrame:
     """Keep the tip and like counts of users and businesses current as tips arrive."""
-    job = aggregates.TipCounts(spark, scratch_path(spark, "stream"))
-    return _replay(job, read_table(spark, folder, "tips").drop("tip_text"), "tipped_at", batches)
+    job = aggregates.TipCounts(spark, output or scratch_path(spark, "stream"))
+    tips = read_table(spark, folder, "tips").drop("tip_text")
+    return _replay(job, tips, "tipped_at", batches, delivery_name(spark, folder, delivery))
 
 
-def stream_daily_error(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+def stream_daily_error(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
+) -> DataFrame:
     """Keep each model version's daily RMSE and error buckets current as the serving log arrives."""
-    job = aggregates.DailyError(spark, scratch_path(spark, "stream"))
-    return _replay(job, read_table(spark, folder, "served_scores"), "request_id", batches)
+    job = aggregates.DailyError(spark, output or scratch_path(spark, "stream"))
+    served = read_table(spark, folder, "served_scores")
+    return _replay(job, served, "request_id", batches, delivery_name(spark, folder, delivery))
 
 
 def stream_pair_scoring(
-    spark: SparkSession, folder: str, settings: BoostingSettings = QUICK, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
+    settings: BoostingSettings = TUNED,
 ) -> DataFrame:
-    """Train and save the rating model, then score pairs with it as they arrive."""
-    store = load_feature_store(spark, folder).materialized()
-    model_path = scratch_path(spark, "model")
-    train_and_save(spark, store.attach(read_table(spark, folder, "ratings")), model_path, settings)
-    job = online.PairScoring(spark, scratch_path(spark, "stream"), model_path, store)
-    return _replay(job, load_pairs(spark, folder), "pair_id", batches)
+    """Score pairs as they arrive, with the model and the profile features saved below ``output``.
+
+    The first run stores the features and trains the model; later runs load both.
+    """
+    output = output or scratch_path(spark, "stream")
+    model_path, tables = f"{output}/model", (f"{output}/businesses", f"{output}/users")
+    if RatingModel.is_saved(spark, model_path):
+        store = FeatureStore(*map(spark.read.parquet, tables))
+    else:
+        built = load_feature_store(spark, folder)
+        store = FeatureStore(*map(replace_table, (built.businesses, built.users), tables))
+        training = store.attach(read_table(spark, folder, "ratings"))
+        train_and_save(spark, training, model_path, settings)
+    job = online.PairScoring(spark, output, model_path, store)
+    pairs = load_pairs(spark, folder)
+    return _replay(job, pairs, "pair_id", batches, delivery_name(spark, folder, delivery))
 
 
 def stream_ingest_rating_files(
-    spark: SparkSession, folder: str, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Load rating files as they land, each exactly once; report on every file."""
     lines = archived_lines(spark, folder, TRAIN_FEED)
-    job = RatingFileIngest(spark, scratch_path(spark, "stream"))
-    return with_archived_names(replay_files(job, lines, batches), lines)
+    job = RatingFileIngest(spark, output or scratch_path(spark, "stream"))
+    cut = register_delivery(job.path, delivery_name(spark, folder, delivery), [lines], batches)
+    return with_archived_names(replay_files(job, lines, cut.batches, cut.fingerprint), lines)

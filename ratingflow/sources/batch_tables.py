@@ -1,35 +1,41 @@
 """Parquet tables that take named batches exactly once.
 
-Each batch is written to a new folder and counts only once a marker file names it::
+Each batch is written to a new folder and counts only once the marker of its version names it::
 
     <path>/data/version=3/attempt=<random>/part-*.parquet
-    <path>/commits/0000000003-<random>-<hash of the batch's name>
+    <path>/commits/0000000003    the version, the attempt and a hash of the batch's name
+    <path>/batches/<hash>        the version at which that batch was last tried
+    <path>/latest                a recent number of versions
 
-A run that stops before the marker leaves the table as it was, and a batch that already has a marker
-is ignored. Nothing is ever changed or removed, so readers are never disturbed. A table has one
-writer at a time.
+The last two are only hints, which are checked against the markers; they make the cost of a batch
+independent of the table's age. A run that stops before the marker leaves the table as it was, and a
+batch that has a marker is ignored. Of two writers that try the same version, the second fails.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import Location, TemporaryFolder
+from ratingflow.operators.joins import balanced_join
 
 # Every so many versions a keyed table is written out in full, which bounds what a reader merges.
 # This is part of the stored layout: tables written with one value cannot be read with another.
 SNAPSHOT_INTERVAL = 16
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table while a batch was being applied."""
+
+
 class _Commit(NamedTuple):
-    version: int
+    version: str
     attempt: str
     batch_hash: str
 
@@ -46,33 +52,61 @@ class _BatchTable:
         self.columns = StructType.fromDDL(schema).names
 
     def has_batch(self, batch: str) -> bool:
-        return _hash(batch) in {commit.batch_hash for commit in self._commits()}
+        version = self._hint(f"batches/{_hash(batch)}")
+        return self._marker(version).exists() and self._commit(version).batch_hash == _hash(batch)
 
     def batch_count(self) -> int:
-        return len(self._commits())
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-") for name in Location(self.spark, f"{self.path}/commits").names())
-        return [_Commit(int(version), *rest) for version, *rest in markers]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/version={commit.version}/attempt={commit.attempt}"
-
-    def _write(self, batch: str, rows: DataFrame) -> None:
-        commit = _Commit(self.batch_count(), uuid.uuid4().hex, _hash(batch))
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(self._folder(commit))
-        marker = f"{commit.version:010d}-{commit.attempt}-{commit.batch_hash}"
-        Location(self.spark, f"{self.path}/commits/{marker}").write_text(batch)
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of these commits, each with its ``version``."""
+        count = self._hint("latest")
+        while self._marker(count).exists():
+            count += 1
+        return count
+
+    def _file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _hint(self, name: str) -> int:
+        file = self._file(name)
+        return int(file.read_text() or 0) if file.exists() else 0
+
+    def _marker(self, version: int) -> Location:
+        return self._file(f"commits/{version:010d}")
+
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(*self._marker(version).read_text().split(","))
+
+    def _write(self, batch: str, rows: DataFrame, version: int) -> TemporaryFolder:
+        folder = TemporaryFolder(self._file(f"data/version={version}"), "attempt=")
+        rows.to(StructType.fromDDL(self._schema)).write.mode("append").parquet(str(folder))
+        folder.keep()
+        commit = _Commit(str(version), str(folder).rpartition("=")[2], _hash(batch))
+        try:
+            if self._marker(version).exists():
+                raise FileExistsError
+            self._file(f"batches/{commit.batch_hash}").write_text(commit.version)
+            self._marker(version).create_text(",".join(commit))
+        except FileExistsError:
+            folder.close()
+            raise ConcurrentWriteError(f"{self.path} already has a version {version}") from None
+        self._file("latest").write_text(str(version + 1))
+        return folder
+
+    def _read(self, versions: range) -> DataFrame:
+        """The rows of these versions, each with its ``version``."""
         schema = f"{self._schema}, version bigint"
-        if not commits:
+        if not versions:
             # The limit shows the planner that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(f"{schema}, attempt string")
-        reader = reader.option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, commits)).drop("attempt")
+        data = f"{self.path}/data"
+        reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", data)
+        if len(versions) <= SNAPSHOT_INTERVAL:
+            commits = map(self._commit, versions)
+            folders = (f"{data}/version={one.version}/attempt={one.attempt}" for one in commits)
+            return reader.parquet(*folders).drop("attempt")
+        # Tasks read the markers of a long history.
+        markers = self.spark.read.schema("version bigint, attempt string, batch_hash string")
+        markers = markers.csv(f"{self.path}/commits")
+        markers = markers.where(F.col("version").between(versions[0], versions[-1]))
+        return balanced_join(reader.parquet(data), markers, "attempt", "semi").drop("attempt")
 
 
 class AppendTable(_BatchTable):
@@ -80,41 +114,55 @@ class AppendTable(_BatchTable):
 
     def append(self, batch: str, rows: DataFrame) -> bool:
         """Add the rows of a batch. Returns false, and does nothing, if it was applied before."""
+        version = self.batch_count()
         if self.has_batch(batch):
             return False
-        self._write(batch, rows)
+        self._write(batch, rows, version)
         return True
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later batches don't change the returned DataFrame."""
-        return self._read(self._commits()).drop("version")
+        return self._read(range(self.batch_count())).drop("version")
 
 
 class KeyedTable(_BatchTable):
-    """A table with one row per key. A batch writes only the rows that it changes."""
+    """A table with one row per key. A batch writes only the rows that it changes.
+
+    A version is superseded once two later snapshots exist; the interval between them is the time
+    that readers have to finish. A writer removes the superseded versions that it wrote itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._written: dict[int, TemporaryFolder] = {}
 
     def upsert(self, batch: str, changed: DataFrame) -> bool:
         """Insert or replace rows, one per key. Returns false if the batch was applied before."""
+        return self.apply(batch, lambda: changed)
+
+    def accumulate(self, batch: str, rows: DataFrame, aggregates: Sequence[Column]) -> bool:
+        """Fold a batch's rows, any number per key, into the stored rows of the same keys."""
+
+        def totals() -> DataFrame:
+            return rows.unionByName(self.read(matching=rows)).groupBy(*self.key).agg(*aggregates)
+
+        return self.apply(batch, totals)
+
+    def apply(self, batch: str, changes: Callable[[], DataFrame]) -> bool:
+        """Upsert rows that are derived from the table; fails if another writer gets in between."""
+        version = self.batch_count()
         if self.has_batch(batch):
             return False
-        version = self.batch_count()
+        changed = changes()
         if version and version % SNAPSHOT_INTERVAL == 0:
             newest = changed.select(*self.columns, F.lit(version).alias("version"))
             changed = self._newest_per_key(newest.unionByName(self._live_rows()))
-        self._write(batch, changed)
+        self._written[version] = self._write(batch, changed, version)
+        for old in [old for old in self._written if old < _oldest_in_use(version + 1)]:
+            self._written.pop(old).close()
         return True
 
-    def accumulate(self, batch: str, rows: DataFrame, aggregates: Sequence[Column]) -> bool:
-        """Fold a batch's rows, any number per key, into the stored rows of the same keys."""
-        if self.has_batch(batch):
-            return False
-        combined = rows.unionByName(self.read(matching=rows))
-        return self.upsert(batch, combined.groupBy(*self.key).agg(*aggregates))
-
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stand now, or only those whose key occurs in ``matching``."""
         rows = self._live_rows()
@@ -122,12 +170,23 @@ class KeyedTable(_BatchTable):
             rows = rows.join(matching.select(*self.key).distinct(), self.key, "left_semi")
         return self._newest_per_key(rows)
 
+    def superseded_versions(self) -> range:
+        """The versions whose folders below ``data`` may be expired, whoever wrote them."""
+        return range(_oldest_in_use(self.batch_count()))
+
     def _live_rows(self) -> DataFrame:
-        commits = self._commits()
-        last_snapshot = max(len(commits) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        return self._read(commits[last_snapshot:])
+        count = self.batch_count()
+        return self._read(range(_last_snapshot(count), count))
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self.columns if name not in self.key)
         newest = (F.max_by(name, "version").alias(name) for name in values)
         return rows.groupBy(*self.key).agg(*newest).select(*self.columns)
+
+
+def _last_snapshot(version_count: int) -> int:
+    return max(version_count - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+
+
+def _oldest_in_use(version_count: int) -> int:
+    return _last_snapshot(version_count) - SNAPSHOT_INTERVAL

@@ -1,16 +1,14 @@
 """Lifetime aggregates of streams, each mirrored in a stored table.
 
 There is no watermark: a row counts however late it comes, and no key expires. The state per key is
-a handful of numbers, and each batch writes only the keys that it changed. With many keys, set
-``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+a handful of numbers, and each batch writes only the keys that it changed. A session from
+``build_session`` keeps that state in RocksDB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,19 +130,5 @@ class DailyError(StoredAggregate):
             stars,
         )
         errors = [rmse(score, stars).alias("rmse"), *bucket_counts(score, stars)]
-        counted = _first_copies(requests, "request_id")
+        counted = requests.dropDuplicates(["request_id"])
         return counted.groupBy(*self.key).agg(F.count("*").alias("n"), *errors)
-
-
-def _first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key over the stream's whole life.
-
-    On a stream, Spark sends every copy of a key to one task. Each task therefore first drops the
-    copies that it sees itself, so that a request which was logged without end does no harm.
-    """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk[key], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

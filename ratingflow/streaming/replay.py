@@ -1,52 +1,77 @@
 """Backfills: passing stored history through a streaming job, batch by batch.
 
-The batches are written once, in parallel, and then moved into a landing folder one at a time. The
-job resumes from its checkpoint for each of them, just as it does when it is run on a schedule.
+A delivery's batches are written once, in parallel, below the job's path, and then moved into its
+landing folder one at a time. The job resumes from its checkpoint for each of them, just as it does
+when it is run on a schedule. Replaying a delivery again lands only the batches that are left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import Location, TemporaryFolder
 from ratingflow.operators.batching import range_batches
 from ratingflow.operators.joins import balanced_join
 from ratingflow.sources.archive import restore_files
 from ratingflow.sources.lines import stream_lines
 from ratingflow.streaming.job import StreamJob
-from ratingflow.workspace import materialize, scratch_path
+from ratingflow.workspace import materialize
 
 _BATCH = "batch"
 
 
-def replay_table(job: StreamJob, rows: DataFrame, batch: Column) -> DataFrame:
+def replay_table(
+    job: StreamJob, rows: DataFrame, batch: Column, delivery: str = "history"
+) -> DataFrame:
     """Stream all ``rows`` through ``job`` in the order of ``batch``; return the job's result."""
-    staging, landing = _folders(job)
-    rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(str(staging))
+    writer = rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH)
+    staging = _staged(job, delivery, writer.parquet)
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return _deliver(job, reader.parquet(str(landing)), staging, landing)
+    return _deliver(job, reader.parquet, staging, delivery)
 
 
-def replay_files(job: StreamJob, lines: DataFrame, batches: int) -> DataFrame:
+def replay_files(
+    job: StreamJob, lines: DataFrame, batches: int, delivery: str = "history"
+) -> DataFrame:
     """Restore archived files and let them land whole, oldest first; return the job's result."""
-    staging, landing = _folders(job)
-    files = materialize(lines.groupBy("file_name").agg(F.min("position").alias("start")))
-    schedule = files.select("file_name", range_batches(files, "start", batches).alias(_BATCH))
-    restore_files(balanced_join(lines, schedule, "file_name"), str(staging), [_BATCH])
-    return _deliver(job, stream_lines(job.spark, str(landing)), staging, landing)
 
+    def restore(path: str) -> None:
+        files = materialize(lines.groupBy("file_name").agg(F.min("position").alias("start")))
+        schedule = files.select("file_name", range_batches(files, "start", batches).alias(_BATCH))
+        restore_files(balanced_join(lines, schedule, "file_name"), path, [_BATCH])
+
+    staging = _staged(job, delivery, restore)
+    return _deliver(job, lambda landing: stream_lines(job.spark, landing), staging, delivery)
 
-def _folders(job: StreamJob) -> tuple[Location, Location]:
-    root = Location(job.spark, scratch_path(job.spark, "replay"))
-    (root / "landing").make_folder()
-    return root / "staging", root / "landing"
 
+def _staged(job: StreamJob, delivery: str, write: Callable[[str], None]) -> Location:
+    """The folder of the batches that haven't landed. It counts once a record names it."""
+    staging = Location(job.spark, f"{job.path}/staging")
+    record = staging / delivery
+    if not record.exists():
+        folder = TemporaryFolder(staging, "batches-")
+        write(f"{folder}/rows")
+        folder.keep()
+        record.create_text(str(folder).rpartition("/")[2])
+    return staging / record.read_text() / "rows"
 
-def _deliver(job: StreamJob, stream: DataFrame, staging: Location, landing: Location) -> DataFrame:
+
+def _deliver(
+    job: StreamJob, open_stream: Callable[[str], DataFrame], staging: Location, delivery: str
+) -> DataFrame:
+    landing = Location(job.spark, f"{job.path}/landing")
+    is_resumed = landing.exists()
+    landing.make_folder()
+    stream = open_stream(str(landing))
+    if is_resumed:
+        # A batch may have landed just before a stop; it must not run together with the next.
+        job.start(stream).awaitTermination()
     prefix = f"{_BATCH}="
     numbers = [name.removeprefix(prefix) for name in staging.names() if name.startswith(prefix)]
     for number in sorted(numbers, key=int):
-        (staging / f"{prefix}{number}").move_to(landing / f"delivery-{number}")
+        (staging / f"{prefix}{number}").move_to(landing / f"{delivery}-{number}")
         job.start(stream).awaitTermination()
     return job.read()

@@ -4,8 +4,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ratingflow.filesystem import Location
 from ratingflow.operators.batching import range_batches
-from ratingflow.sources.batch_tables import SNAPSHOT_INTERVAL, AppendTable, KeyedTable
+from ratingflow.sources import batch_tables
+from ratingflow.sources.batch_tables import (
+    SNAPSHOT_INTERVAL,
+    AppendTable,
+    ConcurrentWriteError,
+    KeyedTable,
+)
 from tests.support import assert_same_rows
 
 SCHEMA = "id bigint, n bigint"
@@ -46,6 +53,59 @@ def test_a_snapshot_keeps_every_key_and_retires_the_versions_before_it(spark, tm
     assert versions == {f"version={SNAPSHOT_INTERVAL}", f"version={SNAPSHOT_INTERVAL + 1}"}
 
 
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 2)
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]).upsert("earlier run", ones(spark, 0, 1))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    for number in range(1, 5):
+        table.upsert(str(number), ones(spark, number, number + 1))
+    stored = {path.parent.name for path in tmp_path.glob("data/*/attempt=*")}
+    assert stored == {f"version={number}" for number in (0, 2, 3, 4)}
+    assert table.superseded_versions() == range(2) and table.read().count() == 5
+
+
+def test_a_long_history_is_not_listed_and_hides_failed_attempts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.delattr(Location, "names")
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for number in range(3):
+        table.append(str(number), ones(spark, number, number + 1))
+    ones(spark, 7, 8).write.parquet(f"{tmp_path}/data/version=1/attempt=failed")
+    assert_same_rows(table.read(), [(0, 1), (1, 1), (2, 1)])
+
+
+def test_checking_a_batch_touches_as_many_files_after_10_000_commits(spark, tmp_path, monkeypatch):
+    touched, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda file: touched.append(file) or exists(file))
+    (tmp_path / "commits").mkdir()
+
+    def cost(commits):
+        for version in range(commits):
+            (tmp_path / f"commits/{version:010d}").write_text(f"{version},attempt,batch")
+        (tmp_path / "latest").write_text(str(commits - 1))
+        touched.clear()
+        table = AppendTable(spark, str(tmp_path), SCHEMA)
+        assert table.batch_count() == commits and not table.has_batch("new")
+        return len(touched)
+
+    assert cost(10) == cost(10_000)
+
+
+def test_the_second_of_two_writers_fails(spark, tmp_path):
+    one, other = (KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]) for _ in range(2))
+
+    def overtaken():
+        other.upsert("quick", ones(spark, 0, 1))
+        return ones(spark, 5, 6)
+
+    with pytest.raises(ConcurrentWriteError):
+        one.apply("slow", overtaken)
+    assert not one.has_batch("slow")
+    assert_same_rows(one.read(), [(0, 1)])
+    with pytest.raises(FileExistsError):
+        Location(spark, f"{tmp_path}/commits/0000000000").create_text("late")
+
+
 def test_range_batches_are_even_and_dont_depend_on_partitioning(spark):
     def batches(partitions):
         rows = spark.range(50_000, numPartitions=partitions).selectExpr("id * id - 1000000 AS key")

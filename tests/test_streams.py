@@ -76,10 +76,12 @@ def test_the_online_model_learns(spark, sample_tables):
 
 
 def test_the_online_model_scores_a_batch_before_it_sees_its_stars(spark, odd_tables, tmp_path):
-    scored = streams.online_model_updates(spark, odd_tables, 3).orderBy("rating_id").toPandas()
+    scored = streams.online_model_updates(spark, odd_tables, batches=3)
+    scored = scored.orderBy("rating_id").toPandas()
     second = set(scored.rating_id[scored.batch_no == 1])
     ratings = [(*r[:3], 5.0 if r[0] in second else r[3], r[4]) for r in odd_rows()["ratings"]]
-    changed = streams.online_model_updates(spark, write_tables(tmp_path, ratings=ratings), 3)
+    relabelled = write_tables(tmp_path, ratings=ratings)
+    changed = streams.online_model_updates(spark, relabelled, batches=3)
     predictions = changed.orderBy("rating_id").toPandas().prediction
     is_same = np.isclose(scored.prediction, predictions, equal_nan=True)
     assert (is_same == (scored.batch_no < 2)).all()
