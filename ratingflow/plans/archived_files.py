@@ -11,12 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions import profile
-from ratingflow.models.settings import QUICK, BoostingSettings
+from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators.joins import union_all
 from ratingflow.plans import raw_files
 from ratingflow.sources import feeds
-from ratingflow.sources.archive import archived_lines, restore_data_folder
-from ratingflow.sources.ingest import check_lines, feed_paths, ingest_feeds
+from ratingflow.sources.archive import (
+    archived_lines,
+    restore_data_folder,
+    restored_path,
+    with_archived_names,
+)
+from ratingflow.sources.audit import audit_files
+from ratingflow.sources.feed_files import feed_paths
+from ratingflow.sources.ingest import check_lines, ingest_feeds
 from ratingflow.sources.predictions_csv import read_predictions
 from ratingflow.workspace import scratch_path
 
@@ -92,6 +99,14 @@ def validate_input_files(
     return report.bad_lines.drop("line_text")
 
 
+def audit_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each file's repeated profiles, ids without a profile and pairs that are trained on."""
+    data_folder = restore_data_folder(spark, folder)
+    named = {feed: [restored_path(data_folder, feed)] for feed in feeds.ALL_FEEDS}
+    lines = union_all([archived_lines(spark, folder, feed) for feed in feeds.ALL_FEEDS])
+    return with_archived_names(audit_files(spark, named), lines)
+
+
 def feature_tables_from_files(
     spark: SparkSession, folder: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -106,7 +121,7 @@ def predict_ratings_from_files(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = TUNED,
     strict: bool = False,
 ) -> DataFrame:
     """Run the whole job, from raw files to a CSV of predictions; return what was written."""
@@ -119,7 +134,7 @@ def validate_model_from_files(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = TUNED,
     strict: bool = False,
 ) -> DataFrame:
     """Run the whole job on labelled pairs, and report its RMSE and the spread of its errors."""

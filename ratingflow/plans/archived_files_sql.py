@@ -10,8 +10,8 @@ SELECT feed, line_id, file_name, is_header, fields[1] AS user_id, fields[2] AS b
             WHEN len(fields) < if(feed = 'train', 3, 2) THEN 'too_few_fields'
             WHEN feed = 'train' AND stars IS NULL THEN 'bad_label' END AS reason
 FROM (SELECT *, string_split(line_text, ',') AS fields,
-             line_text = first(line_text) OVER (PARTITION BY feed, file_name ORDER BY line_id)
-                 AS is_header
+             ltrim(line_text, chr(65279)) = first(ltrim(line_text, chr(65279)))
+                 OVER (PARTITION BY feed, file_name ORDER BY line_id) AS is_header
       FROM csv_lines WHERE feed IN ('train', 'pairs'))
 """
 
@@ -68,8 +68,8 @@ SELECT line_id, doc ->> 'business_id' AS business_id, (doc ->> 'stars')::DOUBLE
 FROM ({_ACCEPTED_JSON}) WHERE feed = 'business'
 """
 
-_USER_RECORDS = f"""
-SELECT doc ->> 'user_id' AS user_id, (doc ->> 'review_count')::BIGINT AS review_count,
+USER_RECORDS = f"""
+SELECT line_id, doc ->> 'user_id' AS user_id, (doc ->> 'review_count')::BIGINT AS review_count,
        (doc ->> 'average_stars')::DOUBLE AS average_stars, (doc ->> 'fans')::BIGINT AS fans,
        (doc ->> 'useful')::BIGINT AS useful, (doc ->> 'funny')::BIGINT AS funny,
        (doc ->> 'cool')::BIGINT AS cool, doc ->> 'friends' AS friends,
@@ -78,7 +78,7 @@ SELECT doc ->> 'user_id' AS user_id, (doc ->> 'review_count')::BIGINT AS review_
 FROM ({_ACCEPTED_JSON}) WHERE feed = 'user'
 """
 
-_LOG_RECORDS = f"""
+LOG_RECORDS = f"""
 SELECT feed, doc ->> 'business_id' AS business_id,
        CASE WHEN feed = 'tip' THEN doc ->> 'user_id' END AS user_id,
        CASE WHEN feed = 'checkin' THEN (doc -> 'time')::MAP(VARCHAR, BIGINT) END AS time_slots
@@ -91,16 +91,16 @@ FROM ({BUSINESS_RECORDS})
 """
 
 INGESTED_USERS = f"""
-SELECT * EXCLUDE (counters),
+SELECT * EXCLUDE (line_id, counters),
        coalesce(list_sum(map_values(counters)), 0)::BIGINT AS compliment_count
-FROM ({_USER_RECORDS})
+FROM ({USER_RECORDS})
 """
 
 INGESTED_ACTIVITY = f"""
 SELECT feed, business_id, user_id,
        if(feed = 'checkin', coalesce(list_sum(map_values(time_slots)), 0), 1)::BIGINT
            AS activity_count
-FROM ({_LOG_RECORDS})
+FROM ({LOG_RECORDS})
 """
 
 BAD_LINES = f"""
@@ -110,8 +110,8 @@ SELECT feed, line_id, file_name, reason FROM ({PARSED_JSON_LINES}) WHERE reason
 """
 
 FEATURE_TABLES_FROM_FILES = f"""
-WITH businesses AS ({BUSINESS_RECORDS}), user_profiles AS ({_USER_RECORDS}),
-logs AS ({_LOG_RECORDS}),
+WITH businesses AS ({BUSINESS_RECORDS}), user_profiles AS ({USER_RECORDS}),
+logs AS ({LOG_RECORDS}),
 photos AS (SELECT * FROM logs WHERE feed = 'photo'),
 tips AS (SELECT * FROM logs WHERE feed = 'tip'),
 checkins AS (SELECT * FROM logs WHERE feed = 'checkin'),
@@ -120,3 +120,31 @@ wanted AS (
     UNION ALL SELECT 'pairs', * FROM ({INGESTED_PAIRS}))
 {WANTED_WITH_FEATURES}
 """
+
+FILE_AUDIT = f"""
+WITH lines AS MATERIALIZED (
+    SELECT feed, file_name, user_id, business_id, NOT is_header AND reason IS NULL AS ok
+    FROM ({PARSED_CSV_LINES})
+    UNION ALL
+    SELECT feed, file_name, doc ->> 'user_id', doc ->> 'business_id', reason IS NULL
+    FROM ({PARSED_JSON_LINES})),
+matched AS (
+    SELECT *, ok AND feed IN ('train', 'pairs') AS is_pair,
+           (SELECT count(*) FROM lines o
+            WHERE o.ok AND o.feed = 'business' AND o.business_id = l.business_id) AS b,
+           (SELECT count(*) FROM lines o
+            WHERE o.ok AND o.feed = 'user' AND o.user_id = l.user_id) AS u,
+           (SELECT count(*) FROM lines o
+            WHERE o.ok AND o.feed = if(l.feed = 'train', 'pairs', 'train')
+                  AND o.user_id = l.user_id AND o.business_id = l.business_id) AS opposite
+    FROM lines l)
+SELECT feed, file_name, count(*) FILTER (ok) AS accepted_lines,
+       count(*) FILTER (ok AND (feed = 'business' AND b > 1 OR feed = 'user' AND u > 1))
+           AS repeated_profile_lines,
+       count(*) FILTER (ok AND feed NOT IN ('business', 'user')
+                        AND (b = 0 OR u = 0 AND feed IN ('train', 'pairs', 'tip')))
+           AS no_profile_lines,
+       count(*) FILTER (is_pair AND opposite > 0) AS overlap_lines,
+       sum(if(is_pair, greatest(b, 1) * greatest(u, 1), 0))::BIGINT AS feature_rows
+FROM matched GROUP BY feed, file_name
+"""

@@ -2,7 +2,8 @@
 
 A data folder holds the rated pairs (``*train*.csv``), the profiles (``business*.json``,
 ``user*.json``) and the logs (``photo*.json``, ``tip*.json``, ``checkin*.json``). Each name may be a
-file or a folder of files. The pairs to score are CSV files at a path of their own.
+file or a folder of files. A feed in ``named`` is read from exactly the paths given there instead.
+The pairs to score are CSV files at a path of their own, and are never read as ratings.
 
 Bad lines are written to a quarantine table and count nowhere. With ``strict``, any bad line stops
 a job before it writes anything else.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,14 @@ from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators.evaluation import validation_report
 from ratingflow.operators.features import FEATURES, FeatureStore, ProfileSources
 from ratingflow.sources import feeds
-from ratingflow.sources.ingest import feed_paths, load_feeds
+from ratingflow.sources.feed_files import FeedPath, feed_paths
+from ratingflow.sources.ingest import load_feeds
 from ratingflow.sources.outputs import replace_table
 from ratingflow.sources.predictions_csv import check_destination, write_predictions
 from ratingflow.workspace import concurrently
 
+NamedFiles = Mapping[feeds.Feed, Sequence[str]]
+
 log = logging.getLogger(__name__)
 
 
@@ -36,6 +41,7 @@ def predict_ratings(
     settings: BoostingSettings = TUNED,
     strict: bool = False,
     single_file: bool = False,
+    named: NamedFiles | None = None,
 ) -> float:
     """Fit a model and write a predicted rating for every pair as CSV; return the seconds taken.
 
@@ -43,8 +49,8 @@ def predict_ratings(
     """
     started = time.monotonic()
     check_destination(spark, output_path, single_file)
-    paths = feed_paths(data_folder, pairs_path=pairs_path)
-    training, scoring = _feature_rows(spark, paths, _beside(output_path), strict)
+    paths = feed_paths(data_folder, pairs_path=pairs_path, named=named)
+    training, scoring = _feature_rows(spark, paths, _beside(output_path), strict, output_path)
     model = fit_rating_model(training, settings)
     write_predictions(model.predict(scoring), output_path, single_file)
     seconds = time.monotonic() - started
@@ -59,21 +65,27 @@ def validate_model(
     quarantine: str,
     settings: BoostingSettings = TUNED,
     strict: bool = False,
+    named: NamedFiles | None = None,
 ) -> DataFrame:
     """Fit a model and report its RMSE and error buckets on the pairs that carry a label."""
-    paths = feed_paths(data_folder, pairs_path=pairs_path)
+    paths = feed_paths(data_folder, pairs_path=pairs_path, named=named)
     training, scoring = _feature_rows(spark, paths, quarantine, strict)
-    stored = TrainingSet.store(training.select("stars", *FEATURES))
+    stored = TrainingSet.store(training.select("stars", *FEATURES), settings.partitions)
     scored = fit_rating_model(stored, settings).predict(scoring.dropna(subset="stars"))
     return validation_report(scored, stored.rows)
 
 
 def write_feature_tables(
-    spark: SparkSession, data_folder: str, pairs_path: str, output: str, strict: bool = False
+    spark: SparkSession,
+    data_folder: str,
+    pairs_path: str,
+    output: str,
+    strict: bool = False,
+    named: NamedFiles | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``training``, ``scoring`` and ``quarantine`` below ``output``; return the first two."""
-    paths = feed_paths(data_folder, pairs_path=pairs_path)
-    rows = _feature_rows(spark, paths, f"{output}/quarantine", strict)
+    paths = feed_paths(data_folder, pairs_path=pairs_path, named=named)
+    rows = _feature_rows(spark, paths, f"{output}/quarantine", strict, output)
     targets = zip(rows, (f"{output}/training", f"{output}/scoring"))
     training, scoring = concurrently(spark, lambda target: replace_table(*target), targets)
     return training, scoring
@@ -85,11 +97,12 @@ def train_model(
     model_path: str,
     settings: BoostingSettings = TUNED,
     strict: bool = False,
+    named: NamedFiles | None = None,
 ) -> RatingModel:
     """Fit a model to the ratings of a data folder and save it."""
     RatingModel.check_destination(spark, model_path)
-    paths = feed_paths(data_folder, (feeds.TRAIN_FEED, *feeds.PROFILE_FEEDS))
-    (training,) = _feature_rows(spark, paths, _beside(model_path), strict)
+    paths = feed_paths(data_folder, (feeds.TRAIN_FEED, *feeds.PROFILE_FEEDS), named=named)
+    (training,) = _feature_rows(spark, paths, _beside(model_path), strict, model_path)
     model = fit_rating_model(training, settings)
     model.save(spark, model_path)
     return model
@@ -103,12 +116,13 @@ def score_pairs(
     output_path: str,
     strict: bool = False,
     single_file: bool = False,
+    named: NamedFiles | None = None,
 ) -> None:
     """Write a saved model's predictions as CSV, with features from the data folder's profiles."""
     check_destination(spark, output_path, single_file)
     model = RatingModel.load(spark, model_path)
-    paths = feed_paths(data_folder, feeds.PROFILE_FEEDS, pairs_path)
-    (scoring,) = _feature_rows(spark, paths, _beside(output_path), strict)
+    paths = feed_paths(data_folder, feeds.PROFILE_FEEDS, pairs_path, named)
+    (scoring,) = _feature_rows(spark, paths, _beside(output_path), strict, output_path)
     write_predictions(model.predict(scoring), output_path, single_file)
 
 
@@ -117,10 +131,14 @@ def _beside(path: str) -> str:
 
 
 def _feature_rows(
-    spark: SparkSession, paths: dict[feeds.Feed, str], quarantine: str, strict: bool
+    spark: SparkSession,
+    paths: Mapping[feeds.Feed, FeedPath],
+    quarantine: str,
+    strict: bool,
+    *outputs: str,
 ) -> list[DataFrame]:
     """The ratings and then the pairs, as far as ``paths`` names them, with their 15 features."""
-    records = load_feeds(spark, paths, quarantine, strict)
+    records = load_feeds(spark, paths, quarantine, strict, outputs)
     sources = ProfileSources(
         businesses=records[feeds.BUSINESS_FEED],
         users=records[feeds.USER_FEED],

@@ -57,8 +57,12 @@ def restore_data_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed]
     data_folder = scratch_path(spark, "data")
 
     def restore(feed: Feed) -> None:
-        path = f"{data_folder}/{feed.pattern.replace('*', '')}"
-        restore_files(archived_lines(spark, folder, feed), path)
+        restore_files(archived_lines(spark, folder, feed), restored_path(data_folder, feed))
 
     concurrently(spark, restore, feeds)
     return data_folder
+
+
+def restored_path(data_folder: str, feed: Feed) -> str:
+    """The folder within a restored data folder that holds a feed's files."""
+    return f"{data_folder}/{feed.pattern.replace('*', '')}"

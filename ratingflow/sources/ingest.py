@@ -9,16 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.filesystem import Location
+from ratingflow.filesystem import literal_pattern
 from ratingflow.operators.joins import union_all
-from ratingflow.sources.feeds import (
-    ALL_FEEDS,
-    PAIRS_FEED,
-    Feed,
-    accepted_records,
-    is_bad,
-    line_counts,
-)
+from ratingflow.sources.feed_files import BadInputError, FeedPath, resolve_files
+from ratingflow.sources.feeds import Feed, accepted_records, is_bad, line_counts
 from ratingflow.sources.lines import read_lines, with_line_numbers
 from ratingflow.sources.outputs import replace_table
 from ratingflow.workspace import concurrently, materialize
@@ -29,10 +23,6 @@ _QUARANTINE_COLUMNS = ("feed", "line_id", "file_name", "reason", "line_text")
 log = logging.getLogger(__name__)
 
 
-class BadInputError(ValueError):
-    """A strict run met input that it cannot use."""
-
-
 @dataclass(frozen=True)
 class InputReport:
     """What a check of the raw feeds found. ``bad_lines`` is the written quarantine table."""
@@ -48,33 +38,31 @@ class InputReport:
         return found + [f"feed {name} has no good line" for name in self.unusable_feeds]
 
 
-def feed_paths(
-    data_folder: str, feeds: Sequence[Feed] = ALL_FEEDS, pairs_path: str | None = None
-) -> dict[Feed, str]:
-    """Where the feeds' files lie in a data folder. The pairs may lie anywhere else."""
-    paths = {feed: f"{data_folder.rstrip('/')}/{feed.pattern}" for feed in feeds}
-    return paths if pairs_path is None else {**paths, PAIRS_FEED: pairs_path}
-
-
 def load_feeds(
-    spark: SparkSession, paths: Mapping[Feed, str], quarantine: str, strict: bool = False
+    spark: SparkSession,
+    paths: Mapping[Feed, FeedPath],
+    quarantine: str,
+    strict: bool = False,
+    outputs: Sequence[str] = (),
 ) -> dict[Feed, DataFrame]:
     """Parse each feed's files once and return its typed rows.
 
     Bad lines replace the table at ``quarantine``. If there are any, a strict run then stops with
     ``BadInputError``, before the caller can write anything that is derived from the input.
+    Nothing at the caller's ``outputs`` is read as input.
     """
+    files = resolve_files(spark, paths, [quarantine, *outputs])
     for feed, path in paths.items():
-        if not Location(spark, path).matches_anything():
-            raise BadInputError(f"feed {feed.name} is missing: nothing matches {path}")
-    parsed = _parse_files(spark, paths)
+        if not files[feed]:
+            raise BadInputError(f"feed {feed.name} is missing: nothing of its own matches {path}")
+    parsed = parse_files(spark, files)
     if count := replace_table(numbered_bad_lines(_verdicts(parsed)), quarantine).count():
         _complain(f"{count} bad lines; see {quarantine}", strict)
     return {feed: accepted_records(lines) for feed, lines in zip(paths, parsed)}
 
 
 def ingest_feeds(
-    spark: SparkSession, paths: Mapping[Feed, str], output: str, strict: bool = False
+    spark: SparkSession, paths: Mapping[Feed, FeedPath], output: str, strict: bool = False
 ) -> dict[Feed, DataFrame]:
     """Write one typed table per feed, and the quarantine, below ``output``; return the tables."""
     records = load_feeds(spark, paths, f"{output}/quarantine", strict)
@@ -83,13 +71,13 @@ def ingest_feeds(
 
 
 def check_files(
-    spark: SparkSession, paths: Mapping[Feed, str], quarantine: str, strict: bool = False
+    spark: SparkSession, paths: Mapping[Feed, FeedPath], quarantine: str, strict: bool = False
 ) -> InputReport:
     """Find everything in the feeds' files that would stop a strict run."""
-    present = {feed: p for feed, p in paths.items() if Location(spark, p).matches_anything()}
-    if not present:
-        raise BadInputError(f"no feed has any file: {', '.join(paths.values())}")
-    verdicts = _verdicts(_parse_files(spark, present))
+    files = resolve_files(spark, paths, [quarantine])
+    if not (present := {feed: found for feed, found in files.items() if found}):
+        raise BadInputError(f"no feed has any file: {', '.join(map(str, paths.values()))}")
+    verdicts = _verdicts(parse_files(spark, present))
     return _report(verdicts, numbered_bad_lines(verdicts), list(paths), quarantine, strict)
 
 
@@ -112,8 +100,13 @@ def identified_bad_lines(parsed: DataFrame) -> DataFrame:
     return identified.select(*_QUARANTINE_COLUMNS)
 
 
-def _parse_files(spark: SparkSession, paths: Mapping[Feed, str]) -> list[DataFrame]:
-    return concurrently(spark, lambda f: materialize(f.parse(read_lines(spark, paths[f]))), paths)
+def parse_files(spark: SparkSession, files: Mapping[Feed, Sequence[str]]) -> list[DataFrame]:
+    """The stored, parsed lines of each feed's exact paths."""
+
+    def parse(feed: Feed) -> DataFrame:
+        return materialize(feed.parse(read_lines(spark, list(map(literal_pattern, files[feed])))))
+
+    return concurrently(spark, parse, files)
 
 
 def _verdicts(parsed: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ called ``file=NAME`` stands for one file that is stored in consecutive pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ PIECES_FOLDER = "file"
 _SPLIT_KEY = ["file_name", "split"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of the files at ``path``, empty ones included."""
     scan = spark.read.schema("value string").text(path, recursiveFileLookup=True)
     return with_positions(_with_origin(scan))
@@ -53,17 +53,25 @@ def with_positions(scanned: DataFrame) -> DataFrame:
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``: true for a file's first line and for every copy of it in that file."""
+    """Add ``is_header``: true for a file's first line and for every copy of it in that file.
+
+    A byte-order mark doesn't count. The reader drops it from the first line, but files that were
+    joined end to end have it before their later headers too.
+    """
     from_splits = isinstance(lines.schema["position"].dataType, StructType)
     early = lines.where(F.col("position.split.start") == 0) if from_splits else lines
     first_lines = early.groupBy("file_name").agg(F.min_by("line_text", "position").alias("header"))
     return (
         balanced_join(lines, materialize(first_lines), "file_name")
-        .withColumn("is_header", F.col("line_text") == F.col("header"))
+        .withColumn("is_header", _unmarked("line_text") == _unmarked("header"))
         .drop("header")
     )
 
 
+def _unmarked(line: str) -> Column:
+    return F.ltrim(line, F.lit("\N{BYTE ORDER MARK}"))
+
+
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     """Give some of the stored ``lines`` their line number from 1 as ``line_id``.
 

@@ -3,7 +3,8 @@
 import pytest
 
 from ratingflow.sources import feeds
-from ratingflow.sources.ingest import BadInputError, check_files, feed_paths, ingest_feeds
+from ratingflow.sources.feed_files import BadInputError, feed_paths
+from ratingflow.sources.ingest import check_files, ingest_feeds
 from tests.support import assert_same_rows, session_settings
 
 # The broken lines in this file are made up for the tests.
