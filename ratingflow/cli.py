@@ -6,13 +6,16 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.incremental.deliveries import ChangedDeliveryError
 from ratingflow.models.settings import PRESETS, TUNED, BoostingSettings
+from ratingflow.models.tuning import SPACES, TUNABLE_SETTINGS, SearchSpace
 from ratingflow.plans import (
+    ab_testing,
     archived_files,
     collaborative,
     features,
@@ -25,7 +28,10 @@ from ratingflow.plans import (
     tree_models,
 )
 from ratingflow.session import build_session
-from ratingflow.sources.ingest import BadInputError, check_files, feed_paths, ingest_feeds
+from ratingflow.sources.audit import audit_files
+from ratingflow.sources.feed_files import BadInputError, feed_paths
+from ratingflow.sources.feeds import ALL_FEEDS, Feed
+from ratingflow.sources.ingest import check_files, ingest_feeds
 from ratingflow.sources.outputs import check_replaceable, replace_table
 
 _JOB_MODULES = (
@@ -35,11 +41,19 @@ _JOB_MODULES = (
     tree_models,
     model_selection,
     collaborative,
+    ab_testing,
     serving_log,
     maintenance,
     streams,
 )
 
+_FEEDS = {feed.name: feed for feed in ALL_FEEDS}
+
+
+def _repeatable(metavar: str, description: str) -> dict[str, object]:
+    return {"action": "append", "default": [], "metavar": metavar, "help": description}
+
+
 _ARGUMENTS = {
     "data_folder": {"help": "folder with the rating files and the five JSON feeds"},
     "pairs": {"help": "CSV file, folder or pattern with the pairs to score"},
@@ -52,12 +66,16 @@ _ARGUMENTS = {
     "--single-file": {"action": "store_true", "help": "write one CSV file instead of a folder"},
     "--keep": {"metavar": "PATH", "help": "where the job keeps the tables or models it stores"},
     "--preset": {"choices": PRESETS, "help": "the model settings to start from"},
-    "--set": {
-        "action": "append",
-        "default": [],
-        "metavar": "NAME=VALUE",
-        "help": f"change one model setting: {', '.join(asdict(TUNED))}",
-    },
+    "--set": _repeatable("NAME=VALUE", f"change one model setting: {', '.join(asdict(TUNED))}"),
+    "--feed": _repeatable("FEED=PATH", f"read a feed from exactly this path: {', '.join(_FEEDS)}"),
+    "--space": {"choices": SPACES, "help": "the search space to start from"},
+    "--range": _repeatable("NAME=LEAST,GREATEST", "search a setting between these values"),
+    "--grid": _repeatable("NAME=VALUE,...", "one axis of the grid to search"),
+    "--vary": _repeatable("NAME=VALUE", "the value at which a setting's sensitivity is measured"),
+    "--trials": {"type": int, "help": "how many settings a random search draws"},
+    "--concurrent-fits": {"type": int, "help": "how many models a search fits side by side"},
+    "--batches": {"type": int, "help": "into how many batches a new delivery is cut"},
+    "--delivery": {"metavar": "NAME", "help": "a name for new content in a folder used before"},
 }
 
 
@@ -77,63 +95,99 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _settings(args: argparse.Namespace, default: BoostingSettings = TUNED) -> BoostingSettings:
-    settings = PRESETS.get(args.preset, default)
-    for change in args.set:
+def _setting_values(
+    changes: Sequence[str], names: Collection[str], count: int | None = None
+) -> dict[str, tuple]:
+    """Read NAME=VALUE,... arguments, each with ``count`` values of its setting's type."""
+    found = {}
+    for change in changes:
         name, _, text = change.partition("=")
         try:
-            settings = replace(settings, **{name: type(asdict(TUNED)[name])(text)})
+            found[name] = tuple(map(type(asdict(TUNED)[name]), text.split(",")))
         except (KeyError, ValueError):
             raise UsageError(f"cannot set {change}") from None
-    return settings
+        if name not in names or count not in (None, len(found[name])):
+            raise UsageError(f"cannot set {change}")
+    return found
+
+
+def _single_values(changes: Sequence[str], names: Collection[str]) -> dict[str, float]:
+    return {name: value for name, (value,) in _setting_values(changes, names, 1).items()}
+
+
+def _settings(args: argparse.Namespace, default: BoostingSettings = TUNED) -> BoostingSettings:
+    return replace(PRESETS.get(args.preset, default), **_single_values(args.set, asdict(TUNED)))
+
+
+def _space(args: argparse.Namespace, default: SearchSpace) -> SearchSpace:
+    ranges = _setting_values(args.range, TUNABLE_SETTINGS, 2)
+    if any(least > greatest for least, greatest in ranges.values()):
+        raise UsageError("a range starts with its least value")
+    return replace(SPACES.get(args.space, default), **ranges)
+
+
+def _named(args: argparse.Namespace) -> dict[Feed, list[str]]:
+    named: dict[Feed, list[str]] = {}
+    for name, _, path in (given.partition("=") for given in args.feed):
+        if name not in _FEEDS or not path:
+            raise UsageError(f"cannot read {name}={path}")
+        named.setdefault(_FEEDS[name], []).append(path)
+    return named
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to a data folder and write a predicted rating for every pair."""
-    settings = _settings(args)
+    settings, paths = _settings(args), (args.data_folder, args.pairs, args.output)
     seconds = raw_files.predict_ratings(
-        spark, args.data_folder, args.pairs, args.output, settings, args.strict, args.single_file
+        spark, *paths, settings, args.strict, args.single_file, _named(args)
     )
     print(f"{settings}\nElapsed: {seconds:.1f} s")
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to a data folder and print its errors on labelled pairs."""
-    report = raw_files.validate_model(
-        spark, args.data_folder, args.pairs, args.quarantine, _settings(args), args.strict
-    )
+    paths = args.data_folder, args.pairs, args.quarantine
+    report = raw_files.validate_model(spark, *paths, _settings(args), args.strict, _named(args))
     report.show(truncate=False)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit a model to a data folder and save it."""
-    model = raw_files.train_model(spark, args.data_folder, args.model, _settings(args), args.strict)
+    model = raw_files.train_model(
+        spark, args.data_folder, args.model, _settings(args), args.strict, _named(args)
+    )
     print(model.settings)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a saved model's predicted rating for every pair."""
-    raw_files.score_pairs(
-        spark, args.model, args.data_folder, args.pairs, args.output, args.strict, args.single_file
-    )
+    paths = args.model, args.data_folder, args.pairs, args.output
+    raw_files.score_pairs(spark, *paths, args.strict, args.single_file, _named(args))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the bad lines and the missing feeds of a data folder."""
-    paths = feed_paths(args.data_folder, pairs_path=args.pairs)
+    paths = feed_paths(args.data_folder, pairs_path=args.pairs, named=_named(args))
     problems = check_files(spark, paths, args.quarantine, args.strict).problems()
     print("\n".join(problems) or "no problems")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the feeds of a data folder to typed Parquet tables."""
-    paths = feed_paths(args.data_folder, pairs_path=args.pairs)
+    paths = feed_paths(args.data_folder, pairs_path=args.pairs, named=_named(args))
     ingest_feeds(spark, paths, args.output, args.strict)
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the training and the scoring feature table of a data folder."""
-    raw_files.write_feature_tables(spark, args.data_folder, args.pairs, args.output, args.strict)
+    paths = args.data_folder, args.pairs, args.output
+    raw_files.write_feature_tables(spark, *paths, args.strict, _named(args))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the files that are named for the seven feeds against each other; write the counts."""
+    check_replaceable(spark, args.output)
+    replace_table(audit_files(spark, _named(args)), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,25 +196,43 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if job is None:
         raise UsageError(f"there is no job called {args.job}")
     parameters = inspect.signature(job).parameters
-    given = {"output": args.keep, "strict": args.strict, "settings": args.preset or args.set}
+    given = {
+        "output": args.keep,
+        "strict": args.strict,
+        "settings": args.preset or args.set,
+        "space": args.space or args.range,
+        "grid": _setting_values(args.grid, TUNABLE_SETTINGS),
+        "trial_values": _single_values(args.vary, TUNABLE_SETTINGS),
+        "trials": args.trials,
+        "concurrent_fits": args.concurrent_fits,
+        "batches": args.batches,
+        "delivery": args.delivery,
+    }
     options = {name: value for name, value in given.items() if value}
     if unknown := sorted(options.keys() - parameters.keys()):
         raise UsageError(f"{args.job} has no option for {', '.join(unknown)}")
     if "settings" in options:
         options["settings"] = _settings(args, parameters["settings"].default)
+    if "space" in options:
+        options["space"] = _space(args, parameters["space"].default)
     check_replaceable(spark, args.output)
     replace_table(job(spark, args.tables, **options), args.output)
 
 
 _COMMANDS = {
-    "predict": (_predict, "data_folder pairs output --strict --single-file --preset --set"),
-    "validate": (_validate, "data_folder pairs quarantine --strict --preset --set"),
-    "train": (_train, "data_folder model --strict --preset --set"),
-    "score": (_score, "model data_folder pairs output --strict --single-file"),
-    "check": (_check, "data_folder pairs quarantine --strict"),
-    "ingest": (_ingest, "data_folder pairs output --strict"),
-    "features": (_features, "data_folder pairs output --strict"),
-    "run": (_run, "job tables output --keep --strict --preset --set"),
+    "predict": (_predict, "data_folder pairs output --feed --strict --single-file --preset --set"),
+    "validate": (_validate, "data_folder pairs quarantine --feed --strict --preset --set"),
+    "train": (_train, "data_folder model --feed --strict --preset --set"),
+    "score": (_score, "model data_folder pairs output --feed --strict --single-file"),
+    "check": (_check, "data_folder pairs quarantine --feed --strict"),
+    "audit": (_audit, "output --feed"),
+    "ingest": (_ingest, "data_folder pairs output --feed --strict"),
+    "features": (_features, "data_folder pairs output --feed --strict"),
+    "run": (
+        _run,
+        "job tables output --keep --strict --preset --set --space --range --grid --vary --trials "
+        "--concurrent-fits --batches --delivery",
+    ),
 }
 
 
@@ -187,7 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ratingflow").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except BadInputError as error:
+    except (BadInputError, ChangedDeliveryError) as error:
         print(f"ratingflow: {error}", file=sys.stderr)
         return 1
     except (UsageError, FileExistsError, IsADirectoryError) as error:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.entities import BUSINESS, stack_row_sets
+from ratingflow.entities import BUSINESS, ROW_KEY, stack_row_sets
 from ratingflow.models.boosted_trees import STANDARD_INPUTS
 from ratingflow.operators import cold_start, screening
 from ratingflow.operators.activity import business_activity, tip_totals
@@ -16,6 +16,8 @@ from ratingflow.operators.density import density_clusters
 from ratingflow.operators.extra_features import account_ages
 from ratingflow.operators.features import BUSINESS_FEATURES, FEATURES, attach_side, open_businesses
 from ratingflow.operators.id_codes import id_dictionary, with_id_codes
+from ratingflow.operators.interactions import INTERACTION_FEATURES, with_interaction_features
+from ratingflow.operators.ranking import PAIR_KEY
 from ratingflow.operators.scaling import FeatureRanges
 from ratingflow.plans.inputs import (
     CURRENT_YEAR,
@@ -138,3 +140,12 @@ def business_density_clusters(
 ) -> DataFrame:
     """Group businesses into districts in which they stand close together (DBSCAN)."""
     return density_clusters(read_table(spark, folder, "businesses"), radius_metres, min_neighbours)
+
+
+def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every rating and pair: the friends' ratings, those of kindred businesses, and tips."""
+    names = ("ratings", "businesses", "user_profiles", "tips")
+    ratings, businesses, users, tips = (read_table(spark, folder, name) for name in names)
+    rows = stack_row_sets(ratings, load_pairs(spark, folder), PAIR_KEY)
+    described = with_interaction_features(rows, ratings, businesses, users, tips)
+    return described.select(*ROW_KEY, *INTERACTION_FEATURES)

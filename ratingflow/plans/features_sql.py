@@ -172,3 +172,33 @@ FROM businesses
 LEFT JOIN counts ON counts.id = business_id
 LEFT JOIN labels ON labels.id = business_id
 """
+
+INTERACTION_FEATURES = """
+WITH wanted AS (SELECT 'train' AS row_set, rating_id AS row_id, user_id, business_id FROM ratings
+                UNION ALL SELECT 'pairs', pair_id, user_id, business_id FROM score_pairs),
+evidence AS (SELECT user_id, business_id, arg_max(stars, rating_id) AS stars
+             FROM ratings GROUP BY ALL),
+friends AS (SELECT DISTINCT user_id, unnest(string_split(friends, ', ')) AS friend_id
+            FROM user_profiles WHERE friends <> ''),
+kinds AS (SELECT business_id,
+                 [trim(c, ' ') FOR c IN string_split(categories, ',') IF trim(c, ' ') <> ''] AS kind
+          FROM businesses),
+by_friends AS (
+    SELECT f.user_id, business_id, count(*) AS n, avg(stars) AS mean
+    FROM friends f JOIN evidence e ON e.user_id = friend_id AND friend_id <> f.user_id
+    GROUP BY ALL),
+by_category AS (
+    SELECT row_set, row_id, count(*) AS n, avg(stars) AS mean
+    FROM (FROM wanted JOIN kinds USING (business_id)) w
+    JOIN (FROM evidence JOIN kinds USING (business_id)) e USING (user_id)
+    WHERE e.business_id <> w.business_id AND list_has_any(w.kind, e.kind)
+    GROUP BY ALL),
+tipped AS (SELECT user_id, business_id, count(*) AS n FROM tips GROUP BY ALL)
+SELECT row_set, row_id, coalesce(f.n, 0) AS friend_rating_count, f.mean AS friend_mean_stars,
+       coalesce(c.n, 0) AS category_rating_count, c.mean AS category_mean_stars,
+       coalesce(t.n, 0) AS pair_tip_count
+FROM wanted
+LEFT JOIN by_friends f USING (user_id, business_id)
+LEFT JOIN by_category c USING (row_set, row_id)
+LEFT JOIN tipped t USING (user_id, business_id)
+"""

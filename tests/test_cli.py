@@ -73,6 +73,49 @@ def test_features(spark, data, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{table}"), expected)
 
 
+def test_pairs_are_not_trained_on_whatever_their_name(spark, data, tmp_path):
+    pairs = tmp_path / "data" / "train_holdout.csv"
+    header = "\N{BYTE ORDER MARK}user_id,business_id,stars"
+    pairs.write_text(f"{header}\nu2,b2,1\n{header}\nu2,b1,2\n", encoding="utf-8")
+    assert main(["features", data[0], str(pairs), f"{tmp_path}/out", "--strict"]) == 0
+    for table, rows in (("training", RATINGS), ("scoring", [("u2", "b2", 1.0), ("u2", "b1", 2.0)])):
+        found = spark.read.parquet(f"{tmp_path}/out/{table}")
+        assert_same_rows(found.select("user_id", "business_id", "stars"), rows)
+
+
+def test_a_named_feed_ignores_the_files_beside_it(spark, data, tmp_path):
+    folder = tmp_path / "data"
+    (folder / "user[1].json").write_text((folder / "user.json").read_text())
+    assert main(["ingest", *data, f"{tmp_path}/out", "--feed", f"user={folder}/user[1].json"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/user").count() == 2
+
+
+@pytest.mark.parametrize(
+    "training, complaint", [("asked.txt", "is both"), ("", "lies within"), ("absent", "is missing")]
+)
+def test_named_files_must_exist_and_not_overlap(data, tmp_path, capsys, training, complaint):
+    assert main(["features", *data, f"{tmp_path}/out", f"--feed=train={tmp_path / training}"]) == 1
+    assert complaint in capsys.readouterr().err
+
+
+def test_audit(spark, data, tmp_path):
+    named = {name.removesuffix(".json"): f"{data[0]}/{name}" for name in FEEDS}
+    named |= {"train": f"{data[0]}/site_train.csv", "pairs": data[1]}
+    options = [f"--feed={feed}={path}" for feed, path in named.items()]
+    assert main(["audit", f"{tmp_path}/out", *options]) == 0
+    counts = {row.feed: row[2:] for row in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert len(counts) == 7
+    assert counts["train"] == (4, 0, 2, 0, 4) and counts["tip"] == (4, 0, 1, 0, 0)
+
+
+def test_a_search_space_from_the_command_line(spark, small_tables, tmp_path):
+    ranges = ["--range=tree_count=1,1", "--range=max_depth=1,1", "--range=l2_penalty=3,4"]
+    command = ["run", "random_search_cv", small_tables, str(tmp_path), "--trials=1"]
+    assert main([*command, *ranges]) == 0
+    (trial,) = spark.read.parquet(str(tmp_path)).collect()
+    assert trial.tree_count == 1 and 3 <= trial.l2_penalty <= 4 and trial.row_fraction != 0.8
+
+
 def test_ingest(spark, data, tmp_path):
     assert main(["ingest", *data, f"{tmp_path}/out"]) == 0
     sizes = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("out/*")}
@@ -134,6 +177,8 @@ def test_run_and_jobs(spark, small_tables, tmp_path, capsys):
         ("no_such_job", []),
         ("error_distribution", ["--preset", "quick"]),
         ("feature_importances", ["--set", "depth=3"]),
+        ("random_search_cv", ["--range", "max_depth=3"]),
+        ("grid_search_cv", ["--grid", "seed=1,2"]),
         ("feature_importances", ["--set", "max_depth=deep"]),
     ],
 )

@@ -27,6 +27,7 @@ STATEMENTS = {
     archived_files.ingest_users_json: archived_files_sql.INGESTED_USERS,
     archived_files.ingest_activity_json: archived_files_sql.INGESTED_ACTIVITY,
     archived_files.validate_input_files: archived_files_sql.BAD_LINES,
+    archived_files.audit_named_files: archived_files_sql.FILE_AUDIT,
     archived_files.feature_tables_from_files: archived_files_sql.FEATURE_TABLES_FROM_FILES,
     features.business_features: features_sql.BUSINESS_FEATURES,
     features.user_features: features_sql.USER_FEATURES,
@@ -42,6 +43,7 @@ STATEMENTS = {
     features.minmax_scaled_features: features_sql.MINMAX_SCALED_FEATURES,
     features.feature_screening_report: features_sql.FEATURE_SCREENING_REPORT,
     features.business_density_clusters: features_sql.BUSINESS_DENSITY_CLUSTERS,
+    features.interaction_features: features_sql.INTERACTION_FEATURES,
     rating_statistics.user_rating_stats: rating_statistics_sql.USER_RATING_STATS,
     rating_statistics.business_rating_stats: rating_statistics_sql.BUSINESS_RATING_STATS,
     rating_statistics.out_of_fold_rating_stats: rating_statistics_sql.OUT_OF_FOLD_RATING_STATS,
@@ -67,6 +69,7 @@ STATEMENTS = {
     maintenance.merge_activity_totals: maintenance_sql.MERGED_ACTIVITY_TOTALS,
     maintenance.merge_rating_stats: maintenance_sql.MERGED_RATING_STATS,
     maintenance.upsert_business_profiles: maintenance_sql.UPSERTED_BUSINESS_PROFILES,
+    maintenance.refresh_feature_tables: maintenance_sql.REFRESHED_FEATURES,
     streams.stream_user_rating_stats: streams_sql.LIFETIME_USER_STATS,
     streams.stream_business_rating_stats: streams_sql.LIFETIME_BUSINESS_STATS,
     streams.stream_online_rating_features: streams_sql.ONLINE_RATING_FEATURES,

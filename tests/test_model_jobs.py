@@ -6,14 +6,18 @@ from inspect import signature
 import numpy as np
 import pytest
 
-from ratingflow.models.settings import QUICK
+from ratingflow.cli import table_jobs
+from ratingflow.models.boosted_trees import RatingModel
+from ratingflow.models.settings import QUICK, TUNED
 from ratingflow.operators.features import FEATURES
 from ratingflow.plans import (
+    ab_testing,
     archived_files,
     archived_files_sql,
     collaborative,
     features_sql,
     rating_statistics_sql,
+    serving_log,
     streams,
     tree_models,
 )
@@ -79,7 +83,8 @@ def assert_answers_every_pair(job, scored):
 
 @each_predictor
 def test_held_out_accuracy(spark, sample_tables, job):
-    scored = checked_predictions(job(spark, sample_tables), sample_tables)
+    options = {"settings": QUICK} if "settings" in signature(job).parameters else {}
+    scored = checked_predictions(job(spark, sample_tables, **options), sample_tables)
     assert_answers_every_pair(job, scored)
     labelled = scored.dropna(subset=["stars", "prediction"])
     baseline = root_mean_square(labelled.stars - load(sample_tables, "ratings").stars.mean())
@@ -101,7 +106,7 @@ def test_odd_rows_and_that_pair_labels_have_no_effect(spark, odd_tables, tmp_pat
 
 def test_a_trained_model_is_saved_and_scores_without_a_refit(spark, sample_tables, tmp_path):
     model_path = f"{tmp_path}/model"
-    fitted = tree_models.train_rating_model(spark, sample_tables, model_path).toPandas()
+    fitted = tree_models.train_rating_model(spark, sample_tables, model_path, QUICK).toPandas()
     ratings = load(sample_tables, "ratings")
     assert_same_rows(fitted[["rating_id", "stars"]].values, ratings[["rating_id", "stars"]].values)
     assert root_mean_square(fitted.prediction - fitted.stars) < 0.86 * fitted.stars.std(ddof=0)
@@ -112,7 +117,7 @@ def test_a_trained_model_is_saved_and_scores_without_a_refit(spark, sample_table
 
 
 def test_importances_find_the_two_averages(spark, sample_tables):
-    report = tree_models.feature_importances(spark, sample_tables).toPandas()
+    report = tree_models.feature_importances(spark, sample_tables, QUICK).toPandas()
     assert list(zip(report.feature_index, report.feature)) == list(enumerate(FEATURES))
     assert report.importance.min() >= 0 and report.importance.sum() == pytest.approx(1)
     assert set(report.nlargest(2, "importance").feature) == {"b_stars", "u_average_stars"}
@@ -143,19 +148,50 @@ def test_without_any_profile_there_is_a_single_cluster(spark, tmp_path):
     assert set(zip(scored.cluster_id, scored.cluster_rows)) == {(0, len(tables["ratings"]))}
 
 
-def test_every_kind_of_model_beats_the_mean(spark, sample_tables):
-    report = collaborative.model_comparison(spark, sample_tables).toPandas().set_index("model")
-    labels = load(sample_tables, "score_pairs").stars.dropna()
-    baseline = root_mean_square(labels - load(sample_tables, "ratings").stars.mean())
-    assert (report.scored_count + report.skipped_count == len(labels)).all()
-    assert report.rmse["mean"] == pytest.approx(baseline)
-    assert len(report) == 6 and (report.rmse.drop("mean") < baseline).all()
+def test_every_kind_of_model_beats_the_mean_on_the_same_pairs(spark, sample_tables):
+    reports = collaborative.model_comparison(spark, sample_tables, QUICK).toPandas()
+    ratings = load(sample_tables, "ratings")
+    pairs = load(sample_tables, "score_pairs").dropna(subset="stars")
+    is_warm = pairs.user_id.isin(ratings.user_id) & pairs.business_id.isin(ratings.business_id)
+    for pair_set, labels in (("all", pairs.stars), ("warm", pairs.stars[is_warm])):
+        report = reports[reports.pair_set == pair_set].set_index("model")
+        baseline = root_mean_square(labels - ratings.stars.mean())
+        assert set(zip(report.scored_count, report.skipped_count)) == {(len(labels), 0)}
+        assert report.rmse["mean"] == pytest.approx(baseline)
+        assert len(report) == 6 and (report.rmse.drop("mean") < baseline).all()
+
+
+def test_jobs_default_to_the_tuned_settings_unless_they_study_others():
+    defaults = {
+        name: parameter.default
+        for name, job in table_jobs().items()
+        if (parameter := signature(job).parameters.get("settings"))
+    }
+    others = {name for name, settings in defaults.items() if settings != TUNED}
+    assert others == {"grid_search_cv", "rmse_by_tree_count"}
+
+
+def test_an_ab_test_keeps_its_arms_and_can_be_read_out(spark, small_tables, tmp_path):
+    first, second = (
+        checked_predictions(
+            ab_testing.ab_test_scoring(spark, small_tables, str(tmp_path), FEW_TREES), small_tables
+        )
+        for _ in range(2)
+    )
+    assert first.arm.equals(second.arm) and np.allclose(first.prediction, second.prediction)
+    arms = first[["user_id", "arm"]].drop_duplicates()
+    assert arms.user_id.is_unique and 0.4 < (arms.arm == "candidate").mean() < 0.6
+    for arm, feature_count in (("control", 4), ("candidate", 15)):
+        saved = RatingModel.load(spark, f"{tmp_path}/models/{arm}")
+        assert len(saved.inputs.features) == feature_count
+    assert None not in serving_log.ab_test_readout(spark, str(tmp_path)).first()
 
 
 def test_from_files_to_predictions_and_their_validation(spark, sample_tables):
     rows = sql_frame(archived_files_sql.FEATURE_TABLES_FROM_FILES, sample_tables)
     pairs, ids = rows[rows.feed == "pairs"], ["user_id", "business_id"]
-    written = archived_files.predict_ratings_from_files(spark, sample_tables).toPandas()
+    written = archived_files.predict_ratings_from_files(spark, sample_tables, settings=QUICK)
+    written = written.toPandas()
     assert_same_rows(written[ids].values, pairs[ids].values)
 
     labelled = pairs.dropna(subset="stars").join(written.groupby(ids).prediction.mean(), on=ids)
@@ -163,7 +199,7 @@ def test_from_files_to_predictions_and_their_validation(spark, sample_tables):
     error = root_mean_square(labelled.prediction - labelled.stars)
     assert 0.6 < error / baseline < 0.9
 
-    report = archived_files.validate_model_from_files(spark, sample_tables).toPandas()
+    report = archived_files.validate_model_from_files(spark, sample_tables, None, QUICK).toPandas()
     assert len(report) == 5 and report.n.sum() == len(labelled)
     assert set(report.pair_count) == {len(labelled)}
     assert report.baseline_rmse.tolist() == pytest.approx([baseline] * 5)
