@@ -36,7 +36,7 @@ def doc_key() -> Column:
 
 
 def fold(folds: int) -> Column:
-    """A stable split of documents: the CRC-32 of ``doc_id`` as text, modulo ``folds``; null is 0."""
+    """A stable split: the CRC-32 of ``doc_id`` as text, modulo ``folds``; 0 for a null id."""
     digits = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     return F.crc32(digits.cast("binary")) % folds
 

@@ -12,7 +12,7 @@ from ratingflow.llm.batches import positions_within
 # What a symbol's posterior over the states is smoothed with, in occurrences.
 STATE_PRIOR = 1.0
 TRANSITION_PRIOR = 0.1
-# The share of every start and move that goes to any state alike, so that no text is near impossible.
+# The share of every start and move that goes to all states alike, so that none is near impossible.
 FREE_MOVES = 1e-3
 
 
@@ -56,7 +56,7 @@ class Sequences:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities ``initial[state]``, ``transition[state, next]`` and ``emission[symbol, state]``."""
+    """Probabilities: initial[state], transition[state, next state] and emission[symbol, state]."""
 
     initial: np.ndarray
     transition: np.ndarray
@@ -83,7 +83,8 @@ class HiddenMarkovModel:
         """
         states = counts.shape[1]
         moves, emitted = np.split(counts, [states + 1])
-        moves = (1 - FREE_MOVES) * _normalised(moves + TRANSITION_PRIOR, axis=1) + FREE_MOVES / states
+        moves = _normalised(moves + TRANSITION_PRIOR, axis=1)
+        moves = (1 - FREE_MOVES) * moves + FREE_MOVES / states
         shares = _normalised(emitted.sum(axis=0) + TRANSITION_PRIOR, axis=0)
         posterior = _normalised(emitted + STATE_PRIOR * shares, axis=1)
         return cls(moves[0], moves[1:], _normalised(posterior * frequencies[:, None], axis=0))
@@ -119,7 +120,8 @@ class HiddenMarkovModel:
             backward[:running] = onward @ backwards
         beliefs[steps[0]] *= backward
 
-        order = np.argsort(sequences.symbols.astype(np.min_scalar_type(len(emission))), kind="stable")
+        narrow = sequences.symbols.astype(np.min_scalar_type(len(emission)))
+        order = np.argsort(narrow, kind="stable")
         occurrences = np.bincount(sequences.symbols, minlength=len(emission))
         firsts = (np.cumsum(occurrences) - occurrences)[occurrences > 0]
         emitted = np.zeros(emission.shape)

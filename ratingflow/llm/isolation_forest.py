@@ -60,7 +60,7 @@ def fit_isolation_forest(
     rows: DataFrame, features: Column, key: str, settings: ForestSettings = ForestSettings()
 ) -> IsolationForest:
     """Fit on ``features``, which hold no null. A hash of the column ``key`` picks the samples."""
-    points = rows.select(F.xxhash64(F.lit(settings.seed), key).alias("draw"), features.alias("point"))
+    points = rows.select(F.xxhash64(F.lit(settings.seed), key), features).toDF("draw", "point")
     drawn = points.orderBy("draw", "point").limit(settings.trees * settings.rows_per_tree)
     forest = _random_trees(_matrix(drawn.toArrow()["point"].combine_chunks()), settings)
     trees, node_count = forest.features.shape

@@ -73,7 +73,8 @@ def score_with_language_model(
     A null text is empty and so has only the end token. Repeated rows are each counted and scored.
     Without training rows every token is unknown, and no rows give no rows.
     """
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), text_or_empty())
+    held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
+    texts = docs.select("doc_id", held_out, text_or_empty())
     vocabulary = materialize(_token_counts(texts.where("not held_out"), settings))
     distinct, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     coder = _fit_coder(vocabulary, settings)

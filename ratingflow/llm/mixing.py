@@ -28,7 +28,7 @@ POINT_BUCKETS = 4096
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``budget`` times the corpus's words, and reads no source over ``max_epochs`` times."""
+    """The mix has ``budget`` times the corpus's words, and at most ``max_epochs`` of a source."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -137,7 +137,7 @@ def golden_stride(slots: int) -> int:
 
 @keeps_only_result
 def _plan_sources(sizes: DataFrame, weights, settings: MixSettings) -> DataFrame:
-    """Each source's target, and where its stream and its blocks start among those of all sources."""
+    """Each source's target, and where its stream and its blocks start among those of all."""
     sources = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     table = weights if isinstance(weights, DataFrame) else weights(sources)
     table = table.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))

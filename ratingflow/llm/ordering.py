@@ -44,7 +44,8 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
         )
         ranged = rows.withColumn("_range", bin_search(numbered, range_count))
         starts = _range_starts(ranged, range_count, amounts)
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
     totals = {
         name: starts[name] + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
         for name, amount in amounts.items()

@@ -32,7 +32,7 @@ PRIOR_VOTE = 0.01
 
 @dataclass(frozen=True)
 class NeighbourSettings:
-    """``max_labelled`` bounds the labelled documents that are collected, fitted on and broadcast."""
+    """``max_labelled`` bounds the labelled documents that are fitted on and broadcast."""
 
     neighbours: int = 9
     max_labelled: int = 10_000

@@ -22,7 +22,7 @@ TOXIC_FROM = 0.7
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every document in one of 16 shards that can be pruned by language, source and length."""
+    """Place every document in one of 16 shards that prune by language, source and length."""
     return shard_report(read_corpus_table(spark, folder, "documents"))
 
 

@@ -30,7 +30,7 @@ COUNTS = (
     "n_stutter_words",
     *ODD_WORDS,
 )
-# Shares are taken as if this many plain words were added, or the shortest texts would be the oddest.
+# Shares are taken as if so many plain words were added, or the shortest texts would be the oddest.
 PLAIN_WORDS = 20
 PLAIN_WORD_CHARS = 5
 

@@ -66,9 +66,9 @@ class ToxicityModel:
 class LexiconSettings:
     """When a word is learned as a term.
 
-    It must occur in ``min_documents`` toxic texts, at ``min_lift`` times its rate in clean ones, and
-    with a log-likelihood ratio of ``min_evidence``. The lexicon takes the ``max_terms`` with the
-    most evidence, which bounds what is collected and sent to tasks.
+    It must occur in ``min_documents`` toxic texts, at ``min_lift`` times its rate in clean ones,
+    and with a log-likelihood ratio of ``min_evidence``. The lexicon takes the ``max_terms`` with
+    the most evidence, which bounds what is collected and sent to tasks.
     """
 
     min_documents: int = 2
@@ -200,7 +200,7 @@ def _learned_weights(examples: DataFrame, settings: LexiconSettings) -> dict[str
 def _with_fitted_curve(
     model: ToxicityModel, roots: np.ndarray, labels: np.ndarray, counts: np.ndarray
 ) -> ToxicityModel:
-    """Logistic regression on a histogram by damped Newton steps, with the model's curve as prior."""
+    """Logistic regression on a histogram by damped Newton steps; the model's curve is the prior."""
     prior = np.array([model.intercept, model.slope])
     firmness = np.diag(4 / np.maximum(prior**2, 1))
     inputs = np.c_[np.ones(len(roots)), roots]
