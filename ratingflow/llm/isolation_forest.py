@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """At most ``trees * rows_per_tree`` feature rows are collected to draw the splits."""
+    """At most ``trees * rows_per_tree`` feature rows are collected to draw the splits.
+
+    A cut is drawn from a stretch of at least ``least_span`` around a node's values. Differences far
+    below that span are then seldom cut, and so don't make a point an anomaly.
+    """
 
     trees: int = 100
     rows_per_tree: int = 256
+    least_span: float = 0.0
     seed: int = 42
 
 
@@ -96,7 +101,9 @@ def _random_trees(sample: np.ndarray, settings: ForestSettings) -> IsolationFore
             low, high = points.min(axis=0), points.max(axis=0)
             if len(varying := np.flatnonzero(high > low)):
                 feature = features[tree, node] = random.choice(varying)
-                cut = cuts[tree, node] = random.uniform(low[feature], high[feature])
+                span = max(high[feature] - low[feature], settings.least_span)
+                middle = (low[feature] + high[feature]) / 2
+                cut = cuts[tree, node] = middle + span * random.uniform(-0.5, 0.5)
                 beyond = points[:, feature] > cut
                 pending += [(2 * node, points[~beyond]), (2 * node + 1, points[beyond])]
     depths = np.floor(np.log2(np.maximum(np.arange(node_count), 1)))

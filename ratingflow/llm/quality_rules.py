@@ -23,9 +23,9 @@ class QualityRuleSettings:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    forest: ForestSettings = ForestSettings()
+    forest: ForestSettings = ForestSettings(least_span=0.4)
     min_labels: int = 3
-    fallback_threshold: float = 0.7
+    fallback_threshold: float = 0.55
 
 
 @keeps_only_result

@@ -48,11 +48,11 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def rule_shares() -> Column:
-    """The counts as an array of rates that don't depend on a text's length."""
+    """The counts as an array of rates from 0 to 1 that don't depend on a text's length."""
     words = F.col("n_words") + PLAIN_WORDS
     characters = F.col("word_chars") + PLAIN_WORDS * PLAIN_WORD_CHARS
     return F.array(
-        characters / words,
+        words / characters,
         F.col("n_symbols") / characters,
         F.col("n_dup_lines") / (F.col("n_lines") + PLAIN_WORDS),
         *(F.col(name) / words for name in ("n_repeat_words", "n_stutter_words", *ODD_WORDS)),

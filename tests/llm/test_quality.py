@@ -110,7 +110,7 @@ def test_points_far_from_a_cloud_are_isolated_first(spark):
 def test_without_labels_the_fallback_threshold_holds(spark):
     copies = documents(spark, [row(1, prose(1))] * 5)
     verdicts = judge_quality(copies, table(spark, [], LABELS))
-    assert_same_rows(verdicts.select("anomaly_score", "threshold", "kept"), [(0.5, 0.7, True)] * 5)
+    assert_same_rows(verdicts.select("anomaly_score", "threshold", "kept"), [(0.5, 0.55, True)] * 5)
 
 
 @pytest.fixture(scope="module")
