@@ -7,24 +7,25 @@ The first occurrence of a span stays; the sentences that any other occurrence co
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.llm.batches import as_lists, map_values, scramble, slices
+from ratingflow.llm.batches import scramble, slices
 from ratingflow.llm.corpus import doc_key, lookup, text_or_empty
-from ratingflow.operators.joins import balanced_join
-from ratingflow.workspace import keeps_only_result, materialize
+from ratingflow.workspace import keeps_only_result
 
 # A sentence runs through its closing marks and the white space after them, or to a line's end.
-SENTENCE_END = re.compile(
-    r"""[.!?…。！？\n](?:(?<=[.!?…])["'”’»)\]]*\s+|(?<=[。！？\n])\s*)"""
-)
+SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[.!?…])["'”’»)\]]*\s+|(?<=[。！？\n])\s*)""")
+# A task compares about so many of its spans with each other before any of them is shuffled.
+SPANS_COMBINED = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -79,27 +80,21 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
 @keeps_only_result
 def _cuts(docs: DataFrame, settings: SpanSettings) -> DataFrame:
     """(doc_key, removed) for the documents that lose something, with touching stretches merged."""
-    hashed = map_values(
-        docs.select(doc_key(), text_or_empty()),
-        lambda texts: [_spans(texts, settings)],
-        "spans array<struct<hash long, start int, stop int>>",
+    texts = docs.select(doc_key(), text_or_empty())
+    key = texts.schema["doc_key"].dataType.simpleString()
+    spans = texts.mapInArrow(
+        lambda batches: _combined_spans(batches, settings),
+        f"doc_key {key}, hash long, start int, stop int, is_later boolean",
     )
-    hashed = materialize(hashed)
-    spans = hashed.select("doc_key", F.inline("spans"))
-
-    # Most spans occur once. They are counted by hash alone, and only the others go on.
-    counts = spans.groupBy("hash").count()
-    repeated = materialize(counts.where(F.col("count") > 1).select("hash"))
-    occurrences = materialize(lookup(spans, repeated, "hash", "semi"))
+    # As after a partial aggregation, a hash has about one row per task however often it occurs.
     place = F.struct(F.isnull("doc_key.doc_id").alias("no_id"), "doc_key", "start")
-    firsts = occurrences.groupBy("hash").agg(F.min(place).alias("first"))
-    later = balanced_join(occurrences, firsts, "hash", "inner").where(place != F.col("first"))
+    is_later = F.col("is_later") | (place != F.min(place).over(Window.partitionBy("hash")))
+    later = spans.withColumn("is_later", is_later).where("is_later")
 
     in_order = Window.partitionBy("doc_key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         later.select("doc_key", "start", "stop")
-        .distinct()
         .withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("doc_key", "stretch")
@@ -109,8 +104,69 @@ def _cuts(docs: DataFrame, settings: SpanSettings) -> DataFrame:
     )
 
 
-def _spans(texts: pa.Array, settings: SpanSettings) -> pa.ListArray:
-    """Per text, the shortest run that counts from each sentence on and up to each sentence.
+def _combined_spans(
+    batches: Iterable[pa.RecordBatch], settings: SpanSettings
+) -> Iterator[pa.RecordBatch]:
+    keys, spans = [], []
+    for part in slices(batches):
+        owners, *rest = _spans(part["text"], settings)
+        spans.append((owners + sum(map(len, keys)), *rest))
+        # A copy, since a slice would keep the texts of its batch in memory.
+        keys.append(part["doc_key"].take(np.arange(len(part))))
+        if sum(len(found[0]) for found in spans) >= SPANS_COMBINED:
+            yield from _combine(pa.concat_arrays(keys), *map(np.concatenate, zip(*spans)))
+            keys, spans = [], []
+    if keys:
+        yield from _combine(pa.concat_arrays(keys), *map(np.concatenate, zip(*spans)))
+
+
+def _combine(
+    keys: pa.StructArray,
+    owners: np.ndarray,
+    hashes: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """The first of these spans with each hash, and the stretches that the others cover.
+
+    The stretches are marked ``is_later``, and get hashes that only serve to scatter them.
+    """
+    if not len(owners):
+        return
+    columns = pa.RecordBatch.from_struct_array(keys)
+    by_rank = pc.sort_indices(columns, [(name, "ascending") for name in columns.schema.names])
+    in_order = keys.take(by_rank)
+    ranks, first_rank = np.empty(len(keys), np.int64), {}
+    for rank, (row, key) in enumerate(zip(by_rank.to_pylist(), in_order.to_pylist())):
+        ranks[row] = first_rank.setdefault(tuple(key.values()), rank)
+    starts, stops = (ranks[owners] << 32 | offsets for offsets in (starts, stops))
+
+    order = np.argsort(hashes)
+    groups = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
+    first_starts, first_stops = (np.minimum.reduceat(at[order], groups) for at in (starts, stops))
+    later = order[starts[order] != np.repeat(first_starts, np.diff(groups, append=len(order)))]
+    later_starts, later_stops = np.sort(starts[later]), np.sort(stops[later])
+    gaps = np.r_[later_starts, stops.max() + 1] > np.r_[-1, later_stops]
+    later_starts, later_stops = later_starts[gaps[:-1]], later_stops[gaps[1:]]
+    scattered = scramble(later_starts.view(np.uint64) ^ hashes[0])
+
+    for key, start, stop, is_later in (
+        (hashes[order[groups]], first_starts, first_stops, False),
+        (scattered, later_starts, later_stops, True),
+    ):
+        yield pa.record_batch(
+            {
+                "doc_key": in_order.take(start >> 32),
+                "hash": key.view(np.int64),
+                "start": start.astype(np.int32),
+                "stop": stop.astype(np.int32),
+                "is_later": np.full(len(key), is_later),
+            }
+        )
+
+
+def _spans(texts: pa.Array, settings: SpanSettings) -> tuple[np.ndarray, ...]:
+    """Text, hash, start and stop of the shortest run that counts from and up to each sentence.
 
     Any longer run that counts is covered by those of them that lie within it.
     """
@@ -137,11 +193,7 @@ def _spans(texts: pa.Array, settings: SpanSettings) -> pa.ListArray:
     for offset in range((last - first).max(initial=0) + 1):
         growing = np.flatnonzero(first + offset <= last)
         span_hashes[growing] = scramble(span_hashes[growing] ^ hashes[first[growing] + offset])
-    spans = pa.StructArray.from_arrays(
-        [span_hashes.view(np.int64), starts[first].astype(np.int32), stops[last].astype(np.int32)],
-        names=["hash", "start", "stop"],
-    )
-    return as_lists(spans, np.bincount(owners[first], minlength=len(texts)))
+    return owners[first], span_hashes, starts[first], stops[last]
 
 
 def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
