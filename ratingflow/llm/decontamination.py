@@ -154,7 +154,9 @@ def _shingles(settings: ContainmentSettings, digest: Callable[[Column], Column])
     return _let(words, lambda bound: _over_runs(bound, settings.shingle_words, 1, digest))
 
 
-def _over_runs(values: Column, length: int, step: int, digest: Callable[[Column], Column]) -> Column:
+def _over_runs(
+    values: Column, length: int, step: int, digest: Callable[[Column], Column]
+) -> Column:
     """``digest`` of each whole run of ``length`` values, with a run starting every ``step``."""
     last = F.size(values) - length + 1
     starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array())

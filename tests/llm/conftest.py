@@ -1,12 +1,11 @@
 import pytest
 
-from ratingflow.llm import corpus, decontamination, ordering
+from ratingflow.llm import corpus, ordering
 
 
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make every table count as too large to broadcast or to sort in one task."""
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", -1)
-    monkeypatch.setattr(decontamination, "SMALL_TABLE_ROWS", -1)
     monkeypatch.setattr(ordering, "SMALL_TABLE_ROWS", -1)
     monkeypatch.setattr(ordering, "MAX_RANGES", 5)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.llm.hidden_markov import HiddenMarkovModel, Sequences
+from ratingflow.llm.hidden_markov import FREE_MOVES, HiddenMarkovModel, Sequences
 from ratingflow.llm.language_model import LanguageModelSettings, score_with_language_model
 from tests.llm.support import documents, odd_rows, prose, row
 from tests.support import assert_same_rows
@@ -85,7 +85,10 @@ def test_counts_and_base_scores_cover_the_whole_vocabulary(spark):
     docs = documents(spark, rows)
     scored = score_with_language_model(docs, F.col("doc_id") % 5 == 0, SMALL).collect()
     assert_same_rows([one[:6] for one in scored], [expected(*one) for one in rows])
-    assert all(-6 * one.n_tokens < one.score < 0 for one in scored)
+    # Some state emits a token as readily as the unigram model, and a free move always leads there.
+    least_move = math.log10(FREE_MOVES / SMALL.states)
+    assert all(one.base_score + one.n_tokens * least_move < one.score < 0 for one in scored)
+    assert sum(one.score - one.base_score for one in scored) > -0.01 * total
 
 
 def test_the_states_learn_word_order_however_many_counts_are_broadcast(spark):
