@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.llm.ordering import first_by_hash
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -64,9 +66,10 @@ class IsolationForest:
 def fit_isolation_forest(
     rows: DataFrame, features: Column, key: str, settings: ForestSettings = ForestSettings()
 ) -> IsolationForest:
-    """Fit on ``features``, which hold no null. A hash of the column ``key`` picks the samples."""
+    """Fit on the non-null ``features`` of a stored table. A hash of ``key`` picks the samples."""
     points = rows.select(F.xxhash64(F.lit(settings.seed), key), features).toDF("draw", "point")
-    drawn = points.orderBy("draw", "point").limit(settings.trees * settings.rows_per_tree)
+    wanted = settings.trees * settings.rows_per_tree
+    drawn = first_by_hash(points, F.col("draw"), wanted, rows.count())
     forest = _random_trees(_matrix(drawn.toArrow()["point"].combine_chunks()), settings)
     trees, node_count = forest.features.shape
 

@@ -20,6 +20,7 @@ from ratingflow.llm.batches import as_lists, map_values
 from ratingflow.llm.corpus import text_or_empty
 from ratingflow.llm.licence_model import UNKNOWN, Grams, LicenceModel, fit_licence_model
 from ratingflow.llm.licence_notices import NEAR_MISSES, NOTICES, OPENINGS
+from ratingflow.llm.ordering import first_by_hash
 
 # A paragraph ends at a blank line or where a line ends a sentence, so wrapped lines stay together.
 PARAGRAPH_BREAK = r"""[.!?]["')]*[ \t\r]*\n\s*|\n\s*\n"""
@@ -108,10 +109,11 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_match: float = 0.6)
 def _sample_prose(docs: DataFrame, settings: LicenceTraining) -> list[str]:
     """One paragraph, picked by a hash, from each of the documents that a hash puts first."""
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
-    split = docs.select(draw.alias("draw"), F.split(text_or_empty(), PARAGRAPH_BREAK).alias("all"))
-    picked = F.col("all")[F.pmod("draw", F.size("all"))].substr(1, _PROSE_CHARACTERS)
-    sample = split.select("draw", picked.alias("prose")).orderBy("draw")
-    sample = sample.limit(settings.prose_paragraphs).where(~F.col("prose").rlike(_LEGAL_WORDING))
+    drawn = docs.select(draw.alias("draw"), text_or_empty())
+    paragraphs = F.split("text", PARAGRAPH_BREAK)
+    picked = paragraphs[F.pmod("draw", F.size(paragraphs))].substr(1, _PROSE_CHARACTERS)
+    sample = first_by_hash(drawn, F.col("draw"), settings.prose_paragraphs, docs.count())
+    sample = sample.select(picked.alias("prose")).where(~F.col("prose").rlike(_LEGAL_WORDING))
     return sorted(row.prose for row in sample.collect())
 
 

@@ -17,6 +17,7 @@ SMALL_TABLE_ROWS = 20_000
 RANGES_PER_TASK = 16
 MAX_RANGES = 65_536
 
+_DRAW_MARGIN = 4
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -34,11 +35,11 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
     is spread over many ranges as long as later columns of ``order`` tell its rows apart.
     """
     range_count = min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_RANGES)
-    if rows.count() <= max(SMALL_TABLE_ROWS, range_count):
+    if (row_count := rows.count()) <= max(SMALL_TABLE_ROWS, range_count):
         ranged = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
         starts = dict.fromkeys(amounts, F.lit(0))
     else:
-        picked = rows.select(*order).orderBy(F.xxhash64(*order), *order).limit(range_count)
+        picked = first_by_hash(rows.select(*order), F.xxhash64(*order), range_count, row_count)
         numbered = picked.withColumn("_range", F.spark_partition_id()).select(
             *order, F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
         )
@@ -53,6 +54,15 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
     return ranged.withColumns(totals).drop("_range")
 
 
+def first_by_hash(rows: DataFrame, draw: Column, wanted: int, row_count: int) -> DataFrame:
+    """A repeatable sample of at most ``wanted`` rows: those with the least 64-bit hash ``draw``.
+
+    Only the lowest hashes enter the final ranking, so its size doesn't grow with the table.
+    """
+    share = _DRAW_MARGIN * wanted / max(row_count, 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(wanted)
+
+
 def bin_search(examples: DataFrame, bins: int) -> Column:
     """A binary search for the bin of a row: the last bin that starts at or before it, or else 0.
 
