@@ -18,21 +18,28 @@ SLICE_ROWS = 1024
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = SLICE_ROWS
+    batches: Iterable[pa.RecordBatch], column: str = "text", scale: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches to ``SLICE_BYTES`` of ``column``; a longer value gets a slice of its own."""
+    """Cut batches to ``scale`` times ``SLICE_BYTES`` of ``column``, and as many ``SLICE_ROWS``.
+
+    A longer value gets a slice of its own.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         ends, start = np.cumsum(sizes), 0
         while start < len(batch):
-            fitting = np.searchsorted(ends, ends[start] - sizes[start] + SLICE_BYTES, "right")
-            stop = min(max(fitting, start + 1), start + rows)
+            limit = ends[start] - sizes[start] + scale * SLICE_BYTES
+            stop = np.clip(ends.searchsorted(limit, "right"), start + 1, start + scale * SLICE_ROWS)
             yield batch.slice(start, stop - start)
             start = stop
 
 
 def map_values(
-    rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str, column: str = "text"
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    added: str,
+    column: str = "text",
+    scale: int = 1,
 ) -> DataFrame:
     """Replace the non-null ``column`` by the columns ``added``, which ``compute`` makes from it.
 
@@ -44,7 +51,7 @@ def map_values(
     carried_names, names = carried.names, [*carried.names, *fields.names]
 
     def run(batches):
-        for part in slices(batches, column):
+        for part in slices(batches, column, scale):
             results = zip(compute(part[column]), kinds, strict=True)
             arrays = [pa.array(values, kind) for values, kind in results]
             yield pa.record_batch([*part.select(carried_names).columns, *arrays], names=names)

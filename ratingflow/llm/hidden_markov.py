@@ -14,6 +14,7 @@ STATE_PRIOR = 1.0
 TRANSITION_PRIOR = 0.1
 # The share of every start and move that goes to all states alike, so that none is near impossible.
 FREE_MOVES = 1e-3
+BUNDLE_ROWS = 8
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The exact log10 probability of each sequence: the sum of its forward scales' logs."""
         scales = np.empty(len(sequences.symbols))
-        for step, _, scale in self._forward(sequences, np.float64):
+        for step, _, _, scale in self._forward(sequences, np.float64):
             scales[step] = scale
         return np.bincount(sequences.owners, np.log10(scales))
 
@@ -103,44 +104,52 @@ class HiddenMarkovModel:
         """
         states = len(self.initial)
         beliefs = np.empty((len(sequences.symbols), states), np.float32)
-        scales = np.empty(len(sequences.symbols), np.float32)
-        for step, forward, scale in self._forward(sequences, np.float32):
-            beliefs[step], scales[step] = forward, scale
-
-        emission, backwards = self.emission.astype(np.float32), self.transition.T.astype(np.float32)
-        passages = np.zeros((states, states))
+        backwards = np.ascontiguousarray(self.transition.T, np.float32)
         backward = np.ones((sequences.bounds[1], states), np.float32)
-        steps = list(sequences.steps())
-        for earlier, step in zip(steps[-2::-1], steps[::-1]):
-            running = step.stop - step.start
-            beliefs[step] *= backward[:running]
-            onward = emission.take(sequences.symbols[step], axis=0) * backward[:running]
-            onward /= scales[step, None]
-            passages += beliefs[earlier][:running].T @ onward
-            backward[:running] = onward @ backwards
-        beliefs[steps[0]] *= backward
-
-        narrow = sequences.symbols.astype(np.min_scalar_type(len(emission)))
-        order = np.argsort(narrow, kind="stable")
-        occurrences = np.bincount(sequences.symbols, minlength=len(emission))
-        firsts = (np.cumsum(occurrences) - occurrences)[occurrences > 0]
-        emitted = np.zeros(emission.shape)
-        emitted[occurrences > 0] = np.add.reduceat(beliefs.take(order, axis=0), firsts)
-        return np.vstack([beliefs[steps[0]].sum(axis=0), passages * self.transition, emitted])
+        passages, onward = np.zeros((states, states)), backward[:0]
+        for step, forward, emitting, _ in reversed(list(self._forward(sequences, np.float32))):
+            passages += forward[: len(onward)].T @ onward
+            np.matmul(onward, backwards, out=backward[: len(onward)])
+            np.multiply(forward, backward[: len(forward)], out=beliefs[step])
+            onward = np.multiply(emitting, backward[: len(forward)], out=emitting)
+        starts = beliefs[: sequences.bounds[1]].sum(axis=0)
+        emitted = _sums_by_symbol(beliefs, sequences.symbols, len(self.emission))
+        return np.vstack([starts, passages * self.transition, emitted])
 
     def _forward(self, sequences: Sequences, precision) -> Iterator[tuple]:
-        """Per step: its slice, the forward probabilities scaled to sum to 1, and the scales."""
+        """Per step: its slice, the forward and the emission probabilities, and the scales.
+
+        Both kinds of probability are divided by the scale that makes the forward ones sum to 1.
+        """
         emission, transition = self.emission.astype(precision), self.transition.astype(precision)
-        ones = np.ones(len(self.initial), precision)
-        predicted = self.initial.astype(precision)[None, :]
+        predicted = np.tile(self.initial.astype(precision), (sequences.bounds[1], 1))
+        # A product with this gives each row's sum in every column, which is quickest to divide by.
+        ones = np.ones_like(transition)
         for step in sequences.steps():
-            forward = emission.take(sequences.symbols[step], axis=0)
-            forward *= predicted[: len(forward)]
-            scale = forward @ ones
-            forward /= scale[:, None]
-            yield step, forward, scale
+            emitting = emission.take(sequences.symbols[step], axis=0)
+            forward = emitting * predicted[: len(emitting)]
+            scales = forward @ ones
+            forward /= scales
+            emitting /= scales
+            yield step, forward, emitting, scales[:, 0]
             predicted = forward @ transition
 
 
+def _sums_by_symbol(rows: np.ndarray, symbols: np.ndarray, symbol_count: int) -> np.ndarray:
+    """The sum of each symbol's rows. Most are first added in bundles, as whole arrays."""
+    order = np.argsort(symbols.astype(np.min_scalar_type(symbol_count)), kind="stable")
+    occurrences = np.bincount(symbols, minlength=symbol_count)
+    firsts = np.cumsum(occurrences) - occurrences
+    sums = np.zeros((symbol_count, rows.shape[1]), rows.dtype)
+    bundles, left_over = np.divmod(occurrences, BUNDLE_ROWS)
+    starts = np.repeat(firsts + left_over, bundles) + positions_within(bundles) * BUNDLE_ROWS
+    bundled = sum(rows.take(order[starts + offset], axis=0) for offset in range(BUNDLE_ROWS))
+    sums[bundles > 0] = np.add.reduceat(bundled, (np.cumsum(bundles) - bundles)[bundles > 0])
+    for offset in range(BUNDLE_ROWS):
+        having = np.flatnonzero(left_over > offset)
+        sums[having] += rows.take(order[firsts[having] + offset], axis=0)
+    return sums
+
+
 def _normalised(weights: np.ndarray, axis: int) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)

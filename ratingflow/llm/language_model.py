@@ -29,6 +29,9 @@ END = ""
 ADDED_COUNT = 0.1
 SYMBOL_TYPE = np.dtype("<u2")
 TRAINING_SLICE = 1 << 18
+# Every slice pays for a lookup table or for the steps of its longest text, so slices are large.
+SLICE_SCALE = 4
+TOKENS_COMBINED = 1_000_000
 # States that start out persistent tend to learn languages and topics, the others word order.
 STAYING_TRIED = (0.5, 0.0)
 
@@ -78,14 +81,16 @@ def score_with_language_model(
     vocabulary = materialize(_token_counts(texts.where("not held_out"), settings))
     distinct, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     coder = _fit_coder(vocabulary, settings)
-    coded = map_values(texts, coder.encode, _Coder.COLUMNS)
+    coded = map_values(texts, coder.encode, _Coder.COLUMNS, scale=SLICE_SCALE)
     coded = materialize(coded.withColumn("row_key", F.monotonically_increasing_id()))
     model = _baum_welch(coded.where("not held_out").select("symbols"), coder.frequencies, settings)
 
     def likelihoods(packed: pa.Array):
         return [model.log10_likelihoods(Sequences.of(*_unpack(packed)))]
 
-    scored = map_values(coded.drop("rare_tokens"), likelihoods, "symbol_score double", "symbols")
+    scored = map_values(
+        coded.drop("rare_tokens"), likelihoods, "symbol_score double", "symbols", SLICE_SCALE
+    )
     rare = coded.select("row_key", F.explode("rare_tokens").alias("token"))
     # The coder scored these tokens as unseen; ``gain`` is what their counts add to that.
     rare = balanced_join(rare, vocabulary.select("token", "count"), "token", "inner")
@@ -132,13 +137,14 @@ class _Coder:
         symbols = np.where(own < len(self.frequencies), own, endings)[words.codes]
         log_counts = np.log10(np.r_[self.counts, 0][ranks] + ADDED_COUNT)
         is_rare = (ranks == len(self.tokens))[words.codes]
-        rare_counts = words.total(is_rare).astype(np.int64)
-        per_text = np.split(symbols.astype(SYMBOL_TYPE), np.cumsum(words.counts)[:-1])
+        starts = np.cumsum(words.counts) - words.counts
+        rare_counts = np.add.reduceat(is_rare, starts, dtype=np.int64)
+        per_text = np.split(symbols.astype(SYMBOL_TYPE), starts[1:])
         return [
             words.counts,
             words.counts - rare_counts,
-            words.total(log_counts[words.codes]),
-            words.total(np.log10(self.frequencies)[symbols]),
+            np.add.reduceat(log_counts[words.codes], starts),
+            np.add.reduceat(np.log10(self.frequencies)[symbols], starts),
             [sequence.tobytes() for sequence in per_text],
             as_lists(words.vocabulary.take(words.codes[is_rare]), rare_counts),
         ]
@@ -169,19 +175,33 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _token_counts(texts: DataFrame, settings: LanguageModelSettings) -> DataFrame:
     """(token, ending, count) over all texts."""
 
+    def combined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        counts = pa.concat_batches(held)
+        tokens = counts["token"].dictionary_encode()
+        totals = np.bincount(tokens.indices, counts["count"]).astype(np.int64)
+        endings = _endings(tokens.dictionary, settings.ending_symbols)
+        return pa.record_batch({"token": tokens.dictionary, "ending": endings, "count": totals})
+
     def count(batches):
+        held = []
         for part in slices(batches):
             words = _tokens(part["text"])
-            endings = _endings(words.vocabulary, settings.ending_symbols)
             counts = np.bincount(words.codes)
-            yield pa.record_batch({"token": words.vocabulary, "ending": endings, "count": counts})
+            held.append(pa.record_batch({"token": words.vocabulary, "count": counts}))
+            if sum(map(len, held)) >= TOKENS_COMBINED:
+                yield combined(held)
+                held = []
+        if held:
+            yield combined(held)
 
     counted = texts.select("text").mapInArrow(count, "token string, ending int, count long")
     return counted.groupBy("token", "ending").agg(F.sum("count").alias("count"))
 
 
 def _fit_coder(vocabulary: DataFrame, settings: LanguageModelSettings) -> _Coder:
-    frequent = vocabulary.orderBy(F.desc("count"), "token").limit(settings.broadcast_tokens)
+    floor = _count_floor(vocabulary, settings.broadcast_tokens)
+    frequent = vocabulary.where(F.col("count") >= floor)
+    frequent = frequent.orderBy(F.desc("count"), "token").limit(settings.broadcast_tokens)
     frequent = frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     own = frequent.slice(0, settings.token_symbols)
     own_endings, own_counts = own["ending"].to_numpy(), own["count"].to_numpy()
@@ -195,6 +215,15 @@ def _fit_coder(vocabulary: DataFrame, settings: LanguageModelSettings) -> _Coder
     return _Coder(tokens, counts, frequencies, settings.ending_symbols)
 
 
+def _count_floor(vocabulary: DataFrame, tokens: int) -> int:
+    """The greatest power of two that so many tokens reach, so that few enter the final ranking."""
+    octaves = vocabulary.groupBy(F.length(F.bin("count")) - 1).count().collect()
+    for octave, found in sorted(octaves, reverse=True):
+        if (tokens := tokens - found) <= 0:
+            return 1 << octave
+    return 0
+
+
 def _baum_welch(
     training: DataFrame, frequencies: np.ndarray, settings: LanguageModelSettings
 ) -> HiddenMarkovModel:
@@ -248,5 +277,5 @@ def _corpus_counts(training: DataFrame, model: HiddenMarkovModel, stretch: int)
 
 def _training_slices(batches, stretch: int) -> Iterator[Sequences]:
     """All symbols in stretches, about ``TRAINING_SLICE`` at a time however long a text is."""
-    for part in slices(batches, "symbols", rows=TRAINING_SLICE):
+    for part in slices(batches, "symbols", SLICE_SCALE):
         yield from Sequences.in_stretches(*_unpack(part["symbols"]), stretch, TRAINING_SLICE)
