@@ -222,7 +222,8 @@ def _possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         )
         .where("groups > 1")
     )
-    live = materialize(balanced_join(prefixes, summary, "strip", "inner").where("reach >= smallest"))
+    live = balanced_join(prefixes, summary, "strip", "inner")
+    live = materialize(live.where("reach >= smallest"))
     partners = live.select("strip", F.struct("node", "group", "size", "reach").alias("its"))
     return (
         balanced_join(live.where("group != largest_group"), partners, "strip", "inner")
