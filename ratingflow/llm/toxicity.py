@@ -1,8 +1,9 @@
 """Scoring toxicity by the weight of lexicon terms per word of a text.
 
 Texts and terms are folded alike, so that "1d10t", or "idiot" with a Cyrillic o, match. One
-Aho-Corasick automaton finds all terms and exception phrases as whole words in a single pass. The
-lexicon starts from a list of insults and learns further words from labelled documents.
+Aho-Corasick automaton finds all terms and exception phrases in a single pass. A term matches whole
+words, unless it is a stem: "idiot*" matches any word that starts with "idiot". The lexicon starts
+from a list of insults and learns further words and stems from labelled documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from ratingflow.llm.corpus import binary_labels, lookup, text_or_empty
 from ratingflow.workspace import materialize, scratch_scope
 
 DENSITY_STEPS = 1000
+ANY_ENDING = "*"
 _LETTER_OF = {
     other: letter for letter, others in toxic_terms.LOOKALIKES.items() for other in others
 }
@@ -64,17 +66,22 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class LexiconSettings:
-    """When a word is learned as a term.
+    """When a word or a stem is learned as a term.
 
     It must occur in ``min_documents`` toxic texts, at ``min_lift`` times its rate in clean ones,
     and with a log-likelihood ratio of ``min_evidence``. The lexicon takes the ``max_terms`` with
     the most evidence, which bounds what is collected and sent to tasks.
+
+    A stem has one of the ``stem_lengths`` and pools the counts of all words that start with it, of
+    which toxic texts must hold ``min_forms``. It catches inflections that no labelled text shows.
     """
 
     min_documents: int = 2
     min_lift: float = 20.0
     min_evidence: float = 6.0
     max_terms: int = 20_000
+    stem_lengths: Sequence[int] = (4, 5, 6, 7)
+    min_forms: int = 5
 
 
 def fold_texts(texts: Sequence[str]) -> pa.Array:
@@ -91,7 +98,7 @@ def fold_texts(texts: Sequence[str]) -> pa.Array:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Per input row: doc_id, score from 0 to 1, density, n_matches and the folded ``terms`` found.
+    """Per input row: doc_id, score from 0 to 1, density, n_matches and the matched ``terms``.
 
     The score depends on the text alone. A null or empty text matches nothing and gets the lowest
     score. Repeated rows are each scored, and no rows give no rows.
@@ -116,8 +123,8 @@ def fit_toxicity_model(
         labels = materialize(binary_labels(labels, "toxic"))
         examples = lookup(docs.select("doc_id", text_or_empty()), labels, "doc_id")
         examples = materialize(examples.select("text", "label").distinct())
-        listed = dict(zip(fold_texts(list(start.weights)).to_pylist(), start.weights.values()))
-        model = replace(start, weights=listed | _learned_weights(examples, settings))
+        weights = _folded_terms(start.weights) | _learned_weights(examples, settings)
+        model = replace(start, weights=weights)
         step = F.round(F.sqrt(F.least("density", F.lit(1.0))) * DENSITY_STEPS) / DENSITY_STEPS
         histogram = _with_matches(examples, model).groupBy(step, "label").count().collect()
     return _with_fitted_curve(model, *np.array(sorted(histogram), float).reshape(-1, 3).T)
@@ -134,33 +141,44 @@ def _with_matches(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_values(texts, matches, "density double, n_matches long, terms array<string>")
 
 
+def _folded_terms(weights: Mapping[str, float]) -> dict[str, float]:
+    """The terms as they appear in folded texts. Stems keep their mark; terms without letters go."""
+    folded = fold_texts(list(weights)).to_pylist()
+    return {
+        letters + (ANY_ENDING if term.endswith(ANY_ENDING) else ""): weight
+        for letters, (term, weight) in zip(folded, weights.items())
+        if letters
+    }
+
+
 def _matcher(model: ToxicityModel) -> Callable[[str], tuple[float, int, list[str]]]:
-    """A function from a folded text to its density, its number of matches and the terms."""
-    entries = dict(model.weights) | dict.fromkeys(model.exceptions, 0.0)
-    weights = dict(zip(fold_texts(list(entries)).to_pylist(), entries.values()))
+    """A function from a folded text to its density, its number of matches and what was matched."""
+    entries = _folded_terms(dict(model.weights) | dict.fromkeys(model.exceptions, 0.0))
     automaton = ahocorasick.Automaton()
-    for phrase in filter(None, weights):
-        automaton.add_word(f" {phrase} ", phrase)
+    for term, weight in entries.items():
+        pattern = f" {term} ".removesuffix(f"{ANY_ENDING} ")
+        automaton.add_word(pattern, (len(pattern), weight))
     automaton.make_automaton()
 
     def match(text: str) -> tuple[float, int, list[str]]:
-        hits = automaton.iter(f" {text} ") if len(automaton) else ()
-        spans = sorted((end - len(phrase), -end, phrase) for end, phrase in hits)
+        padded = f" {text} "
+        hits = automaton.iter(padded) if len(automaton) else ()
+        spans = sorted((last + 1 - size, -last, weight) for last, (size, weight) in hits)
         # A match inside a longer one gives way to it, which is also how exceptions take effect.
-        terms, covered = Counter(), -1
-        for _, negated_end, phrase in spans:
-            if -negated_end > covered:
-                covered = -negated_end
-                terms[phrase] += weights[phrase] > 0
-        weight = sum(weights[term] * count for term, count in terms.items())
-        words = text.count(" ") + 1
-        return weight / (words + model.padding_words), terms.total(), sorted(+terms)
+        found, covered = Counter(), -1
+        for start, negated_last, weight in spans:
+            if (end := padded.index(" ", -negated_last)) > covered:
+                covered = end
+                found[padded[start + 1 : end], weight] += weight > 0
+        total = sum(weight * count for (_, weight), count in found.items())
+        words = text.count(" ") + 1 + model.padding_words
+        return total / words, found.total(), sorted(term for term, _ in +found)
 
     return match
 
 
 def _learned_weights(examples: DataFrame, settings: LexiconSettings) -> dict[str, float]:
-    """The words that mark toxic texts, each weighted by a cautious estimate of its precision."""
+    """The terms that mark toxic texts, each weighted by a cautious estimate of its precision."""
 
     def count_texts(batches):
         for part in slices(batches):
@@ -187,14 +205,53 @@ def _learned_weights(examples: DataFrame, settings: LexiconSettings) -> dict[str
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     learned = (
-        counts.where(toxic >= settings.min_documents)
+        counts.unionByName(_stem_counts(counts, settings))
+        .where(toxic >= settings.min_documents)
         .where(toxic / share >= settings.min_lift * clean / (1 - share))
         .where(evidence >= settings.min_evidence)
         .orderBy(evidence.desc(), "term")
         .limit(settings.max_terms)
     )
     doubt = F.lit(settings.min_evidence) / (settings.min_evidence + evidence)
-    return dict(learned.select("term", toxic / texts * (1 - doubt) ** 2).collect())
+    weights = dict(learned.select("term", toxic / texts * (1 - doubt) ** 2).collect())
+    return _without_outweighed(weights, settings.stem_lengths)
+
+
+def _stem_counts(words: DataFrame, settings: LexiconSettings) -> DataFrame:
+    """(term, toxic, clean) for the stems that toxic texts hold in enough different forms."""
+    length = F.explode(F.lit(list(settings.stem_lengths)).cast("array<int>")).alias("length")
+    return (
+        words.select("*", length)
+        .where(F.length("term") >= F.col("length"))
+        .groupBy(F.concat(F.left("term", "length"), F.lit(ANY_ENDING)).alias("term"))
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.count_if(F.col("toxic") > 0).alias("forms"),
+        )
+        .where(F.col("forms") >= settings.min_forms)
+        .drop("forms")
+    )
+
+
+def _without_outweighed(weights: Mapping[str, float], lengths: Sequence[int]) -> dict[str, float]:
+    """Leave out stems that a narrower one equals in weight, then terms that a stem outweighs."""
+
+    def stems_of(term: str) -> set[str]:
+        stems = {term[:length] + ANY_ENDING for length in lengths}
+        return {stem for stem in stems if stem in weights and stem != term}
+
+    too_wide = {
+        stem
+        for term, weight in weights.items()
+        for stem in stems_of(term)
+        if term.endswith(ANY_ENDING) and weights[stem] <= weight
+    }
+    return {
+        term: weight
+        for term, weight in weights.items()
+        if term not in too_wide and all(weights[of] < weight for of in stems_of(term) - too_wide)
+    }
 
 
 def _with_fitted_curve(

@@ -73,6 +73,25 @@ def test_insults_that_only_the_labels_know_are_caught_in_held_out_texts(spark):
     assert flagged == {*range(0, 450, 7), 500}
 
 
+def test_a_stem_matches_any_ending_but_gives_way_to_words_and_exceptions(spark):
+    model = ToxicityModel({"scum*": 0.5, "scumbag": 1.0, "*": 1.0}, ["pond scum", "scumbl*"])
+    rows = [row(1, "5cummy scumbag, scum"), row(2, "pond scum on a scumbled discumber")]
+    abusive, harmless = sorted(score_toxicity(documents(spark, rows), model).collect())
+    assert abusive.terms == ["scum", "scumbag", "scummy"]
+    assert (abusive.density, harmless.density) == pytest.approx((2 / 33, 0))
+
+
+def test_a_learned_stem_catches_forms_that_no_label_shows(spark):
+    endings = "a en er ig o ung ste um".split()
+    rows = [row(key, f"{prose(key)} grobnak{ending}") for key, ending in enumerate(endings)]
+    rows += [row(key, prose(key)) for key in range(len(endings), 100)]
+    labels = [(key, None, int(key < len(endings))) for key in range(100)]
+    model = fit_toxicity_model(documents(spark, rows), table(spark, labels, LABELS))
+    unseen = [row(1, f"{prose('new', 30)} grobnakheit"), row(2, f"{prose('new', 30)} grobe")]
+    abusive, harmless = sorted(score_toxicity(documents(spark, unseen), model).collect())
+    assert harmless.score < 0.1 and abusive.score >= 0.7
+
+
 def test_without_rows_the_listed_insults_remain(spark):
     nothing, listed = documents(spark, []), ToxicityModel()
     model = fit_toxicity_model(nothing, table(spark, [], LABELS))
