@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.operators.id_codes import with_surrogate_key
 from ratingflow.operators.joins import balanced_join
 from ratingflow.operators.ranking import PAIR_KEY
 from ratingflow.operators.similarity import MIN_COMMON_USERS, current_ratings, positive_similarities
@@ -23,6 +24,7 @@ def predict_from_neighbours(
     with its business. The prediction is the business's mean, moved by how far the user rated the
     neighbours from their means, weighted by similarity. An unrated business has the overall mean.
     """
+    ratings, pairs = _with_integer_ids(ratings, pairs)
     current = current_ratings(ratings)
     similar = positive_similarities(current, min_common, wanted=pairs)
     similar = materialize(similar.drop("common_users"))
@@ -43,10 +45,26 @@ def predict_from_neighbours(
     return (
         balanced_join(balanced_join(pairs, shifts, PAIR_KEY), means, "business_id")
         .fillna(0, ["neighbour_count", "shift"])
-        .select(*pairs.columns, "neighbour_count", (start + F.col("shift")).alias(column))
+        .select("request.*", "neighbour_count", (start + F.col("shift")).alias(column))
     )
 
 
+def _with_integer_ids(ratings: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with integers for ids, which are far cheaper to multiply and shuffle.
+
+    An id without ratings becomes null. Each pair keeps its own columns in the struct ``request``.
+    """
+    tables = [
+        ratings.select(*PAIR_KEY, "stars", "rating_id"),
+        pairs.select(*PAIR_KEY, F.struct(*pairs.columns).alias("request")),
+    ]
+    for key in PAIR_KEY:
+        codes = with_surrogate_key(ratings.select(key).distinct(), "code")
+        coded = (balanced_join(table, codes, key) for table in tables)
+        tables = [table.drop(key).withColumnRenamed("code", key) for table in coded]
+    return tables[0], materialize(tables[1])
+
+
 def _rated_neighbours(asked: DataFrame, rated: DataFrame, similar: DataFrame) -> DataFrame:
     """For each asked pair, the businesses that its user rated and that resemble its business.
 

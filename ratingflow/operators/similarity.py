@@ -1,7 +1,10 @@
 """Exact Pearson similarity of businesses, over the users that rated both.
 
 This is a sparse product of the rating matrix with itself: only businesses that share a user ever
-meet. Its cost lies with very active users, who link many businesses. Two measures contain that,
+meet. Most of those share too few to be compared, so pairs are summed before they are shuffled: a
+business receives the lists of its raters, and one task finds all its more popular partners in them.
+
+The remaining cost lies with very active users, who link many businesses. Two measures contain that,
 and neither leaves out a rating:
 
 * Prefix filtering. Two businesses need several common users to be compared, so each business can
@@ -14,7 +17,7 @@ and neither leaves out a rating:
 
 from __future__ import annotations
 
-from itertools import permutations
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +28,9 @@ from ratingflow.operators.ranking import latest_per_pair
 from ratingflow.workspace import materialize, task_count
 
 MIN_COMMON_USERS = 5
-BLOCK_SIZE = 128
+BLOCK_SIZE = 1_024
+RATERS_PER_SHARD = 4_096
+CO_RATINGS_PER_TASK = 500_000
 
 _PAIR = ("business_id", "neighbour_id")
 _WANTED = ("is_wanted", "neighbour_wanted")
@@ -64,25 +69,23 @@ def positive_similarities(
         .groupBy("business_id")
         .agg(F.collect_list("user_id").alias("aside"))
     )
-    comparable = current.groupBy("business_id").count().where(F.col("count") >= min_common)
-    comparable = _with_wanted_flag(comparable.select("business_id"), wanted)
+    comparable = current.groupBy("business_id").agg(F.count("*").alias("raters"))
+    comparable = _with_wanted_flag(comparable.where(F.col("raters") >= min_common), wanted)
     businesses = with_surrogate_key(comparable.join(set_aside, "business_id", "left"), "code")
+    businesses = businesses.withColumn("code", _ranked_code())
     linking = balanced_join(ratings, businesses, "business_id", "inner").where(
         F.col("aside").isNull() | ~F.array_contains("aside", F.col("user_id"))
     )
-    met = (
-        _co_ratings(linking, block_size, all_wanted=wanted is None)
-        .groupBy("code", "neighbour_code")
-        .agg(*_summed(), F.max("most_aside").alias("most_aside"))
-        .where(F.col("common_users") + F.col("most_aside") >= min_common)
-    )
+    met = _summed_co_ratings(_rating_lists(linking, block_size), min_common)
+    businesses = businesses.select("business_id", "is_wanted", "aside", "code")
     neighbours = businesses.toDF(
         "neighbour_id", "neighbour_wanted", "neighbour_aside", "neighbour_code"
     )
     candidates = materialize(
         balanced_join(balanced_join(met, businesses, "code"), neighbours, "neighbour_code")
     )
-    remainder = _co_ratings_set_aside(candidates.where(F.col("most_aside") > 0), active)
+    unfinished = candidates.where(F.col("most_aside") > 0)
+    remainder = _co_ratings_set_aside(unfinished, active)
     both_directions = F.array(
         F.struct(*_PAIR, "is_wanted"),
         F.struct(
@@ -92,10 +95,11 @@ def positive_similarities(
         ),
     )
     return (
-        candidates.select(*remainder.columns)
+        unfinished.select(*remainder.columns)
         .union(remainder)
         .groupBy(*_PAIR, *_WANTED)
         .agg(*_summed())
+        .union(candidates.where(F.col("most_aside") == 0).select(*remainder.columns))
         .withColumn("similarity", _correlation())
         .where((F.col("common_users") >= min_common) & (F.col("similarity") > 0))
         .select(F.inline(both_directions), "common_users", "similarity")
@@ -119,48 +123,79 @@ def _with_wanted_flag(businesses: DataFrame, wanted: DataFrame | None) -> DataFr
     return businesses.join(flags, "business_id", "left").fillna(False, ["is_wanted"])
 
 
-def _co_ratings(linking: DataFrame, block_size: int, all_wanted: bool) -> DataFrame:
-    """What each user adds to the sums of two businesses, and how many more users they may share.
+def _ranked_code() -> Column:
+    """The code with leading bits that put wanted businesses first, and then the rarely rated."""
+    rank = F.when(F.col("is_wanted"), 0).otherwise(64) + F.floor(F.log2("raters"))
+    return F.shiftleft(rank, 56) + F.col("code")
 
-    A tile pairs a block of wanted businesses with itself or a later block. The other businesses
-    have blocks of their own, which come last.
-    """
-    blocks, block = F.ceil(F.coalesce("activity", F.lit(1)) / block_size), F.col("block")
-    first_block = F.when(F.col("is_wanted"), 0).otherwise(blocks)
-    blocked = linking.withColumns(
-        {
-            "aside_count": F.coalesce(F.array_size("aside"), F.lit(0)),
-            "block": first_block + F.pmod(F.xxhash64("business_id"), blocks),
-        }
-    )
-    later = F.explode(F.sequence(block, blocks * (1 if all_wanted else 2) - 1))
-    earlier = F.explode(F.sequence(F.lit(0), F.least(block, blocks - 1)))
-    values = ("code", "stars", "aside_count")
-    firsts = blocked.where("is_wanted").select(
-        "user_id", block.alias("first_block"), later.alias("second_block"), *values
+
+def _rating_lists(linking: DataFrame, block_size: int) -> DataFrame:
+    """Each user's ratings as one list per block, in the order of the codes."""
+    blocks = F.ceil(F.coalesce("activity", F.lit(1)) / block_size)
+    shards = F.ceil(F.col("raters") / RATERS_PER_SHARD)
+    entry = F.struct(
+        "code",
+        "stars",
+        "is_wanted",
+        F.coalesce(F.array_size("aside"), F.lit(0)).alias("most_aside"),
+        F.when(shards > 1, F.pmod(F.xxhash64("user_id"), shards)).alias("shard"),
     )
-    seconds = blocked.select(
-        "user_id",
-        earlier.alias("first_block"),
-        block.alias("second_block"),
-        *(F.col(name).alias(f"neighbour_{name}") for name in values),
+    return materialize(
+        linking.where(F.col("user_id").isNotNull())
+        .withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("business_id"), blocks)})
+        .select("user_id", "blocks", "block", entry.alias("entry"))
+        .repartition("user_id", "block")
+        .groupBy("user_id", "blocks", "block")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    in_order = F.col("code") < F.col("neighbour_code")
-    lower_code_first = {
-        one: F.when(in_order, F.col(one)).otherwise(F.col(other))
-        for name in ("code", "stars")
-        for one, other in permutations((name, f"neighbour_{name}"))
-    }
-    # The join gives out far more than it reads, so its tasks must not be merged by input size.
-    tile, tasks = ["user_id", "first_block", "second_block"], task_count(linking.sparkSession)
+
+
+def _summed_co_ratings(lists: DataFrame, min_common: int) -> DataFrame:
+    """The sums of each two businesses that, with ``most_aside`` more users, may be similar.
+
+    A pair is summed under its lower code. The raters of a very popular business are divided into
+    shards, whose sums are added up afterwards.
+    """
+    # The lists unfold into far more than is read, so the tasks are counted by what they give out.
+    co_ratings = lists.agg(F.sum(F.pow(F.size("entries"), 2) * F.col("blocks") / 2)).first()[0]
+    tasks = max(task_count(lists.sparkSession), math.ceil((co_ratings or 0) / CO_RATINGS_PER_TASK))
+    partners = "neighbour_code", "neighbour_stars"
+    later = F.size(F.filter("neighbour_code", lambda code: code > F.col("code")))
+    tails = (F.slice(name, -F.col("later"), F.col("later")).alias(name) for name in partners)
+    has_enough = F.col("common_users") + F.col("most_aside") >= min_common
+    may_count = has_enough & ((F.col("most_aside") > 0) | (_correlation() > 0))
     return (
-        firsts.repartition(tasks, *tile)
-        .join(seconds.repartition(tasks, *tile).hint("merge"), tile)
-        .where(in_order | (F.col("first_block") < F.col("second_block")))
-        .withColumns(lower_code_first)
-        .withColumn("most_aside", F.least("aside_count", "neighbour_aside_count"))
-        .select("code", "neighbour_code", "most_aside", *_terms())
+        _tiles(lists)
+        .select(F.inline("entries"), *partners)
+        .where(F.col("is_wanted") & (F.col("code") < F.element_at("neighbour_code", -1)))
+        .withColumn("later", later)
+        .select("code", "shard", "most_aside", "stars", *tails)
+        .repartition(tasks, "code", "shard")
+        .select("code", "shard", "most_aside", "stars", F.inline(F.arrays_zip(*partners)))
+        .select("code", "shard", "most_aside", "neighbour_code", *_terms())
+        .groupBy("code", "shard", "most_aside", "neighbour_code")
+        .agg(*_summed())
+        .where(may_count | F.col("shard").isNotNull())
+        .groupBy("code", "most_aside", "neighbour_code")
+        .agg(*_summed())
+        .where(may_count)
+    )
+
+
+def _tiles(lists: DataFrame) -> DataFrame:
+    """The ``entries`` of each block beside the codes and stars of each block of the same user."""
+    partners = [F.col(f"entries.{name}").alias(f"neighbour_{name}") for name in ("code", "stars")]
+    cut, every_block = lists.where("blocks > 1"), F.expr("explode(sequence(0, blocks - 1))")
+    firsts = cut.select("user_id", "block", every_block.alias("other"), "entries")
+    seconds = cut.withColumnRenamed("block", "other").select(
+        "user_id", every_block.alias("block"), "other", *partners
+    )
+    tile, tasks = ["user_id", "block", "other"], task_count(lists.sparkSession)
+    tiled = firsts.repartition(tasks, *tile).join(
+        seconds.repartition(tasks, *tile).hint("merge"), tile
     )
+    whole = lists.where("blocks = 1").repartition(tasks, "user_id")
+    return whole.select("entries", *partners).unionByName(tiled.drop(*tile))
 
 
 def _co_ratings_set_aside(pairs: DataFrame, active: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from ratingflow.workspace import materialize, task_count
 SLICES_PER_TASK = 16
 MAX_SLICES = 65_536
 
+_EARLIEST = -(2**63)
+
 
 def totals_before(
     probes: DataFrame,
@@ -78,14 +80,15 @@ def running_totals(
 def with_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
     """Add ``_slice``, which rises with the time, ``_part`` and whether the key ``_is_cut``.
 
-    An instant at which a key is cut is a slice of its own. It has as many parts as cuts, so that
-    even a single instant is shared among tasks.
+    ``time`` is an integer, and null comes first. An instant at which a key is cut is a slice of its
+    own. It has as many parts as cuts, so that even a single instant is shared among tasks.
     """
     slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     most_cuts = 2 * slices - 1
+    instant = F.coalesce(time, F.lit(_EARLIEST))
 
     # Rows become cuts by their hash, so a key gets cuts in proportion to its rows, however they
-    # bunch, and a task that is run again finds the same ones. In a struct, null is a time too.
+    # bunch, and a task that is run again finds the same ones.
     row_hash = F.xxhash64(*keys, time, row_id)
     cuts = (
         rows.where(F.pmod(row_hash, F.lit(rows.count() // slices + 1)) == 0)
@@ -93,14 +96,15 @@ def with_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) ->
         .orderBy("_hash", *keys, time)
         .limit(most_cuts)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(time))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(instant)).alias("_cuts"))
     )
-    searched = rows.join(F.broadcast(materialize(cuts)), list(keys), "left").selectExpr(
-        "*",
-        *_count_cuts("_before", f"< struct({time})", most_cuts),
-        *_count_cuts("_through", f"<= struct({time})", most_cuts),
+    searched = rows.join(F.broadcast(materialize(cuts)), list(keys), "left").withColumns(
+        {
+            "_before": _count_cuts(lambda cut: cut < instant, most_cuts),
+            "_through": _count_cuts(lambda cut: cut <= instant, most_cuts),
+        }
     )
-    before, through = F.col("_before0"), F.col("_through0")
+    before, through = F.col("_before"), F.col("_through")
     return searched.select(
         *rows.columns,
         (before + through).alias("_slice"),
@@ -109,15 +113,19 @@ def with_slices(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) ->
     )
 
 
-def _count_cuts(name: str, condition: str, most_cuts: int) -> list[str]:
-    """A binary search in the key's cuts. Each column is one step, and the last is ``<name>0``."""
-    steps = most_cuts.bit_length()
-    search = [f"0 AS {name}{steps}"]
-    for step in reversed(range(steps)):
-        passed, further = f"{name}{step + 1}", f"{name}{step + 1} + {2**step}"
-        holds = f"get(_cuts, {further} - 1) {condition}"
-        search.append(f"if({holds}, {further}, {passed}) AS {name}{step}")
-    return search
+def _count_cuts(is_passed: Callable[[Column], Column], most_cuts: int) -> Column:
+    """How many of the key's sorted cuts a row has passed, by binary search.
+
+    The steps are a loop within one expression. Were each a column, the planner would substitute
+    them into one another, and the plan would grow exponentially with their number.
+    """
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(is_passed(F.get("_cuts", further - 1)), further).otherwise(passed)
+
+    strides = F.lit([2**step for step in reversed(range(most_cuts.bit_length()))])
+    return F.when(F.isnull("_cuts"), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
 
 
 def _ticks(rows: DataFrame, time: str) -> Column:
