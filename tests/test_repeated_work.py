@@ -6,6 +6,7 @@ import pytest
 
 from ratingflow.models.experiments import HoldOut, select_greedily
 from ratingflow.models.settings import QUICK
+from ratingflow.models.tuning import CrossValidation, settings_grid
 from ratingflow.operators.features import FEATURES
 
 STUMP = replace(QUICK, tree_count=1, max_depth=1, min_leaf_rows=5, partitions=1)
@@ -37,3 +38,10 @@ def test_trials_of_features_dont_count_the_rows_again(rows, calls_of):
     select_greedily(hold_out, FEATURES[:-1])
     assert not counts
     assert hold_out.training.row_count == 300
+
+
+def test_a_grid_reads_the_folds_only_to_fit_and_to_score(rows, calls_of):
+    validation = CrossValidation(rows, STUMP.partitions, folds=2)
+    counts, aggregates = (calls_of(type(rows), name) for name in ("count", "agg"))
+    validation.evaluate(settings_grid(STUMP, {"min_leaf_rows": (5, 10)}))
+    assert (len(counts), len(aggregates)) == (0, 4)
