@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from ratingflow.models.experiments import HoldOut, select_greedily
 from ratingflow.models.settings import QUICK
@@ -45,3 +46,13 @@ def test_a_grid_reads_the_folds_only_to_fit_and_to_score(rows, calls_of):
     counts, aggregates = (calls_of(type(rows), name) for name in ("count", "agg"))
     validation.evaluate(settings_grid(STUMP, {"min_leaf_rows": (5, 10)}))
     assert (len(counts), len(aggregates)) == (0, 4)
+
+
+def test_fewer_trees_are_scored_from_the_longer_fit(rows, calls_of):
+    longer, shorter = (replace(STUMP, tree_count=count, feature_fraction=0.5) for count in (3, 2))
+    (alone,) = CrossValidation(rows, STUMP.partitions, folds=2).evaluate([shorter])
+    fits = calls_of(GBTRegressor, "fit")
+    shared, whole = CrossValidation(rows, STUMP.partitions, folds=2).evaluate([shorter, longer])
+    assert len(fits) == 2
+    assert shared.cv_rmse == pytest.approx(alone.cv_rmse, abs=1e-12)
+    assert shared.cv_rmse != pytest.approx(whole.cv_rmse)
