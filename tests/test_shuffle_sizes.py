@@ -5,8 +5,9 @@ import pytest
 
 from ratingflow import workspace
 from ratingflow.operators import interactions, similarity
+from ratingflow.operators.joins import balanced_join
 from ratingflow.plans import collaborative, collaborative_sql, features, features_sql
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, session_settings, write_tables
 
 
 def exchanges(node):
@@ -82,3 +83,17 @@ def test_ids_are_not_shuffled_once_per_neighbour(largest_shuffle, tmp_path):
     job = collaborative.neighbourhood_cf_predictions
     size = largest_shuffle(job, collaborative_sql.NEIGHBOURHOOD_PREDICTIONS, folder, "dataSize")
     assert size < 1_000 * len(ratings)
+
+
+@pytest.mark.parametrize("key", ["id", "md5(string(id))"])
+def test_balancing_a_join_adds_few_bytes_to_its_shuffles(spark, key):
+    rows = spark.range(20_000, numPartitions=2).selectExpr(f"{key} AS key")
+
+    def most_bytes(join):
+        joined = join(rows, rows.hint("merge"), "key", "left_anti")
+        assert not joined.collect()
+        shuffles = exchanges(joined._jdf.queryExecution().executedPlan())
+        return max(node.metrics().apply("shuffleBytesWritten").value() for node in shuffles)
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert most_bytes(balanced_join) < most_bytes(type(rows).join) + 5 * 20_000
