@@ -32,7 +32,9 @@ class BiasModel:
         return filled.select(*pairs.columns, prediction.alias(column))
 
 
-def fit_bias_model(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> BiasModel:
+def fit_bias_model(
+    ratings: RatingMatrix | DataFrame, sweeps: int = 10, damping: float = 5.0
+) -> BiasModel:
     """Alternately set all business offsets and all user offsets to their mean residuals.
 
     ``damping`` counts as that many further ratings without any residual, which draws the offsets
@@ -40,7 +42,7 @@ def fit_bias_model(ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    matrix = RatingMatrix.of(ratings)
+    matrix = ratings if isinstance(ratings, RatingMatrix) else RatingMatrix.of(ratings)
 
     def offsets(entity: Entity, other: Entity, known: DataFrame | None) -> DataFrame:
         cells, residual = matrix.cells, F.col("excess")

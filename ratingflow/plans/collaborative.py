@@ -14,6 +14,7 @@ from ratingflow.models.factorization import (
     fit_factor_model,
 )
 from ratingflow.models.neighbourhood import predict_from_neighbours
+from ratingflow.models.rating_matrix import RatingMatrix
 from ratingflow.models.recommend import recommend
 from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators import similarity
@@ -71,12 +72,13 @@ def _hybrid_scores(
     pairs: DataFrame,
     settings: BoostingSettings,
     tree_weight: float,
+    matrix: RatingMatrix | None = None,
 ) -> DataFrame:
     ratings = read_table(spark, tables, "ratings")
     store = load_feature_store(spark, tables).materialized()
     fits = (
         lambda: fit_rating_model(store.attach(ratings), settings),
-        lambda: fit_factor_model(ratings),
+        lambda: fit_factor_model(matrix or ratings),
     )
     trees, factors = concurrently(spark, lambda fit: fit(), fits)
     scored = factors.predict(trees.predict(store.attach(pairs), "tree_prediction"), "cf_prediction")
@@ -110,8 +112,9 @@ def model_comparison(
     ratings = read_table(spark, folder, "ratings")
     labelled = read_table(spark, folder, "score_pairs").dropna(subset="stars")
     scored = predict_from_neighbours(ratings, labelled, column="neighbourhood")
-    scored = fit_bias_model(ratings).predict(scored, "bias")
-    scored = _hybrid_scores(spark, folder, scored, settings, tree_weight)
+    matrix = RatingMatrix.of(ratings)
+    scored = fit_bias_model(matrix).predict(scored, "bias")
+    scored = _hybrid_scores(spark, folder, scored, settings, tree_weight, matrix)
     predictors = {
         "mean": ratings.agg(F.avg("stars")).scalar(),
         "bias": F.col("bias"),
