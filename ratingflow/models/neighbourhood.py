@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.id_codes import with_surrogate_key
+from ratingflow.operators.id_codes import fingerprint, replace_keys, with_surrogate_key
 from ratingflow.operators.joins import balanced_join
 from ratingflow.operators.ranking import PAIR_KEY
 from ratingflow.operators.similarity import MIN_COMMON_USERS, current_ratings, positive_similarities
@@ -52,17 +52,17 @@ def predict_from_neighbours(
 def _with_integer_ids(ratings: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both tables with integers for ids, which are far cheaper to multiply and shuffle.
 
-    An id without ratings becomes null. Each pair keeps its own columns in the struct ``request``.
+    An unrated business becomes null. Each pair keeps its own columns in the struct ``request``.
     """
-    tables = [
-        ratings.select(*PAIR_KEY, "stars", "rating_id"),
-        pairs.select(*PAIR_KEY, F.struct(*pairs.columns).alias("request")),
-    ]
-    for key in PAIR_KEY:
-        codes = with_surrogate_key(ratings.select(key).distinct(), "code")
-        coded = (balanced_join(table, codes, key) for table in tables)
-        tables = [table.drop(key).withColumnRenamed("code", key) for table in coded]
-    return tables[0], materialize(tables[1])
+    users = ratings.select("user_id").union(pairs.select("user_id")).distinct()
+    user = fingerprint(users, ["user_id"]).alias("user_id")
+    codes = with_surrogate_key(ratings.select("business_id").distinct(), "code")
+    ratings = ratings.select(user, "business_id", "stars", "rating_id")
+    ratings = replace_keys(ratings, {("business_id",): codes})
+    pairs = pairs.select(user, "business_id", F.struct(*pairs.columns).alias("request"))
+    pairs = balanced_join(pairs, codes, "business_id").drop("business_id")
+    ratings, pairs = (table.withColumnRenamed("code", "business_id") for table in (ratings, pairs))
+    return ratings, materialize(pairs)
 
 
 def _rated_neighbours(asked: DataFrame, rated: DataFrame, similar: DataFrame) -> DataFrame:

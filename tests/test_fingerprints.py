@@ -7,7 +7,8 @@ from ratingflow import workspace
 from ratingflow.models.factorization import FactorSettings, fit_factor_model
 from ratingflow.models.rating_matrix import RatingMatrix
 from ratingflow.operators.id_codes import fingerprint, replace_keys
-from tests.support import assert_same_rows, session_settings
+from ratingflow.plans import collaborative, collaborative_sql
+from tests.support import assert_matches_sql, assert_same_rows, session_settings, write_tables
 from tests.test_shuffle_sizes import exchanges, made_up_ratings
 
 RATINGS = "rating_id bigint, user_id string, business_id string, stars double, rated_at string"
@@ -60,3 +61,14 @@ def test_a_sweep_stores_no_loss_per_id(spark):
     model = fit_factor_model(ratings, FactorSettings(rank=2, max_sweeps=1))
     stored = spark.read.option("mergeSchema", True).parquet(*model.users.inputFiles()).columns
     assert "values" in stored and not {"loss", "penalty"} & set(stored)
+
+
+def test_neighbourhood_predictions_dont_shuffle_ids_with_each_rating(
+    spark, shuffled_bytes, tmp_path
+):
+    ratings = made_up_ratings(users=30, businesses=30, each=20, padding=PADDING)
+    pairs = [*ratings[::40], (900, "newcomer", *ratings[0][2:])]
+    folder = write_tables(tmp_path, ratings=ratings, score_pairs=pairs)
+    result = collaborative.neighbourhood_cf_predictions(spark, folder)
+    assert_matches_sql(result, collaborative_sql.NEIGHBOURHOOD_PREDICTIONS, folder)
+    assert max(shuffled_bytes) < len(PADDING) * len(ratings) / 2
