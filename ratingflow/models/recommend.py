@@ -3,10 +3,12 @@
 1. Every user scores a short list of the most promising businesses. The weakest of their best
    results there is a *bar* that any other business has to beat.
 2. The other businesses are grouped by their offset and the length of their factors. Together these
-   bound what any member of a group can score for a user (Cauchy-Schwarz). A user is joined only to
-   the groups whose bound beats their bar, which for most users is none.
+   bound what any member of a group can score for a user (Cauchy-Schwarz). The groups are lined up,
+   the most promising first, and a user's *depth* is the end of the last that may beat their bar.
+3. The line is cut into shelves. A user is sent once to each shelf within their depth, however many
+   groups it holds, and only the best few results of a shelf are passed on.
 
-The short list and the grid only affect how much work is saved, never the result.
+The short list, the grid and the shelves only affect how much work is saved, never the result.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.models.factorization import FactorModel
@@ -24,7 +26,9 @@ from ratingflow.operators.ranking import best_per_user, without_rated
 from ratingflow.workspace import materialize
 
 SHORT_LIST_SIZE = 512
-SHELF_SIZE = 2_048
+SHELF_SIZE = 32_768
+
+_USERS_PER_PRODUCT = 64
 
 # The grid has this many steps in each direction, each a twentieth of a star; the last is open.
 _GRID_STEPS = 32
@@ -40,9 +44,10 @@ def recommend(
 ) -> DataFrame:
     """(user_id, list_position, business_id, score): each user's ``count`` best new businesses."""
     businesses = model.businesses.withColumn("length", _length("b_factors"))
-    typical_user = model.users.agg(F.avg(_length("u_factors"))).scalar()
+    typical_user = model.users.agg(F.avg(_length("u_factors"))).first()[0]
+    promise = F.col("b_offset") + F.lit(typical_user) * F.col("length")
     short_list = materialize(
-        businesses.withColumn("promise", F.col("b_offset") + typical_user * F.col("length"))
+        businesses.withColumn("promise", promise)
         .orderBy(F.desc("promise"), "business_id")
         .limit(max(short_list_size, count))
     )
@@ -51,16 +56,21 @@ def recommend(
         "group", _grid_step("b_offset") * _GRID_STEPS + _grid_step("length")
     )
     groups = materialize(
-        others.groupBy("group").agg(
+        others.groupBy("group")
+        .agg(
             F.max("b_offset").alias("b_offset"),
             F.max("length").alias("length"),
-            F.ceil(F.count("*") / shelf_size).alias("shelves"),
+            F.count("*").alias("size"),
         )
+        .withColumn("end", F.sum("size").over(Window.orderBy(promise.desc(), "group")))
     )
     rated = (
-        ratings.join(listed, "business_id", "left_semi")
+        ratings.join(listed.withColumn("listed_id", F.col("business_id")), "business_id", "left")
         .groupBy("user_id")
-        .agg(F.collect_set("business_id").alias("rated"))
+        .agg(
+            F.collect_set("listed_id").alias("rated"),
+            F.count_if(F.isnull("listed_id")).alias("other_ratings"),
+        )
     )
     users = materialize(
         _search_short_list(model.users.join(rated, "user_id", "left"), short_list, groups, count)
@@ -69,32 +79,21 @@ def recommend(
         "user_id", "u_offset", F.inline(F.arrays_zip("business_id", "merit"))
     ).withColumn("score", F.lit(model.mean) + F.col("u_offset") + F.col("merit"))
 
-    # A large group is cut into shelves, so that no join key holds too many businesses.
-    shelf_counts = F.broadcast(groups.select("group", "shelves"))
-    shelved = others.join(shelf_counts, "group").withColumn(
-        "shelf", F.pmod(F.xxhash64("business_id"), "shelves")
-    )
-    visits = (
-        users.select("user_id", "u_offset", "u_factors", "bar", F.explode("groups").alias("group"))
-        .join(shelf_counts, "group")
-        .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.col("shelves") - 1)))
-        .drop("shelves")
-    )
-    columns = ["user_id", "business_id", "score"]
-    from_shelves = (
-        balanced_join(visits, shelved, ["group", "shelf"], "inner")
-        .where(F.col("b_offset") + model.affinity() > F.col("bar"))
-        .withColumn("score", model.score())
-        .select(*columns)
+    position = F.col("end") - 1 - F.pmod(F.xxhash64("business_id"), "size")
+    lined_up = others.join(F.broadcast(groups.select("group", "size", "end")), "group").select(
+        "business_id", "b_offset", "b_factors", position.alias("position")
     )
-    found = from_short_list.select(*columns).unionByName(without_rated(from_shelves, ratings))
-    return best_per_user(found, count)
+    from_shelves = materialize(_search_shelves(users, lined_up, model.mean, count, shelf_size))
+    contenders = materialize(from_shelves.select("business_id").distinct())
+    their_ratings = balanced_join(ratings, contenders, "business_id", "left_semi")
+    unrated = without_rated(from_shelves, their_ratings)
+    return best_per_user(from_short_list.select(*unrated.columns).union(unrated), count)
 
 
 def _search_short_list(
     users: DataFrame, short_list: DataFrame, groups: DataFrame, count: int
 ) -> DataFrame:
-    """Per user: the best unrated businesses of the short list, the bar, and the groups to visit.
+    """Per user: the best unrated businesses of the short list, the bar, and the depth.
 
     A business's *merit* is its score without the parts that are the same for all of a user's.
     """
@@ -121,21 +120,86 @@ def _search_short_list(
 
             reach = np.outer(np.linalg.norm(factors, axis=1), bounds["length"])
             worth_a_visit = bounds["b_offset"].to_numpy() + reach > best_merits[:, -1:]
-            group_ids = bounds["group"].to_numpy()
             yield batch[["user_id", "u_offset", "u_factors"]].assign(
                 business_id=[row[keep] for row, keep in zip(ids.to_numpy()[best], exists)],
                 merit=[row[keep] for row, keep in zip(best_merits, exists)],
                 bar=best_merits[:, -1],
-                groups=[group_ids[keep] for keep in worth_a_visit],
+                depth=(worth_a_visit * bounds["end"].to_numpy()).max(axis=1, initial=0),
+                other_ratings=batch["other_ratings"].fillna(0).astype("int64"),
             )
 
     return users.mapInPandas(
         search,
         "user_id string, u_offset double, u_factors array<double>, business_id array<string>, "
-        "merit array<double>, bar double, groups array<bigint>",
+        "merit array<double>, bar double, depth bigint, other_ratings bigint",
     )
 
 
+def _search_shelves(
+    users: DataFrame, lined_up: DataFrame, mean: float | None, count: int, shelf_size: int
+) -> DataFrame:
+    """(user_id, business_id, score): the best of each shelf among those that beat a user's bar.
+
+    The visitors of a shelf are divided into tiles of about its own size, which bounds a task.
+    """
+
+    def search(visitors: pd.DataFrame, shelf: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or shelf.empty:
+            return pd.DataFrame()
+        return pd.concat(_best_of_shelf(visitors, shelf, mean, count))
+
+    shelves = F.sequence(F.lit(0), F.ceil(F.col("depth") / shelf_size) - 1)
+    visits = users.where("depth > 0").drop("business_id", "merit")
+    visits = visits.withColumn("shelf", F.explode(shelves))
+    demand = visits.groupBy("shelf").agg(
+        F.ceil(F.count("*") / shelf_size).alias("tiles"), F.max("depth").alias("deepest")
+    )
+    # There is just one such row for each shelf.
+    demand = F.broadcast(materialize(demand))
+    visits = visits.join(demand, "shelf").select(
+        *visits.columns, F.pmod(F.xxhash64("user_id"), "tiles").alias("tile")
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    shelved = (
+        lined_up.withColumn("shelf", F.floor(F.col("position") / shelf_size))
+        .join(demand, "shelf")
+        .where("position < deepest")
+        .select(*lined_up.columns, "shelf", every_tile)
+    )
+    tiles = visits.groupBy("shelf", "tile").cogroup(shelved.groupBy("shelf", "tile"))
+    return tiles.applyInPandas(search, "user_id string, business_id string, score double")
+
+
+def _best_of_shelf(
+    visitors: pd.DataFrame, shelf: pd.DataFrame, mean: float, count: int
+) -> Iterator[pd.DataFrame]:
+    """So many of each visitor's best that ``count`` remain once the rated ones are taken out."""
+    visitors, shelf = visitors.sort_values("depth"), shelf.sort_values("business_id")
+    ids, offsets = shelf["business_id"].to_numpy(), shelf["b_offset"].to_numpy()
+    positions, factors = shelf["position"].to_numpy(), np.stack(shelf["b_factors"])
+    for first in range(0, len(visitors), _USERS_PER_PRODUCT):
+        batch = visitors.iloc[first : first + _USERS_PER_PRODUCT]
+        tastes = np.stack(batch["u_factors"])
+        reached = np.flatnonzero(positions < batch["depth"].max())
+        merits = offsets[reached] + tastes @ factors[reached].T
+        user, column = np.nonzero(merits > batch["bar"].to_numpy()[:, None])
+        business = reached[column]
+
+        # A matrix product may round equal columns differently, but equal businesses have to tie.
+        affinity = sum(own[user] * other[business] for own, other in zip(tastes.T, factors.T))
+        score = mean + batch["u_offset"].to_numpy()[user] + offsets[business] + affinity
+        order = np.lexsort((business, -score, user))
+        place = np.arange(len(user)) - np.searchsorted(user, user)
+        kept = order[place < count + batch["other_ratings"].to_numpy()[user]]
+        yield pd.DataFrame(
+            {
+                "user_id": batch["user_id"].to_numpy()[user[kept]],
+                "business_id": ids[business[kept]],
+                "score": score[kept],
+            }
+        )
+
+
 def _length(factors: str) -> Column:
     return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, value: total + value * value))
 
