@@ -19,6 +19,7 @@ from ratingflow.models.recommend import recommend
 from ratingflow.models.settings import TUNED, BoostingSettings
 from ratingflow.operators import similarity
 from ratingflow.operators.evaluation import compare_predictors
+from ratingflow.operators.id_codes import fingerprint
 from ratingflow.plans.inputs import PAIR_IDS, load_feature_store, load_pairs
 from ratingflow.sources.tables import read_table
 from ratingflow.workspace import concurrently
@@ -38,7 +39,10 @@ def rating_bias_model(
 
 def business_similarity(spark: SparkSession, folder: str, neighbours: int = 20) -> DataFrame:
     """Each business's most similar ones, by how the users they share rated both."""
-    current = similarity.current_ratings(read_table(spark, folder, "ratings"))
+    ratings = read_table(spark, folder, "ratings")
+    # Users only have to be told apart, which an integer does in far fewer bytes than their ids.
+    user = fingerprint(ratings.select("user_id").distinct(), ["user_id"])
+    current = similarity.current_ratings(ratings.withColumn("user_id", user))
     return similarity.nearest_neighbours(similarity.positive_similarities(current), neighbours)
 
 

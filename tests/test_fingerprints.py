@@ -72,3 +72,12 @@ def test_neighbourhood_predictions_dont_shuffle_ids_with_each_rating(
     result = collaborative.neighbourhood_cf_predictions(spark, folder)
     assert_matches_sql(result, collaborative_sql.NEIGHBOURHOOD_PREDICTIONS, folder)
     assert max(shuffled_bytes) < len(PADDING) * len(ratings) / 2
+
+
+def test_similarity_doesnt_shuffle_user_ids_with_each_rating(spark, shuffled_bytes, tmp_path):
+    ratings = made_up_ratings(users=30, businesses=30, each=20)
+    ratings = [(key, user + PADDING, *rest) for key, user, *rest in ratings]
+    folder = write_tables(tmp_path, ratings=ratings)
+    result = collaborative.business_similarity(spark, folder)
+    assert_matches_sql(result, collaborative_sql.BUSINESS_SIMILARITY, folder)
+    assert max(shuffled_bytes) < len(PADDING) * len(ratings) / 2
