@@ -96,3 +96,21 @@ def test_a_grid_packs_each_fold_once(spark, in_blocks):
     grid = settings_grid(replace(FEW_TREES, tree_count=1), {"max_depth": (1, 2)})
     shallow, deep = CrossValidation(made_up_rows(spark, 900), 1, folds=2).evaluate(grid)
     assert len(packings) == 2 and deep.cv_rmse < shallow.cv_rmse
+
+
+def test_fits_of_different_lengths_share_their_blocks(spark, in_blocks):
+    rows = made_up_rows(spark, 900)
+    drawn = [replace(FEW_TREES, tree_count=count, max_depth=count) for count in (1, 2)]
+    expected = [trial.cv_rmse for trial in CrossValidation(rows, 2, folds=2).evaluate(drawn)]
+    packings = in_blocks()
+    trials = CrossValidation(rows, 2, folds=2).evaluate(drawn)
+    assert [trial.cv_rmse for trial in trials] == pytest.approx(expected, abs=1e-12)
+    assert len(packings) == 2
+
+
+def test_trees_beyond_the_first_word_of_draws_get_their_own_rows(spark, in_blocks):
+    settings = replace(FEW_TREES, tree_count=34, max_depth=1)
+    training = TrainingSet.store(made_up_rows(spark, 900), 1)
+    expected = fit_rating_model(training, settings).predict(training.rows)
+    in_blocks()
+    assert_same_rows(fit_rating_model(training, settings).predict(training.rows), expected)
