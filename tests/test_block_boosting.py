@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from ratingflow.models import block_boosting, boosted_trees
 from ratingflow.models.binned_rows import BinnedRows
 from ratingflow.models.boosted_trees import ModelInputs, RatingModel, TrainingSet, fit_rating_model
+from ratingflow.models.experiments import HoldOut, ablate
 from ratingflow.models.settings import QUICK
 from ratingflow.models.tuning import CrossValidation, settings_grid
 from ratingflow.operators.features import FEATURES
@@ -114,3 +115,12 @@ def test_trees_beyond_the_first_word_of_draws_get_their_own_rows(spark, in_block
     expected = fit_rating_model(training, settings).predict(training.rows)
     in_blocks()
     assert_same_rows(fit_rating_model(training, settings).predict(training.rows), expected)
+
+
+def test_an_ablation_packs_its_rows_once(spark, in_blocks):
+    rows = made_up_rows(spark, 900)
+    hold_out = HoldOut(rows, rows, replace(FEW_TREES, tree_count=2))
+    expected = ablate(hold_out).collect()
+    packings = in_blocks()
+    assert_same_rows(ablate(hold_out), expected)
+    assert len(packings) == 1
